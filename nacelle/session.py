@@ -67,3 +67,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     root = ensure_checkpoint_root(spark)
     suffix = os.urandom(6).hex()
     return f"{root.rstrip('/')}/{name}-{suffix}"
+
+
+def ship_code() -> None:
+    """Send this package's Python functions to workers by value.
+
+    Python UDFs and grouped-state functions defined here then run on
+    executors that do not have the package installed.
+    """
+    import nacelle
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(nacelle)
