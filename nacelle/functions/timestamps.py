@@ -14,15 +14,25 @@ ISO_DATETIME_PATTERN = (
 )
 
 
-def parse_event_time(text: Column | str) -> Column:
-    """UTC event time of ISO 8601 text; NULL for any other text.
+ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+
 
-    The shape check keeps Spark's lenient cast from accepting partial dates or
-    padded text; the cast itself rejects impossible dates and applies the zone
-    (no zone means the session zone, which the jobs pin to UTC).
+def parse_utc(text: Column, shape: str) -> Column:
+    """Timestamp of text of the given ``shape``; text without a zone is UTC.
+
+    The shape check keeps Spark's lenient cast from accepting partial dates
+    or padded text; the cast rejects impossible dates and applies the zone.
+    Appending 'Z' to zone-less text makes the result independent of the
+    session time zone.
     """
+    zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(shape), zoned.try_cast("timestamp"))
+
+
+def parse_event_time(text: Column | str) -> Column:
+    """UTC event time of ISO 8601 text; NULL for any other text."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(ISO_DATETIME_PATTERN), text.try_cast("timestamp"))
+    return parse_utc(text, ISO_DATETIME_PATTERN)
 
 
 def wall_clock_ms() -> Column:
@@ -30,6 +40,14 @@ def wall_clock_ms() -> Column:
     return F.date_trunc("millisecond", F.current_timestamp())
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Seconds since the epoch with microsecond fraction."""
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of an instant, whatever the session zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_floor(ts: Column | str, seconds: int) -> Column:
+    """Start of the epoch-aligned interval of ``seconds`` holding the instant."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    us = seconds * 1_000_000
+    return F.timestamp_micros((F.floor(F.unix_micros(ts) / F.lit(us)) * F.lit(us)).cast("long"))

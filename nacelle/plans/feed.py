@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from nacelle.functions.timestamps import parse_event_time
+from nacelle.functions.timestamps import parse_event_time, parse_utc
 from nacelle.plans import sql_parts as q
 from nacelle.schemas import ALERT_INPUT_SCHEMA, READING_COLUMNS, READING_SCHEMA, SINK_TOPICS
 from nacelle.sources import json_decode
@@ -63,7 +63,7 @@ def decode_sinks(messages: DataFrame) -> DataFrame:
         topics = [t for t, fields in SINK_TOPICS.items() if name in {n for n, _ in fields}]
         value = F.col(name)
         if name in SINK_TIME_COLUMNS:
-            value = F.when(value.rlike(SINK_TIME_PATTERN), value.try_cast("timestamp"))
+            value = parse_utc(value, SINK_TIME_PATTERN)
         out.append(F.when(F.col("topic").isin(*topics), value).alias(name))
     return decoded.select("topic", "partition", "offset", *out)
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from nacelle.functions.rules import nan_to_null
 
 SINK_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": SINK_TIMESTAMP_FORMAT}
+JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": SINK_TIMESTAMP_FORMAT,
+                      "timeZone": "UTC"}
 
 
 def json_value(df: DataFrame, columns: list[str] | None = None) -> Column:
