@@ -175,18 +175,20 @@ def stream_restart(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
 
 
 def late_readings(landed: DataFrame, delay_seconds: float = 5.0, size_seconds: int = 30) -> DataFrame:
-    """Readings of a landed feed that the 5 s watermarked window would drop.
+    """Readings of a landed feed that the 5 s watermarked window drops.
 
-    The stream reads one slice per micro-batch; a batch's watermark is the
-    greatest event time of all earlier slices minus the delay, and a row is
-    dropped when its window has already closed: window_end <= watermark.
+    The stream reads one slice per micro-batch. Spark filters late input of
+    a stateful operator against the watermark of the previous micro-batch,
+    which itself is the greatest event time seen before that batch minus the
+    delay. So a row of slice k is dropped when its window has closed by the
+    greatest event time of slices up to k - 2: window_end <= that - delay.
     Only a per-slice summary is ordered, never the rows themselves.
     """
     decoded = jobs.decoded(landed, keep=jobs.ENVELOPE_KEEP + [SLICE_COLUMN])
     readings = jobs.with_event_time(decoded, None)
     readings = readings.filter(F.col("timestamp").isNotNull() & F.col("event_time").isNotNull())
     per_slice = readings.groupBy(SLICE_COLUMN).agg(F.max("event_time").alias("slice_max"))
-    earlier = Window.orderBy(SLICE_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(SLICE_COLUMN).rowsBetween(Window.unboundedPreceding, -2)
     marks = per_slice.withColumn(
         "watermark", F.max("slice_max").over(earlier) - F.make_interval(secs=F.lit(delay_seconds)))
     us = size_seconds * 1_000_000
