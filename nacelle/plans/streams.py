@@ -22,7 +22,7 @@ from nacelle.streaming.jobs import JobPaths
 from nacelle.streaming.landing import SLICE_COLUMN, land_feed, slice_of
 from nacelle.streaming.transitions import stream_status_transitions as transitions_stream
 
-DEFAULT_SLICE_SECONDS = 60
+DEFAULT_SLICE_SECONDS = 120
 
 
 def _deploy(spark: SparkSession, data_dir: str, name: str, slice_seconds: int) -> JobPaths:
@@ -40,6 +40,12 @@ def _run(*queries) -> None:
         q.awaitTermination()
 
 
+def _publish(spark: SparkSession, paths: JobPaths, table: str, topic: str, schema) -> None:
+    """Publish a job's committed table rows as JSON messages to its topic folder."""
+    _run(jobs.start_table_publisher(spark, paths.table(table), schema, paths.checkpoint(f"topic-{topic}"),
+                                    folder=paths.topic(topic)))
+
+
 def _table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -49,9 +55,8 @@ def condition_monitoring_job(spark: SparkSession, data_dir: str,
     """Stream the feed into the condition-monitoring table and topic."""
     paths = _deploy(spark, data_dir, "condition-monitoring", slice_seconds)
     out = jobs.condition_monitoring_job(_feed(spark, paths))
-    _run(jobs.start_table_sink(out, paths.table("condition_monitoring"), paths.checkpoint("condition_monitoring")),
-         jobs.start_topic_sink(out, paths.checkpoint("topic-condition-monitoring"),
-                               folder=paths.topic("condition-monitoring")))
+    _run(jobs.start_table_sink(out, paths.table("condition_monitoring"), paths.checkpoint("condition_monitoring")))
+    _publish(spark, paths, "condition_monitoring", "condition-monitoring", CONDITION_SCHEMA)
     return _table(spark, paths.table("condition_monitoring"), CONDITION_SCHEMA)
 
 
@@ -59,8 +64,8 @@ def asset_events_job(spark: SparkSession, data_dir: str, slice_seconds: int = DE
     """Stream every non-running reading into the asset-events table and topic."""
     paths = _deploy(spark, data_dir, "asset-events", slice_seconds)
     out = jobs.asset_events_job(_feed(spark, paths))
-    _run(jobs.start_table_sink(out, paths.table("asset_events"), paths.checkpoint("asset_events")),
-         jobs.start_topic_sink(out, paths.checkpoint("topic-asset-events"), folder=paths.topic("asset-events")))
+    _run(jobs.start_table_sink(out, paths.table("asset_events"), paths.checkpoint("asset_events")))
+    _publish(spark, paths, "asset_events", "asset-events", ASSET_EVENT_SCHEMA)
     return _table(spark, paths.table("asset_events"), ASSET_EVENT_SCHEMA)
 
 
@@ -74,8 +79,8 @@ def anomaly_alerts_job(spark: SparkSession, data_dir: str, rule=None,
         register_rule(spark, rule, name=name)
     paths = _deploy(spark, data_dir, "alerts", slice_seconds)
     out = jobs.anomaly_alerts_job(_feed(spark, paths), rule=name)
-    _run(jobs.start_table_sink(out, paths.table("alerts"), paths.checkpoint("alerts")),
-         jobs.start_topic_sink(out, paths.checkpoint("topic-alerts"), folder=paths.topic("alerts")))
+    _run(jobs.start_table_sink(out, paths.table("alerts"), paths.checkpoint("alerts")))
+    _publish(spark, paths, "alerts", "alerts", ALERT_SCHEMA)
     return _table(spark, paths.table("alerts"), ALERT_SCHEMA)
 
 
@@ -83,8 +88,8 @@ def power_grid_job(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
     """Stream closed 30 s event-time windows into the power-grid table and topic."""
     paths = _deploy(spark, data_dir, "power-grid", slice_seconds)
     out = jobs.power_grid_job(_feed(spark, paths))
-    _run(jobs.start_table_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")),
-         jobs.start_topic_sink(out, paths.checkpoint("topic-power-grid"), folder=paths.topic("power-grid")))
+    _run(jobs.start_table_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")))
+    _publish(spark, paths, "power_grid_stats", "power-grid", POWER_GRID_SCHEMA)
     return _table(spark, paths.table("power_grid_stats"), POWER_GRID_SCHEMA)
 
 

@@ -127,6 +127,18 @@ def start_topic_sink(df: DataFrame, checkpoint: str, folder: str | None = None,
     return writer.start()
 
 
+def start_table_publisher(spark, table_path: str, schema, checkpoint: str, folder: str | None = None,
+                          kafka_options: dict[str, str] | None = None, once: bool = True) -> StreamingQuery:
+    """Publish the committed rows of a table sink to its topic.
+
+    The table is the job's exactly-once record; reading its committed files
+    as a stream and encoding them is cheap, so the feed is decoded and
+    aggregated once per job, not once per sink.
+    """
+    committed = spark.readStream.schema(schema).parquet(table_path)
+    return start_topic_sink(committed, checkpoint, folder=folder, kafka_options=kafka_options, once=once)
+
+
 def start_upsert_sink(df: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Write updated window rows of every micro-batch under ``batch_id=<n>``.
 

@@ -1,11 +1,11 @@
 """Landing an archived topic as an ordered folder of files for a file stream.
 
 Offline, the feed topic is replayed from its archive: messages are cut into
-slices of arrival time and each slice becomes one Parquet file in its own
-sub-folder. A file stream source takes files oldest first, so each file's
-modification time is set to its slice's arrival time; with one file per
-trigger the stream then sees the feed in arrival order, slice by slice,
-and its watermark advances as it would on the live topic.
+slices of arrival time and each slice gets its own sub-folder. A file
+stream source takes files oldest first, so every file's modification time
+is set to its slice's start; with a bounded number of files per trigger
+the stream sees the feed in arrival order, slice after slice, and its
+watermark advances as it would on the live topic.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ def slice_of(ingest_time, slice_seconds: int):
 
 
 def land_feed(spark: SparkSession, feed: DataFrame, path: str, slice_seconds: int = 60) -> int:
-    """Write ``feed`` under ``path`` as one file per arrival slice; return the slice count.
+    """Write ``feed`` under ``path`` in one sub-folder per arrival slice; return the slice count.
 
-    Each slice is written by one task, so a slice's size is bounded by the
-    feed rate times ``slice_seconds``, whatever the skew between turbines.
+    There is no shuffle: every task writes its own rows of each slice, so no
+    task ever holds more than its input split, however busy a slice is.
     """
     cols = [name for name, _ in ENVELOPE_FIELDS]
     sliced = feed.select(*cols).withColumn(SLICE_COLUMN, slice_of(F.col("ingest_time"), slice_seconds))
-    (sliced.repartition(SLICE_COLUMN).sortWithinPartitions("ingest_time")
+    (sliced.sortWithinPartitions(SLICE_COLUMN, "ingest_time")
      .write.mode("append").partitionBy(SLICE_COLUMN).parquet(path))
     return _order_files(spark, path, slice_seconds)
 
