@@ -14,9 +14,6 @@ ISO_DATETIME_PATTERN = (
 )
 
 
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-
-
 def parse_utc(text: Column, shape: str) -> Column:
     """Timestamp of text of the given ``shape``; text without a zone is UTC.
 
@@ -25,7 +22,8 @@ def parse_utc(text: Column, shape: str) -> Column:
     Appending 'Z' to zone-less text makes the result independent of the
     session time zone.
     """
-    zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(shape), zoned.try_cast("timestamp"))
 
 

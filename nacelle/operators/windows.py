@@ -17,8 +17,62 @@ from nacelle.functions.rules import AnomalyThresholds, SeverityThresholds, sever
 POWER, WIND, FREQ = "active_power_kw", "wind_speed_m_s", "grid_frequency_hz"
 
 
-def _window(time_col: str, size: str, slide: str | None) -> Column:
-    return F.window(time_col, size, slide) if slide else F.window(time_col, size)
+_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def duration_micros(text: str) -> int:
+    """Microseconds of a duration such as '30 seconds', '2 minutes' or '1 hour'."""
+    amount, unit = text.split()
+    return int(float(amount) * _UNITS[unit.lower().rstrip("s")] * 1_000_000)
+
+
+def with_windows(df: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
+    """Add a ``window`` struct (start, end) of the epoch-aligned windows holding ``time_col``.
+
+    A stream uses ``F.window`` so that the watermark can close windows. A
+    batch computes the bounds arithmetically and leaves a NULL window for a
+    NULL time, to be dropped after the aggregate: filtering first would make
+    Catalyst evaluate the time column twice, once in the filter and once in
+    the projection. A sliding window repeats each row once per window.
+    """
+    if df.isStreaming:
+        w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+        return df.withColumn("window", w)
+    size_us = duration_micros(size)
+    slide_us = duration_micros(slide) if slide else size_us
+    us = F.unix_micros(F.col(time_col))
+    last = us - F.pmod(us, F.lit(slide_us))
+    if slide_us == size_us:
+        start = last
+        df = df.withColumn("__start", start)
+    else:
+        k = -(-size_us // slide_us)
+        steps = F.when(us.isNotNull(), F.sequence(F.lit(0), F.lit(k - 1)))
+        df = (df.withColumn("__last", last).withColumn("__i", F.explode_outer(steps))
+              .withColumn("__start", F.col("__last") - F.col("__i") * F.lit(slide_us))
+              .filter(F.col("__start").isNull() | (F.col("__start") + F.lit(size_us) > us))
+              .drop("__last", "__i"))
+    window = F.when(F.col("__start").isNotNull(), F.struct(
+        F.timestamp_micros(F.col("__start")).alias("start"),
+        F.timestamp_micros(F.col("__start") + F.lit(size_us)).alias("end")))
+    return df.withColumn("window", window).drop("__start")
+
+
+def window_agg(df: DataFrame, key: str, time_col: str, size: str, slide: str | None,
+               aggs: list[Column]) -> DataFrame:
+    """Aggregate per key and window; rows without a time are left out.
+
+    In a batch the rows without a time form one group per key, removed
+    after the aggregate through a count of timed rows: a filter on the
+    window itself would be pushed below the aggregate and the shuffle, and
+    evaluate the time parsing twice. A stream groups by ``F.window``.
+    """
+    if df.isStreaming:
+        w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+        return df.groupBy(F.col(key), w.alias("window")).agg(*aggs)
+    grouped = with_windows(df, time_col, size, slide).groupBy(key, "window")
+    out = grouped.agg(*aggs, F.count("window").alias("__timed"))
+    return out.filter(F.col("__timed") > 0).drop("__timed")
 
 
 def farm_stats_aggregates() -> list[Column]:
@@ -58,21 +112,18 @@ def power_grid_stats(readings: DataFrame, time_col: str = "event_time", size: st
     no window. ``turbine_count`` counts readings, as the sink defines it.
     With ``slide`` the windows overlap (size and slide as in ``F.window``).
     """
-    return (readings.filter(F.col(time_col).isNotNull())
-            .groupBy(F.col("farm_id"), _window(time_col, size, slide).alias("window"))
-            .agg(*farm_stats_aggregates())
-            .select(*farm_stats_columns()))
+    stats = window_agg(readings, "farm_id", time_col, size, slide, farm_stats_aggregates())
+    return stats.select(*farm_stats_columns())
 
 
 def turbine_window_stats(readings: DataFrame, size: str = "30 seconds") -> DataFrame:
     """Per turbine and window: readings, average power and vibration, peaks."""
     vib = F.col("nacelle_vibration_mm_s")
-    return (readings.filter(F.col("event_time").isNotNull())
-            .groupBy(F.col("turbine_id"), F.window("event_time", size).alias("window"))
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.sum(scaled(F.col(POWER), 1)).alias("__p_sum"), F.count(POWER).alias("__p_n"),
-                 F.sum(scaled(vib, 3)).alias("__v_sum"), F.count(vib).alias("__v_n"),
-                 F.max(vib).alias("__v_max"), F.max("bearing_temp_celsius").alias("__t_max"))
+    aggs = [F.count(F.lit(1)).alias("readings"),
+            F.sum(scaled(F.col(POWER), 1)).alias("__p_sum"), F.count(POWER).alias("__p_n"),
+            F.sum(scaled(vib, 3)).alias("__v_sum"), F.count(vib).alias("__v_n"),
+            F.max(vib).alias("__v_max"), F.max("bearing_temp_celsius").alias("__t_max")]
+    return (window_agg(readings, "turbine_id", "event_time", size, None, aggs)
             .select("turbine_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "readings",
                     exact_avg_from_parts(F.col("__p_sum"), F.col("__p_n"), 1).alias("avg_power_kw"),
@@ -85,11 +136,9 @@ def severity_mix(readings: DataFrame, size: str = "30 seconds",
                  thresholds: SeverityThresholds = SeverityThresholds()) -> DataFrame:
     """Per farm and window, readings counted by condition severity."""
     sev = severity(F.col("nacelle_vibration_mm_s"), F.col("bearing_temp_celsius"), thresholds)
-    return (readings.filter(F.col("event_time").isNotNull())
-            .withColumn("__sev", sev)
-            .groupBy(F.col("farm_id"), F.window("event_time", size).alias("window"))
-            .agg(*[F.count_if(F.col("__sev") == F.lit(s)).alias(f"{s}_count")
-                   for s in ("normal", "warning", "critical")])
+    aggs = [F.count_if(F.col("__sev") == F.lit(s)).alias(f"{s}_count") for s in ("normal", "warning", "critical")]
+    counts = window_agg(readings.withColumn("__sev", sev), "farm_id", "event_time", size, None, aggs)
+    return (counts
             .select("farm_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
                     "normal_count", "warning_count", "critical_count"))
@@ -102,10 +151,9 @@ def status_mix(readings: DataFrame, size: str = "30 seconds") -> DataFrame:
     """Per farm and window, readings counted by exact status word, plus the rest."""
     st = F.col("status")
     known = F.coalesce(st.isin(*STATUS_WORDS), F.lit(False))
-    return (readings.filter(F.col("event_time").isNotNull())
-            .groupBy(F.col("farm_id"), F.window("event_time", size).alias("window"))
-            .agg(*[F.count_if(st == F.lit(s)).alias(s) for s in STATUS_WORDS],
-                 F.count_if(~known).alias("other_count"))
+    aggs = [F.count_if(st == F.lit(s)).alias(s) for s in STATUS_WORDS] + [F.count_if(~known).alias("other_count")]
+    counts = window_agg(readings, "farm_id", "event_time", size, None, aggs)
+    return (counts
             .select("farm_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), *STATUS_WORDS, "other_count"))
 
@@ -127,8 +175,8 @@ def alert_counts(readings: DataFrame, size: str = "30 seconds",
     """
     flag = vibration_anomaly(F.col("turbine_id"), F.col("nacelle_vibration_mm_s"),
                              F.col("bearing_temp_celsius"), F.col("status"), thresholds)
-    alerting = (readings.filter(F.col("event_time").isNotNull() & flag)
-                .select("farm_id", "turbine_id", F.window("event_time", size).alias("window")))
+    alerting = with_windows(readings.filter(flag), "event_time", size).filter(F.col("window").isNotNull())
+    alerting = alerting.select("farm_id", "turbine_id", "window")
     per_turbine = alerting.groupBy("farm_id", "window", "turbine_id").agg(F.count(F.lit(1)).alias("n"))
     return (per_turbine.groupBy("farm_id", "window")
             .agg(F.sum("n").alias("alerts"), F.count("turbine_id").alias("alerting_turbines"))

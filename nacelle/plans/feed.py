@@ -115,13 +115,13 @@ def event_lag_profile(spark: SparkSession, data_dir: str, watermark_s: float = 5
     """Per partition: how far event time trails arrival, against the watermark delay."""
     decoded = decode_feed(read_table(spark, data_dir, "signal_feed"))
     lag = ((F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0))
-    rows = (decoded.withColumn("event_time", parse_event_time("timestamp"))
-            .filter(F.col("event_time").isNotNull()).withColumn("lag", lag))
+    rows = decoded.withColumn("event_time", parse_event_time("timestamp")).withColumn("lag", lag)
     return (rows.groupBy("partition")
-            .agg(F.count(F.lit(1)).alias("readings"),
+            .agg(F.count("lag").alias("readings"),
                  F.count_if(F.col("lag") > watermark_s).alias("over_5s"),
                  F.count_if(F.col("lag") < 0).alias("negative"),
-                 F.max("lag").alias("max_lag_s")))
+                 F.max("lag").alias("max_lag_s"))
+            .filter(F.col("readings") > 0))
 
 
 def feed_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

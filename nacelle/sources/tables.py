@@ -9,9 +9,23 @@ from nacelle.functions.timestamps import parse_event_time
 from nacelle.schemas import READING_CHANNELS, READING_COLUMNS
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of a folder holding one ``<name>.parquet`` per table."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+    """Table ``name`` of a folder holding one ``<name>.parquet`` per table.
+
+    With ``balance``, a table that the scan would read in fewer splits than
+    the cluster has cores (a few large unsplittable files) is spread evenly
+    first; a table of many files is left as the scan splits it.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return balanced(df) if balance else df
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer splits."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def clean_readings(readings: DataFrame, time_col: str = "timestamp") -> DataFrame:

@@ -1,7 +1,9 @@
 """Physical plans: row jobs stay shuffle-free and JVM-only, scans are pruned."""
 
 from conftest import data_dir
+from nacelle.operators import condition
 from nacelle.plans import farm_windows, fleet_reports, readings
+from nacelle.sources.tables import balanced, read_table
 
 
 def _plan(df):
@@ -9,22 +11,32 @@ def _plan(df):
 
 
 def test_row_jobs_have_no_shuffle_and_no_python(spark):
-    d = data_dir("sf0.001")
-    for df in (readings.condition_monitoring(spark, d), readings.asset_events(spark, d),
-               readings.anomaly_alerts(spark, d)):
+    raw = read_table(spark, data_dir("sf0.001"), "turbine_readings", balance=False)
+    for df in (condition.condition_monitoring(raw), condition.asset_events(raw), condition.anomaly_alerts(raw)):
         plan = _plan(df)
         assert "Exchange" not in plan
         assert "EvalPython" not in plan
 
 
+def test_balancing_leaves_well_split_inputs_alone(spark):
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert balanced(many) is many
+    few = spark.range(0, 1000, numPartitions=1)
+    assert balanced(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(readings.anomaly_alerts(spark, data_dir("sf0.001")))
     assert "wind_direction_deg" not in plan and "yaw_angle_deg" not in plan
 
 
-def test_window_aggregate_combines_before_the_shuffle(spark):
-    plan = _plan(farm_windows.power_grid_tumbling(spark, data_dir("sf0.001")))
+def test_window_aggregate_combines_before_the_shuffle_and_parses_time_once(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "turbine_readings", balance=False)
+    from nacelle.operators import windows
+    from nacelle.sources.tables import clean_readings
+    plan = _plan(windows.power_grid_stats(clean_readings(raw)))
     assert "partial_sum" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("RLIKE") == 1
 
 
 def test_fleet_is_broadcast(spark):
@@ -35,3 +47,8 @@ def test_fleet_is_broadcast(spark):
 def test_user_rule_runs_once_per_row(spark):
     plan = _plan(readings.anomaly_alerts_udf(spark, data_dir("sf0.001")))
     assert plan.count("ArrowEvalPython") + plan.count("BatchEvalPython") == 1
+
+
+def test_farm_statistics_query_is_one_aggregate(spark):
+    plan = _plan(farm_windows.power_grid_tumbling(spark, data_dir("sf0.001")))
+    assert plan.count("HashAggregate") == 2
