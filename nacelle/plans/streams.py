@@ -25,14 +25,29 @@ from nacelle.streaming.transitions import stream_status_transitions as transitio
 DEFAULT_SLICE_SECONDS = 120
 
 
+_FILES_PER_TRIGGER: dict[str, int] = {}
+
+
+def _land(spark: SparkSession, feed: DataFrame, paths: JobPaths, slice_seconds: int) -> None:
+    widest = land_feed(spark, feed, f"{paths.root}/landed", slice_seconds)
+    _FILES_PER_TRIGGER[paths.root] = max(widest, _FILES_PER_TRIGGER.get(paths.root, 1))
+
+
 def _deploy(spark: SparkSession, data_dir: str, name: str, slice_seconds: int) -> JobPaths:
+    """A fresh work folder with the feed landed in arrival slices.
+
+    The feed is landed as the scan splits it (no rebalancing), so a slice
+    has at most one file per input split.
+    """
     paths = JobPaths(new_work_dir(spark, name))
-    land_feed(spark, read_table(spark, data_dir, "signal_feed"), f"{paths.root}/landed", slice_seconds)
+    _land(spark, read_table(spark, data_dir, "signal_feed", balance=False), paths, slice_seconds)
     return paths
 
 
 def _feed(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    return folder_stream(spark, f"{paths.root}/landed", max_files_per_trigger=1)
+    """The landed feed as a stream of about one slice per micro-batch."""
+    return folder_stream(spark, f"{paths.root}/landed",
+                         max_files_per_trigger=_FILES_PER_TRIGGER.get(paths.root, 1))
 
 
 def _run(*queries) -> None:
@@ -88,7 +103,8 @@ def power_grid_job(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
     """Stream closed 30 s event-time windows into the power-grid table and topic."""
     paths = _deploy(spark, data_dir, "power-grid", slice_seconds)
     out = jobs.power_grid_job(_feed(spark, paths))
-    _run(jobs.start_table_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")))
+    _run(jobs.start_table_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats"),
+                               state_partitions=jobs.SMALL_STATE_PARTITIONS))
     _publish(spark, paths, "power_grid_stats", "power-grid", POWER_GRID_SCHEMA)
     return _table(spark, paths.table("power_grid_stats"), POWER_GRID_SCHEMA)
 
@@ -98,7 +114,8 @@ def power_grid_arrival_time_job(spark: SparkSession, data_dir: str,
     """Stream 30 s arrival-time windows; every window appears, the last one too."""
     paths = _deploy(spark, data_dir, "power-grid-arrival", slice_seconds)
     out = jobs.power_grid_arrival_job(_feed(spark, paths))
-    _run(jobs.start_upsert_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")))
+    _run(jobs.start_upsert_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats"),
+                                state_partitions=jobs.SMALL_STATE_PARTITIONS))
     written = spark.read.parquet(paths.table("power_grid_stats"))
     latest = jobs.latest_windows(written, ["farm_id", "window_start"])
     return latest.select(*[f.name for f in POWER_GRID_SCHEMA.fields])
@@ -109,7 +126,8 @@ def stream_sliding_power_grid(spark: SparkSession, data_dir: str,
     """Stream closed 2-minute windows sliding every 30 s."""
     paths = _deploy(spark, data_dir, "power-grid-sliding", slice_seconds)
     out = jobs.power_grid_job(_feed(spark, paths), size="2 minutes", slide="30 seconds")
-    _run(jobs.start_table_sink(out, paths.table("power_grid_sliding"), paths.checkpoint("power_grid_sliding")))
+    _run(jobs.start_table_sink(out, paths.table("power_grid_sliding"), paths.checkpoint("power_grid_sliding"),
+                               state_partitions=jobs.SMALL_STATE_PARTITIONS))
     return _table(spark, paths.table("power_grid_sliding"), POWER_GRID_SCHEMA)
 
 
@@ -118,7 +136,8 @@ def stream_distinct_turbines(spark: SparkSession, data_dir: str,
     """Stream distinct reporting turbines per farm and closed 30 s window."""
     paths = _deploy(spark, data_dir, "distinct-turbines", slice_seconds)
     out = jobs.distinct_turbines_job(_feed(spark, paths))
-    _run(jobs.start_table_sink(out, paths.table("distinct_turbines"), paths.checkpoint("distinct_turbines")))
+    _run(jobs.start_table_sink(out, paths.table("distinct_turbines"), paths.checkpoint("distinct_turbines"),
+                               state_partitions=jobs.SMALL_STATE_PARTITIONS))
     return spark.read.schema("farm_id string, window_start timestamp, window_end timestamp, turbines bigint").parquet(
         paths.table("distinct_turbines"))
 
@@ -146,7 +165,8 @@ def fanout_jobs(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT
     }
     schemas = {"condition_monitoring": CONDITION_SCHEMA, "asset_events": ASSET_EVENT_SCHEMA,
                "power_grid_stats": POWER_GRID_SCHEMA, "alerts": ALERT_SCHEMA}
-    queries = [jobs.start_table_sink(df, paths.table(n), paths.checkpoint(n), name=f"fanout_{n}")
+    queries = [jobs.start_table_sink(df, paths.table(n), paths.checkpoint(n), name=f"fanout_{n}",
+                                     state_partitions=jobs.SMALL_STATE_PARTITIONS if n == "power_grid_stats" else None)
                for n, df in outputs.items()]
     _run(*queries)
     counts = [_table(spark, paths.table(n), schemas[n]).agg(F.count(F.lit(1)).alias("rows"))
@@ -166,15 +186,15 @@ def stream_restart(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
     read position and window state. The table holds both runs' rows.
     """
     paths = JobPaths(new_work_dir(spark, "power-grid-restart"))
-    feed = read_table(spark, data_dir, "signal_feed")
+    feed = read_table(spark, data_dir, "signal_feed", balance=False)
     sliced = feed.withColumn("__slice", slice_of(F.col("ingest_time"), slice_seconds))
     bounds = sliced.agg(F.min("__slice").alias("lo"), F.max("__slice").alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"] + 1) * stop_fraction)
-    landed = f"{paths.root}/landed"
     table, ckpt = paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")
-    land_feed(spark, sliced.filter(F.col("__slice") < cut).drop("__slice"), landed, slice_seconds)
-    _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), table, ckpt))
-    land_feed(spark, sliced.filter(F.col("__slice") >= cut).drop("__slice"), landed, slice_seconds)
+    _land(spark, sliced.filter(F.col("__slice") < cut).drop("__slice"), paths, slice_seconds)
+    _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), table, ckpt,
+                               state_partitions=jobs.SMALL_STATE_PARTITIONS))
+    _land(spark, sliced.filter(F.col("__slice") >= cut).drop("__slice"), paths, slice_seconds)
     _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), table, ckpt))
     return _table(spark, table, POWER_GRID_SCHEMA)
 
@@ -216,7 +236,7 @@ def stream_late_data(spark: SparkSession, data_dir: str, slice_seconds: int = DE
     """
     paths = _deploy(spark, data_dir, "late-data", slice_seconds)
     query = jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), paths.table("power_grid_stats"),
-                                  paths.checkpoint("power_grid_stats"))
+                                  paths.checkpoint("power_grid_stats"), state_partitions=jobs.SMALL_STATE_PARTITIONS)
     query.awaitTermination()
     dropped = jobs.dropped_by_watermark(query)
     landed = spark.read.parquet(f"{paths.root}/landed")

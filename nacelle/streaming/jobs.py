@@ -99,15 +99,40 @@ def distinct_turbines_job(feed: DataFrame, size: str = "30 seconds", delay: str
 
 # --- running queries ----------------------------------------------------------
 
+# Window state of farm statistics is one row per farm and open window, a size
+# set by the fleet, not by the feed rate: a few state partitions hold it, and
+# each micro-batch then runs and commits only that many state tasks. The
+# per-row work (decoding, partial aggregation) keeps the input's parallelism.
+SMALL_STATE_PARTITIONS = 4
+
+
+def _start(writer, df: DataFrame, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a stateful query keeps ``state_partitions`` for its life.
+
+    The partition count of a stream's state is fixed by its first start and
+    stored in the checkpoint; the session setting is restored afterwards.
+    """
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start_table_sink(df: DataFrame, table_path: str, checkpoint: str, name: str | None = None,
-                     once: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                     once: bool = True, processing_time: str | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Append a stream into a Parquet table, exactly once per micro-batch."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=processing_time or "10 seconds")
-    return writer.start()
+    return _start(writer, df, state_partitions)
 
 
 def start_topic_sink(df: DataFrame, checkpoint: str, folder: str | None = None,
@@ -139,7 +164,8 @@ def start_table_publisher(spark, table_path: str, schema, checkpoint: str, folde
     return start_topic_sink(committed, checkpoint, folder=folder, kafka_options=kafka_options, once=once)
 
 
-def start_upsert_sink(df: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_upsert_sink(df: DataFrame, table_path: str, checkpoint: str, once: bool = True,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Write updated window rows of every micro-batch under ``batch_id=<n>``.
 
     Used where a window must appear before any later row closes it: the
@@ -153,7 +179,7 @@ def start_upsert_sink(df: DataFrame, table_path: str, checkpoint: str, once: boo
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(writer, df, state_partitions)
 
 
 def latest_windows(table: DataFrame, keys: list[str]) -> DataFrame:

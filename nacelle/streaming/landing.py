@@ -23,7 +23,10 @@ def slice_of(ingest_time, slice_seconds: int):
 
 
 def land_feed(spark: SparkSession, feed: DataFrame, path: str, slice_seconds: int = 60) -> int:
-    """Write ``feed`` under ``path`` in one sub-folder per arrival slice; return the slice count.
+    """Write ``feed`` under ``path`` in one sub-folder per arrival slice.
+
+    Returns the largest number of files in one slice: a stream that takes
+    that many files per trigger reads about one slice per micro-batch.
 
     There is no shuffle: every task writes its own rows of each slice, so no
     task ever holds more than its input split, however busy a slice is.
@@ -36,19 +39,22 @@ def land_feed(spark: SparkSession, feed: DataFrame, path: str, slice_seconds: in
 
 
 def _order_files(spark: SparkSession, path: str, slice_seconds: int) -> int:
-    """Stamp every landed file with the start of its slice, in milliseconds."""
+    """Stamp every landed file with the start of its slice, in milliseconds.
+
+    Returns the largest number of files in one slice.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(conf)
-    slices = 0
+    widest = 0
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith(f"{SLICE_COLUMN}="):
             continue
-        slices += 1
         stamp = int(name.split("=", 1)[1]) * slice_seconds * 1000
-        for f in fs.listStatus(status.getPath()):
-            if f.getPath().getName().endswith(".parquet"):
-                fs.setTimes(f.getPath(), stamp, -1)
-    return slices
+        files = [f for f in fs.listStatus(status.getPath()) if f.getPath().getName().endswith(".parquet")]
+        for f in files:
+            fs.setTimes(f.getPath(), stamp, -1)
+        widest = max(widest, len(files))
+    return widest
