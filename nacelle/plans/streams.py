@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from nacelle.operators.udf_rules import register_rule
 from nacelle.schemas import ALERT_SCHEMA, ASSET_EVENT_SCHEMA, CONDITION_SCHEMA, POWER_GRID_SCHEMA
 from nacelle.session import new_work_dir
+from nacelle.sources.sink_tables import conform
 from nacelle.sources.tables import read_table
 from nacelle.sources.topics import folder_stream
 from nacelle.streaming import jobs
@@ -69,7 +70,7 @@ def condition_monitoring_job(spark: SparkSession, data_dir: str,
                              slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream the feed into the condition-monitoring table and topic."""
     paths = _deploy(spark, data_dir, "condition-monitoring", slice_seconds)
-    out = jobs.condition_monitoring_job(_feed(spark, paths))
+    out = conform(jobs.condition_monitoring_job(_feed(spark, paths)), CONDITION_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("condition_monitoring"), paths.checkpoint("condition_monitoring")))
     _publish(spark, paths, "condition_monitoring", "condition-monitoring", CONDITION_SCHEMA)
     return _table(spark, paths.table("condition_monitoring"), CONDITION_SCHEMA)
@@ -78,7 +79,7 @@ def condition_monitoring_job(spark: SparkSession, data_dir: str,
 def asset_events_job(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream every non-running reading into the asset-events table and topic."""
     paths = _deploy(spark, data_dir, "asset-events", slice_seconds)
-    out = jobs.asset_events_job(_feed(spark, paths))
+    out = conform(jobs.asset_events_job(_feed(spark, paths)), ASSET_EVENT_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("asset_events"), paths.checkpoint("asset_events")))
     _publish(spark, paths, "asset_events", "asset-events", ASSET_EVENT_SCHEMA)
     return _table(spark, paths.table("asset_events"), ASSET_EVENT_SCHEMA)
@@ -93,7 +94,7 @@ def anomaly_alerts_job(spark: SparkSession, data_dir: str, rule=None,
     else:
         register_rule(spark, rule, name=name)
     paths = _deploy(spark, data_dir, "alerts", slice_seconds)
-    out = jobs.anomaly_alerts_job(_feed(spark, paths), rule=name)
+    out = conform(jobs.anomaly_alerts_job(_feed(spark, paths), rule=name), ALERT_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("alerts"), paths.checkpoint("alerts")))
     _publish(spark, paths, "alerts", "alerts", ALERT_SCHEMA)
     return _table(spark, paths.table("alerts"), ALERT_SCHEMA)
@@ -102,7 +103,7 @@ def anomaly_alerts_job(spark: SparkSession, data_dir: str, rule=None,
 def power_grid_job(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream closed 30 s event-time windows into the power-grid table and topic."""
     paths = _deploy(spark, data_dir, "power-grid", slice_seconds)
-    out = jobs.power_grid_job(_feed(spark, paths))
+    out = conform(jobs.power_grid_job(_feed(spark, paths)), POWER_GRID_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats"),
                                state_partitions=jobs.SMALL_STATE_PARTITIONS))
     _publish(spark, paths, "power_grid_stats", "power-grid", POWER_GRID_SCHEMA)

@@ -44,3 +44,30 @@ def test_keyed_publish_confines_each_key(spark):
     spread = out.filter(F.col("key").isNotNull()).groupBy("key").agg(F.countDistinct("partition").alias("p"))
     assert spread.filter(F.col("p") > 1).count() == 0
     assert out.filter(F.col("partition") < 0).count() == 0
+
+
+def test_conform_inserts_by_position(spark):
+    from nacelle.schemas import ASSET_EVENT_SCHEMA
+    from nacelle.sources.sink_tables import conform
+    df = spark.createDataFrame([("T", "F", "idle", 3, 1.5, "ts", None)],
+                               "a string, b string, c string, d int, e double, f string, g timestamp")
+    out = conform(df, ASSET_EVENT_SCHEMA)
+    assert out.schema == ASSET_EVENT_SCHEMA
+    assert out.first().wind_speed_m_s == 3.0
+    import pytest
+    with pytest.raises(ValueError):
+        conform(df.drop("g"), ASSET_EVENT_SCHEMA)
+
+
+def test_published_topic_holds_the_table_rows_with_nulls(spark):
+    import glob
+    import os
+    from nacelle.plans import streams
+    table = streams.asset_events_job(spark, data_dir("odd"))
+    from nacelle.session import ensure_checkpoint_root
+    root = ensure_checkpoint_root(spark).replace("file:", "")
+    work = sorted(glob.glob(os.path.join(root, "asset-events-*")), key=os.path.getmtime)[-1]
+    topic = spark.read.parquet(f"{work}/topics/asset-events")
+    assert topic.count() == table.count()
+    values = [json.loads(r.value) for r in topic.limit(50).collect()]
+    assert all(list(v) == table.columns for v in values)
