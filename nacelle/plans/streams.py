@@ -24,6 +24,8 @@ from nacelle.streaming.landing import SLICE_COLUMN, land_feed, slice_of
 from nacelle.streaming.transitions import stream_status_transitions as transitions_stream
 
 DEFAULT_SLICE_SECONDS = 120
+# One watermark per arrival slice: a year of 2-minute slices is 262,800 rows.
+MARKS_BROADCAST_ROWS = 1_000_000
 
 
 _FILES_PER_TRIGGER: dict[str, int] = {}
@@ -219,8 +221,10 @@ def late_readings(landed: DataFrame, delay_seconds: float = 5.0, size_seconds: i
         "watermark", F.max("slice_max").over(earlier) - F.make_interval(secs=F.lit(delay_seconds)))
     us = size_seconds * 1_000_000
     end = F.timestamp_micros((F.floor(F.unix_micros("event_time") / F.lit(us)) + 1).cast("long") * F.lit(us))
-    flagged = readings.join(F.broadcast(marks.select(SLICE_COLUMN, "watermark")), SLICE_COLUMN).withColumn(
-        "window_end", end)
+    marks = marks.select(SLICE_COLUMN, "watermark")
+    if marks.count() <= MARKS_BROADCAST_ROWS:
+        marks = F.broadcast(marks)
+    flagged = readings.join(marks, SLICE_COLUMN).withColumn("window_end", end)
     return (flagged.filter(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark")))
             .select("turbine_id", "farm_id", "event_time", "ingest_time",
                     (F.col("window_end") - F.make_interval(secs=F.lit(size_seconds))).alias("window_start"),
