@@ -45,6 +45,21 @@ def is_json_object(value: Column, parsed: Column) -> Column:
         F.lit(False))
 
 
+def _member(value: Column, parsed: Column, field: T.StructField) -> Column:
+    """One decoded field. A string field holding a JSON object or array is NULL.
+
+    Spark renders such a member as JSON text; only text that starts like an
+    object or array is parsed again to look up the member's JSON type.
+    """
+    raw = parsed[field.name]
+    if not isinstance(field.dataType, T.StringType):
+        return raw
+    suspicious = raw.startswith("{") | raw.startswith("[")
+    member = F.variant_get(F.try_parse_json(value), f"$['{field.name}']", "variant")
+    nested = F.schema_of_variant(member).rlike("^(OBJECT|ARRAY)")
+    return F.when(suspicious & F.coalesce(nested, F.lit(False)), F.lit(None).cast("string")).otherwise(raw)
+
+
 def decode(df: DataFrame, schema: T.StructType, value_col: str = "value",
            keep: list[str] | tuple[str, ...] = (), drop_invalid: bool = True,
            flag_col: str | None = None) -> DataFrame:
@@ -57,13 +72,17 @@ def decode(df: DataFrame, schema: T.StructType, value_col: str = "value",
     """
     value = F.col(value_col)
     parsed = parse_value(value, schema)
-    staged = df.select(*[F.col(c) for c in keep], value.alias("__value"), parsed.alias("__j"))
-    ok = is_json_object(F.col("__value"), F.col("__j"))
     if drop_invalid:
-        staged = staged.filter(ok)
-        fields = [F.col("__j")[f.name].alias(f.name) for f in schema.fields]
+        # The parsed struct is kept in a 0- or 1-element array and exploded:
+        # a Filter on it would be pushed below this projection and parse
+        # every message a second time.
+        kept = F.filter(F.array(parsed), lambda p: is_json_object(value, p))
+        staged = df.select(*[F.col(c) for c in keep], value.alias("__value"), F.explode(kept).alias("__j"))
+        fields = [_member(F.col("__value"), F.col("__j"), f).alias(f.name) for f in schema.fields]
         return staged.select(*[F.col(c) for c in keep], *fields)
-    fields = [F.when(ok, F.col("__j")[f.name]).alias(f.name) for f in schema.fields]
+    staged = df.select(*[F.col(c) for c in keep], value.alias("__value"), parsed.alias("__j"))
+    ok = is_json_object(F.col("__value"), F.col("__j"))
+    fields = [F.when(ok, _member(F.col("__value"), F.col("__j"), f)).alias(f.name) for f in schema.fields]
     extra = [(~ok).alias(flag_col)] if flag_col else []
     return staged.select(*[F.col(c) for c in keep], *fields, *extra)
 

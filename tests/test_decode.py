@@ -23,6 +23,10 @@ CASES = [
     ('{"A":"x","v":1}', (None, 1.0)),
     ('{}', (None, None)),
     ('{"a":"x","v":"NaN"}', ("x", None)),
+    ('{"a":{"q":1},"v":1}', (None, 1.0)),
+    ('{"a":[1, 2]}', (None, None)),
+    ('{"a":"{not an object}"}', ("{not an object}", None)),
+    ('{"a":"[1]"}', ("[1]", None)),
     ('{"a":"x","v":', None),
     ('oops', None),
     ('null', None),
