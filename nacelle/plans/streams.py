@@ -26,6 +26,9 @@ from nacelle.streaming.transitions import stream_status_transitions as transitio
 DEFAULT_SLICE_SECONDS = 120
 # One watermark per arrival slice: a year of 2-minute slices is 262,800 rows.
 MARKS_BROADCAST_ROWS = 1_000_000
+# Partitions of the per-turbine transition state when the replay starts it;
+# a live deployment sizes this to its feed rate.
+TRANSITION_STATE_PARTITIONS = 8
 
 
 _FILES_PER_TRIGGER: dict[str, int] = {}
@@ -145,13 +148,14 @@ def stream_distinct_turbines(spark: SparkSession, data_dir: str,
         paths.table("distinct_turbines"))
 
 
-def stream_status_transitions(spark: SparkSession, data_dir: str,
-                              slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def stream_status_transitions(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS,
+                              state_partitions: int = TRANSITION_STATE_PARTITIONS) -> DataFrame:
     """Stream status transitions once the watermark has passed them."""
     paths = _deploy(spark, data_dir, "status-transitions", slice_seconds)
     readings = jobs.with_event_time(jobs.decoded(_feed(spark, paths)))
     out = transitions_stream(readings)
-    _run(jobs.start_table_sink(out, paths.table("status_transitions"), paths.checkpoint("status_transitions")))
+    _run(jobs.start_table_sink(out, paths.table("status_transitions"), paths.checkpoint("status_transitions"),
+                               state_partitions=state_partitions))
     return spark.read.schema(
         "turbine_id string, event_time timestamp, previous_status string, status string").parquet(
         paths.table("status_transitions"))
