@@ -13,7 +13,7 @@ from nacelle.sources import json_decode
 from nacelle.sources.json_encode import json_value, key_partition
 from nacelle.sources.tables import read_table
 
-DEFAULT_PROCESSED_AT = dt.datetime(2025, 6, 3, 0, 0, 0)
+DEFAULT_PROCESSED_AT = dt.datetime(2025, 6, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def json_sink_encode(spark: SparkSession, data_dir: str,

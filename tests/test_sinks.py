@@ -71,3 +71,12 @@ def test_published_topic_holds_the_table_rows_with_nulls(spark):
     assert topic.count() == table.count()
     values = [json.loads(r.value) for r in topic.limit(50).collect()]
     assert all(list(v) == table.columns for v in values)
+
+
+def test_encoded_times_are_utc_whatever_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        first = json.loads(sinks.json_sink_encode(spark, data_dir("sf0.001")).first().value)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert first["processed_at"] == "2025-06-03 00:00:00.000"
