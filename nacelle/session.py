@@ -38,10 +38,9 @@ def build_session(master: str = "local[*]", app_name: str = "nacelle",
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     conf = spark.sparkContext.getConf()
     if conf.contains("spark.checkpoint.dir"):
         return conf.get("spark.checkpoint.dir")

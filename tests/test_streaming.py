@@ -149,3 +149,32 @@ def test_late_rows_are_exactly_what_the_stream_left_out(spark, folder):
                    F.coalesce(F.col("late"), F.lit(0)).alias("late")))
     assert cmp.count() == written.count()
     assert cmp.filter(F.col("streamed") != F.col("all") - F.col("late")).count() == 0
+
+
+def test_a_failing_sink_leaves_the_other_sinks_whole(spark):
+    from nacelle.operators.udf_rules import register_rule
+    from nacelle.session import new_work_dir
+    from nacelle.streaming.jobs import JobPaths
+
+    def broken_rule(turbine_id, vibration, temperature, status):
+        raise RuntimeError("rule failed")
+
+    register_rule(spark, broken_rule, name="broken_rule")
+    paths = JobPaths(new_work_dir(spark, "fanout-failure"))
+    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", 120)
+
+    def feed_stream():
+        return folder_stream(spark, f"{paths.root}/landed")
+
+    healthy = {"condition_monitoring": jobs.condition_monitoring_job(feed_stream()),
+               "asset_events": jobs.asset_events_job(feed_stream())}
+    failing = jobs.start_table_sink(jobs.anomaly_alerts_job(feed_stream(), rule="broken_rule"),
+                                    paths.table("alerts"), paths.checkpoint("alerts"))
+    queries = {n: jobs.start_table_sink(df, paths.table(n), paths.checkpoint(n)) for n, df in healthy.items()}
+    with pytest.raises(Exception):
+        failing.awaitTermination()
+    for q in queries.values():
+        q.awaitTermination()
+    decoded = feed.json_decode_readings(spark, SMALL)
+    assert spark.read.parquet(paths.table("condition_monitoring")).count() == decoded.count()
+    assert spark.read.parquet(paths.table("asset_events")).count() == condition.asset_events(decoded).count()
