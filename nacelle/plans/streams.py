@@ -57,8 +57,15 @@ def _feed(spark: SparkSession, paths: JobPaths) -> DataFrame:
 
 
 def _run(*queries) -> None:
+    """Wait for every query; a failure of one is raised only after the others end."""
+    errors = []
     for q in queries:
-        q.awaitTermination()
+        try:
+            q.awaitTermination()
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]
 
 
 def _publish(spark: SparkSession, paths: JobPaths, table: str, topic: str, schema) -> None:
