@@ -1,6 +1,6 @@
 """Declared schemas of the feed, the archive and the four output topics.
 
-Column order is part of the contract of every sink: rows are matched by
+Column order is part of every sink's definition: rows are matched by
 position when they are inserted into a declared table.
 """
 

@@ -13,6 +13,7 @@ def _checks(df):
 
 
 def test_condition_audit(spark):
+    # Output rows made up for the test.
     clean = [("T1", "F", 1.0, 40.0, 4.0, "normal", "running"), ("T2", "F", 11.0, 40.0, 4.0, "critical", "fault")]
     ok = _checks(audits.audit_condition(spark.createDataFrame(clean, CM)))
     assert len(ok) == 10 and all(p for _, _, p in ok.values())

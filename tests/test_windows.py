@@ -11,7 +11,7 @@ from nacelle.plans import farm_windows
 from nacelle.sources.tables import clean_readings
 
 T0 = dt.datetime(2024, 1, 1)
-# (farm, seconds after T0, power, wind, frequency, status)
+# Readings made up for the test: (farm, seconds after T0, power, wind, frequency, status)
 ROWS = [
     ("A", 0, 1000.0, 8.0, 50.0, "running"),
     ("A", 10, 3000.0, 10.0, 50.02, "running"),
