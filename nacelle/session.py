@@ -48,13 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a local one only when none is set.
+    """Return the checkpoint folder; only a local session may get a fresh one.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is. A session without it (a laptop, a test) gets a fresh local folder.
+    is; without it the jobs refuse to run, since a machine-local folder is
+    not visible to other executors or to a restarted driver. A local session
+    without the setting (a laptop, a test) gets a fresh temporary folder.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming work and checkpoints")
         root = tempfile.mkdtemp(prefix="nacelle-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         root = checkpoint_root(spark) or root
