@@ -116,9 +116,10 @@ def test_fanout_counts_match_each_job(spark):
     assert counts["power_grid_stats"] == streams.power_grid_job(spark, SMALL).count()
 
 
-def test_stream_transitions_equal_batch_for_turbines_without_late_rows(spark):
-    streamed = streams.stream_status_transitions(spark, SMALL)
-    landed = spark.read.parquet(sorted(_work_dirs(spark, "status-transitions-"))[-1] + "/landed")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_transitions_equal_batch_for_turbines_without_late_rows(spark, folder):
+    streamed = streams.stream_status_transitions(spark, data_dir(folder))
+    landed = spark.read.parquet(sorted(_work_dirs(spark, "status-transitions-"), key=os.path.getmtime)[-1] + "/landed")
     rows = jobs.with_event_time(jobs.decoded(landed, keep=jobs.ENVELOPE_KEEP + [SLICE_COLUMN]), None).filter(
         F.col("event_time").isNotNull() & F.col("turbine_id").isNotNull() & F.col("status").isNotNull())
     per = rows.groupBy(SLICE_COLUMN).agg(F.max("event_time").alias("m"))
