@@ -78,10 +78,23 @@ def power_grid_job(feed: DataFrame, size: str = "30 seconds", slide: str | None
     return windows.power_grid_stats(with_event_time(readings, delay), size=size, slide=slide)
 
 
-def power_grid_arrival_job(feed: DataFrame, size: str = "30 seconds", delay: str = "0 seconds") -> DataFrame:
-    """Farm statistics per window of arrival (ingest) time."""
-    readings = decoded(feed).filter(F.col("timestamp").isNotNull()).withWatermark("ingest_time", delay)
-    return windows.power_grid_stats(readings, time_col="ingest_time", size=size)
+def power_grid_arrival_job(feed: DataFrame, size: str = "30 seconds", delay: str = "0 seconds",
+                           clock: str = "ingest_time") -> DataFrame:
+    """Farm statistics per window of arrival time.
+
+    ``clock='ingest_time'`` windows on the broker's arrival stamp of each
+    message; ``clock='processing_time'`` on the wall clock of the micro-batch
+    that handles it (Spark's clock is constant within a batch, so a window
+    holds whole batches, and it closes only when a later batch arrives).
+    """
+    readings = decoded(feed).filter(F.col("timestamp").isNotNull())
+    if clock == "processing_time":
+        readings = readings.withColumn("proc_time", F.current_timestamp())
+        time_col = "proc_time"
+    else:
+        time_col = "ingest_time"
+    readings = readings.withWatermark(time_col, delay)
+    return windows.power_grid_stats(readings, time_col=time_col, size=size)
 
 
 def distinct_turbines_job(feed: DataFrame, size: str = "30 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:

@@ -179,3 +179,15 @@ def test_a_failing_sink_leaves_the_other_sinks_whole(spark):
     decoded = feed.json_decode_readings(spark, SMALL)
     assert spark.read.parquet(paths.table("condition_monitoring")).count() == decoded.count()
     assert spark.read.parquet(paths.table("asset_events")).count() == condition.asset_events(decoded).count()
+
+
+def test_processing_time_windows_hold_every_reading(spark):
+    from nacelle.session import new_work_dir
+    from nacelle.streaming.jobs import JobPaths
+    paths = JobPaths(new_work_dir(spark, "proc-time"))
+    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", 120)
+    out = jobs.power_grid_arrival_job(folder_stream(spark, f"{paths.root}/landed"), clock="processing_time")
+    jobs.start_upsert_sink(out, paths.table("t"), paths.checkpoint("t")).awaitTermination()
+    latest = jobs.latest_windows(spark.read.parquet(paths.table("t")), ["farm_id", "window_start"])
+    timed = feed.json_decode_readings(spark, SMALL).filter(F.col("timestamp").isNotNull()).count()
+    assert latest.agg(F.sum("turbine_count")).first()[0] == timed
