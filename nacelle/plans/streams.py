@@ -31,29 +31,37 @@ MARKS_BROADCAST_ROWS = 1_000_000
 TRANSITION_STATE_PARTITIONS = 8
 
 
-_FILES_PER_TRIGGER: dict[str, int] = {}
+class Deployment(JobPaths):
+    """A work folder with a landed feed, and how many files make one slice."""
 
+    def __init__(self, root: str):
+        super().__init__(root)
+        self._files_per_trigger = 1
 
-def _land(spark: SparkSession, feed: DataFrame, paths: JobPaths, slice_seconds: int) -> None:
-    widest = land_feed(spark, feed, f"{paths.root}/landed", slice_seconds)
-    _FILES_PER_TRIGGER[paths.root] = max(widest, _FILES_PER_TRIGGER.get(paths.root, 1))
+    @property
+    def files_per_trigger(self) -> int:
+        return self._files_per_trigger
 
+    def land(self, spark: SparkSession, feed: DataFrame, slice_seconds: int) -> None:
+        """Land ``feed`` (or more of it) under this folder's ``landed`` sub-folder."""
+        widest = land_feed(spark, feed, f"{self.root}/landed", slice_seconds)
+        self._files_per_trigger = max(widest, self._files_per_trigger)
 
-def _deploy(spark: SparkSession, data_dir: str, name: str, slice_seconds: int) -> JobPaths:
+
+def _deploy(spark: SparkSession, data_dir: str, name: str, slice_seconds: int) -> Deployment:
     """A fresh work folder with the feed landed in arrival slices.
 
     The feed is landed as the scan splits it (no rebalancing), so a slice
     has at most one file per input split.
     """
-    paths = JobPaths(new_work_dir(spark, name))
-    _land(spark, read_table(spark, data_dir, "signal_feed", balance=False), paths, slice_seconds)
+    paths = Deployment(new_work_dir(spark, name))
+    paths.land(spark, read_table(spark, data_dir, "signal_feed", balance=False), slice_seconds)
     return paths
 
 
-def _feed(spark: SparkSession, paths: JobPaths) -> DataFrame:
+def _feed(spark: SparkSession, paths: Deployment) -> DataFrame:
     """The landed feed as a stream of about one slice per micro-batch."""
-    return folder_stream(spark, f"{paths.root}/landed",
-                         max_files_per_trigger=_FILES_PER_TRIGGER.get(paths.root, 1))
+    return folder_stream(spark, f"{paths.root}/landed", max_files_per_trigger=paths.files_per_trigger)
 
 
 def _run(*queries) -> None:
@@ -68,7 +76,7 @@ def _run(*queries) -> None:
         raise errors[0]
 
 
-def _publish(spark: SparkSession, paths: JobPaths, table: str, topic: str, schema) -> None:
+def _publish(spark: SparkSession, paths: Deployment, table: str, topic: str, schema) -> None:
     """Publish a job's committed table rows as JSON messages to its topic folder."""
     _run(jobs.start_table_publisher(spark, paths.table(table), schema, paths.checkpoint(f"topic-{topic}"),
                                     folder=paths.topic(topic)))
@@ -199,16 +207,16 @@ def stream_restart(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
     is landed afterwards and the restarted query continues from the saved
     read position and window state. The table holds both runs' rows.
     """
-    paths = JobPaths(new_work_dir(spark, "power-grid-restart"))
+    paths = Deployment(new_work_dir(spark, "power-grid-restart"))
     feed = read_table(spark, data_dir, "signal_feed", balance=False)
     sliced = feed.withColumn("__slice", slice_of(F.col("ingest_time"), slice_seconds))
     bounds = sliced.agg(F.min("__slice").alias("lo"), F.max("__slice").alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"] + 1) * stop_fraction)
     table, ckpt = paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")
-    _land(spark, sliced.filter(F.col("__slice") < cut).drop("__slice"), paths, slice_seconds)
+    paths.land(spark, sliced.filter(F.col("__slice") < cut).drop("__slice"), slice_seconds)
     _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), table, ckpt,
                                state_partitions=jobs.SMALL_STATE_PARTITIONS))
-    _land(spark, sliced.filter(F.col("__slice") >= cut).drop("__slice"), paths, slice_seconds)
+    paths.land(spark, sliced.filter(F.col("__slice") >= cut).drop("__slice"), slice_seconds)
     _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), table, ckpt))
     return _table(spark, table, POWER_GRID_SCHEMA)
 

@@ -102,7 +102,7 @@ def reject_reason(value: Column, parsed: Column, field_names: list[str],
     names = F.array(*[F.lit(n) for n in field_names])
     no_fields = F.when(all_null, ~F.arrays_overlap(F.json_object_keys(value), names)).otherwise(F.lit(False))
     return (F.when(value.isNull(), "null_value")
-             .when(~obj & F.call_function("try_parse_json", value).isNull(), "not_json")
+             .when(~obj & F.try_parse_json(value).isNull(), "not_json")
              .when(~obj, "not_object")
              .when(no_fields, "no_reading_fields")
              .when(event_time.isNull(), "no_event_time")
