@@ -191,3 +191,22 @@ def test_processing_time_windows_hold_every_reading(spark):
     latest = jobs.latest_windows(spark.read.parquet(paths.table("t")), ["farm_id", "window_start"])
     timed = feed.json_decode_readings(spark, SMALL).filter(F.col("timestamp").isNotNull()).count()
     assert latest.agg(F.sum("turbine_count")).first()[0] == timed
+
+
+def test_stop_mid_run_and_restart_loses_and_repeats_nothing(spark, deployed):
+    import time
+
+    from nacelle.session import new_work_dir
+    from nacelle.streaming.jobs import JobPaths
+    paths = JobPaths(new_work_dir(spark, "power-grid-stop"))
+    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", 120)
+    table, ckpt = paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")
+    running = jobs.start_table_sink(jobs.power_grid_job(folder_stream(spark, f"{paths.root}/landed")), table, ckpt,
+                                    once=False, processing_time="0 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and (running.lastProgress or {}).get("batchId", -1) < 1:
+        time.sleep(0.2)
+    running.stop()
+    jobs.start_table_sink(jobs.power_grid_job(folder_stream(spark, f"{paths.root}/landed")), table,
+                          ckpt).awaitTermination()
+    assert rows_of(spark.read.parquet(table)) == rows_of(deployed)
