@@ -1,3 +1,4 @@
+import math
 import os
 import tempfile
 import time
@@ -39,16 +40,28 @@ def duck(folder: str):
     return con
 
 
+class Close(float):
+    """A float that equals another within a relative 1e-12 (unrounded averages)."""
+
+    def __eq__(self, other):
+        if isinstance(other, float):
+            return math.isclose(self, other, rel_tol=1e-12, abs_tol=1e-9)
+        return NotImplemented
+
+    __hash__ = float.__hash__
+
+
 def _norm(v):
     if isinstance(v, float):
-        return "NaN" if v != v else round(v, 9) + 0.0
+        return "NaN" if v != v else Close(v + 0.0)
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in row)
+    return tuple((x is None, type(x).__name__, round(x, 6) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
 
 
 def rows_of(df, drop=()):
