@@ -210,3 +210,35 @@ def test_stop_mid_run_and_restart_loses_and_repeats_nothing(spark, deployed):
     jobs.start_table_sink(jobs.power_grid_job(folder_stream(spark, f"{paths.root}/landed")), table,
                           ckpt).awaitTermination()
     assert rows_of(spark.read.parquet(table)) == rows_of(deployed)
+
+
+def test_streamed_distinct_turbines_equal_batch_without_late_rows(spark):
+    streamed = streams.stream_distinct_turbines(spark, SMALL)
+    work = sorted(_work_dirs(spark, "distinct-turbines-"), key=os.path.getmtime)[-1]
+    late = _late_windows(spark, f"{work}/landed")
+    decoded = jobs.with_event_time(feed.json_decode_readings(spark, SMALL), None).filter(
+        F.col("event_time").isNotNull())
+    cutoff = decoded.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=5)
+    batch = (windows.with_windows(decoded, "event_time", "30 seconds")
+             .groupBy("farm_id", "window").agg(F.count_distinct("turbine_id").alias("turbines"))
+             .select("farm_id", F.col("window.start").alias("window_start"),
+                     F.col("window.end").alias("window_end"), "turbines")
+             .filter(F.col("window_end") <= F.lit(cutoff)))
+    assert rows_of(streamed.join(late, ["farm_id", "window_start"], "left_anti")) == rows_of(
+        batch.join(late, ["farm_id", "window_start"], "left_anti"))
+
+
+def test_streamed_sliding_windows_equal_batch_where_no_row_is_late(spark):
+    streamed = streams.stream_sliding_power_grid(spark, SMALL)
+    decoded = feed.decode_feed(spark.read.parquet(f"{SMALL}/signal_feed.parquet"))
+    readings_ = jobs.with_event_time(decoded.filter(F.col("timestamp").isNotNull()), None)
+    cutoff = readings_.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=5)
+    batch = windows.power_grid_stats(readings_, size="2 minutes", slide="30 seconds").filter(
+        F.col("window_end") <= F.lit(cutoff))
+    both = streamed.alias("s").join(batch.alias("b"), ["farm_id", "window_start"])
+    assert both.filter(F.col("s.turbine_count") > F.col("b.turbine_count")).count() == 0
+    exact = both.filter(F.col("s.turbine_count") == F.col("b.turbine_count")).select("farm_id", "window_start")
+    assert exact.count() > 0
+    assert rows_of(streamed.join(exact, ["farm_id", "window_start"])) == rows_of(
+        batch.join(exact, ["farm_id", "window_start"]))
+    assert streamed.join(batch, ["farm_id", "window_start"], "left_anti").count() == 0
