@@ -24,41 +24,42 @@ STATE_SCHEMA = "last_status string, pending_us array<bigint>, pending_status arr
 
 
 def _release(key, batches, state):
+    """Merge new readings into the turbine's buffer and release what the watermark passed."""
     turbine = key[0]
     watermark_us = state.getCurrentWatermarkMs() * 1000
     if state.exists:
         last_status, times, statuses = state.get
-        times, statuses = list(times or []), list(statuses or [])
     else:
         last_status, times, statuses = None, [], []
+    parts = [pd.DataFrame({"t": pd.array(list(times or []), dtype="int64"),
+                           "s": pd.array(list(statuses or []), dtype="object")})]
     if not state.hasTimedOut:
         for pdf in batches:
-            us = pdf["event_us"]
-            keep = us >= watermark_us
-            times.extend(us[keep].tolist())
-            statuses.extend(pdf["status"][keep].tolist())
-    order = sorted(range(len(times)), key=lambda i: (times[i], statuses[i]))
-    out_t, out_prev, out_s, rest_t, rest_s = [], [], [], [], []
-    for i in order:
-        t, s = times[i], statuses[i]
-        if t > watermark_us:
-            rest_t.append(t)
-            rest_s.append(s)
-            continue
-        if last_status is not None and s != last_status:
-            out_t.append(t)
-            out_prev.append(last_status)
-            out_s.append(s)
-        last_status = s
-    state.update((last_status, rest_t, rest_s))
-    if rest_t:
-        due_ms = math.ceil(min(rest_t) / 1000)
+            fresh = pd.DataFrame({"t": pdf["event_us"].astype("int64"), "s": pdf["status"].astype("object")})
+            parts.append(fresh[fresh["t"] >= watermark_us])
+    rows = pd.concat([p for p in parts if len(p)], ignore_index=True) if any(len(p) for p in parts) else parts[0]
+    rows = rows.sort_values(["t", "s"], kind="mergesort", ignore_index=True)
+    due = rows["t"] <= watermark_us
+    ready, rest = rows[due], rows[~due]
+    released = None
+    if len(ready):
+        previous = ready["s"].shift(1)
+        previous.iloc[0] = last_status
+        changed = previous.notna() & (ready["s"] != previous)
+        last_status = ready["s"].iloc[-1]
+        out = ready[changed]
+        if len(out):
+            released = pd.DataFrame({
+                "turbine_id": [turbine] * len(out),
+                "event_time": pd.to_datetime(out["t"].to_numpy(), unit="us", utc=True),
+                "previous_status": previous[changed].to_numpy(),
+                "status": out["s"].to_numpy()})
+    state.update((last_status, rest["t"].tolist(), rest["s"].tolist()))
+    if len(rest):
+        due_ms = math.ceil(int(rest["t"].iloc[0]) / 1000)
         state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
-    if out_t:
-        yield pd.DataFrame({
-            "turbine_id": [turbine] * len(out_t),
-            "event_time": pd.to_datetime(pd.Series(out_t, dtype="int64"), unit="us", utc=True),
-            "previous_status": out_prev, "status": out_s})
+    if released is not None:
+        yield released
 
 
 def stream_status_transitions(readings: DataFrame) -> DataFrame:
