@@ -242,3 +242,38 @@ def test_streamed_sliding_windows_equal_batch_where_no_row_is_late(spark):
     assert rows_of(streamed.join(exact, ["farm_id", "window_start"])) == rows_of(
         batch.join(exact, ["farm_id", "window_start"]))
     assert streamed.join(batch, ["farm_id", "window_start"], "left_anti").count() == 0
+
+
+def test_streamed_transitions_order_ties_and_drop_late_rows(spark):
+    from nacelle.session import new_work_dir
+    from nacelle.streaming.jobs import JobPaths
+    from nacelle.streaming.transitions import stream_status_transitions
+
+    def msgs(step, rows):
+        # Made-up feed messages of one turbine: (event second, status).
+        data = []
+        for i, (sec, status) in enumerate(rows):
+            value = json.dumps({"turbine_id": "T1", "farm_id": "A", "status": status,
+                                "timestamp": (T0 + dt.timedelta(seconds=sec)).isoformat() + "+00:00"})
+            data.append(("T1", value, "turbine-signals", 0, step * 100 + i, T0 + dt.timedelta(minutes=step)))
+        return spark.createDataFrame(data, "msg_key string, value string, topic string, partition int, "
+                                           "offset bigint, ingest_time timestamp")
+
+    paths = JobPaths(new_work_dir(spark, "transition-steps"))
+    landed, table, ckpt = f"{paths.root}/landed", paths.table("t"), paths.checkpoint("t")
+    steps = [[(0, "running"), (10, "running"), (10, "running")],
+             [(20, "idle"), (20, "fault")],
+             [(40, "running")],
+             [(5, "maintenance"), (60, "running")],
+             [(100, "idle")]]
+    for k, rows in enumerate(steps, start=1):
+        land_feed(spark, msgs(k, rows), landed, slice_seconds=60)
+        readings_ = jobs.with_event_time(jobs.decoded(folder_stream(spark, landed)))
+        jobs.start_table_sink(stream_status_transitions(readings_), table, ckpt).awaitTermination()
+    got = sorted((r.event_time, r.previous_status, r.status) for r in spark.read.parquet(table).collect())
+    def at(sec):
+        return T0 + dt.timedelta(seconds=sec)
+
+    # Ties at second 20 are taken in status order; the late 'maintenance' at
+    # second 5 is dropped; 'idle' at 100 is still ahead of the watermark.
+    assert got == sorted([(at(20), "running", "fault"), (at(20), "fault", "idle"), (at(40), "idle", "running")])
