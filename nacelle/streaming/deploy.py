@@ -27,8 +27,7 @@ JOBS = {
 }
 
 
-def start_jobs(spark: SparkSession, feed: Callable[[], DataFrame], paths: JobPaths,
-               kafka_options: dict[str, str] | None = None, once: bool = False,
+def start_jobs(spark: SparkSession, feed: Callable[[], DataFrame], paths: JobPaths, once: bool = False,
                processing_time: str = "10 seconds") -> dict[str, StreamingQuery]:
     """Start every job's table query; ``feed`` returns a fresh feed stream.
 
