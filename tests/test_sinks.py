@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from conftest import data_dir
 from nacelle.plans import sinks
@@ -80,3 +80,31 @@ def test_encoded_times_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert first["processed_at"] == "2025-06-03 00:00:00.000"
+
+
+def test_encoded_condition_rows_decode_back_to_the_job_output(spark):
+    from nacelle.operators import condition
+    from nacelle.schemas import CONDITION_SCHEMA
+    from nacelle.sources import json_decode
+    d = data_dir("odd")
+    encoded = sinks.json_sink_encode(spark, d)
+    text_schema = T.StructType([f if f.name != "processed_at" else T.StructField("processed_at", T.StringType())
+                                for f in CONDITION_SCHEMA.fields])
+    back = json_decode.decode(encoded, text_schema)
+    expected = condition.condition_monitoring(
+        spark.read.parquet(f"{d}/turbine_readings.parquet"),
+        F.lit(sinks.DEFAULT_PROCESSED_AT)).withColumn("processed_at", F.date_format("processed_at", "yyyy-MM-dd HH:mm:ss.SSS"))
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_keyed_values_decode_back_to_the_readings(spark):
+    from nacelle.schemas import READING_SCHEMA
+    from nacelle.sources import json_decode
+    d = data_dir("odd")
+    out = sinks.keyed_publish(spark, d)
+    back = json_decode.decode(out, READING_SCHEMA, keep=["key"])
+    assert back.filter(~F.col("key").eqNullSafe(F.col("turbine_id"))).count() == 0
+    source = spark.read.parquet(f"{d}/turbine_readings.parquet").select(*READING_COLUMNS)
+    cleaned = source.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else F.col(c)
+                              for c, t in source.dtypes])
+    assert back.drop("key").exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back.drop("key")).count() == 0
