@@ -35,7 +35,7 @@ def audit_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_power(_topic(spark, data_dir, "power-grid"))
 
 
-def _checks_sql(source: str, checks: list[tuple[str, str, str]], share: dict | None = None) -> str:
+def _audit_sql(source: str, checks: list[tuple[str, str, str]], share: dict | None = None) -> str:
     parts = []
     for name, rows, bad in checks:
         s = f", {share[name] if share and name in share else 'CAST(NULL AS DOUBLE)'} AS share" if share is not None else ""
@@ -50,17 +50,17 @@ def _present(fields: list[str]) -> list[tuple[str, str, str]]:
 
 _NON_EMPTY = ("non_empty", "count(*)", "CASE WHEN count(*) = 0 THEN 1 ELSE 0 END")
 
-AUDIT_READINGS_SQL = _checks_sql(JSON_DECODE_READINGS_SQL, [_NON_EMPTY] + _present(audits.READING_REQUIRED))
+AUDIT_READINGS_SQL = _audit_sql(JSON_DECODE_READINGS_SQL, [_NON_EMPTY] + _present(audits.READING_REQUIRED))
 
 _CM = f"SELECT * FROM ({SINK_DECODE_SQL}) WHERE topic = 'condition-monitoring'"
-AUDIT_CONDITION_SQL = _checks_sql(_CM, [_NON_EMPTY] + _present(audits.CONDITION_REQUIRED) + [
+AUDIT_CONDITION_SQL = _audit_sql(_CM, [_NON_EMPTY] + _present(audits.CONDITION_REQUIRED) + [
     ("severity_matches", "count(*)",
      f"count(*) FILTER (WHERE severity IS NULL OR severity <> ({SEVERITY_SQL}))"),
     ("at_least_two_turbines", "count(DISTINCT turbine_id)",
      "CASE WHEN count(DISTINCT turbine_id) >= 2 THEN 0 ELSE 1 END")])
 
 _AL = f"SELECT * FROM ({SINK_DECODE_SQL}) WHERE topic = 'alerts'"
-AUDIT_ALERTS_SQL = _checks_sql(_AL, [_NON_EMPTY] + _present(audits.ALERT_REQUIRED) + [
+AUDIT_ALERTS_SQL = _audit_sql(_AL, [_NON_EMPTY] + _present(audits.ALERT_REQUIRED) + [
     ("elevated", "count(*)", "count(*) FILTER (WHERE NOT (coalesce(nacelle_vibration_mm_s, 0) > 2.5 "
                              "OR coalesce(bearing_temp_celsius, 0) > 60))"),
     ("named_turbine", "count(*)",
@@ -70,7 +70,7 @@ AUDIT_ALERTS_SQL = _checks_sql(_AL, [_NON_EMPTY] + _present(audits.ALERT_REQUIRE
 
 _PG = f"SELECT * FROM ({SINK_DECODE_SQL}) WHERE topic = 'power-grid'"
 _CMP = "total_power_kw IS NOT NULL AND avg_power_kw IS NOT NULL AND turbine_count > 0"
-AUDIT_POWER_SQL = _checks_sql(_PG, [_NON_EMPTY] + _present(audits.POWER_REQUIRED) + [
+AUDIT_POWER_SQL = _audit_sql(_PG, [_NON_EMPTY] + _present(audits.POWER_REQUIRED) + [
     ("count_positive", "count(*)", "count(*) FILTER (WHERE turbine_count IS NULL OR turbine_count <= 0)"),
     ("total_consistent", f"count(*) FILTER (WHERE {_CMP})",
      f"count(*) FILTER (WHERE {_CMP} AND abs(total_power_kw - avg_power_kw * turbine_count) "
