@@ -40,8 +40,8 @@ def _audit_sql(source: str, checks: list[tuple[str, str, str]], share: dict | No
     for name, rows, bad in checks:
         s = f", {share[name] if share and name in share else 'CAST(NULL AS DOUBLE)'} AS share" if share is not None else ""
         parts.append(f"SELECT '{name}' AS \"check\", CAST({rows} AS BIGINT) AS rows_checked, "
-                     f"CAST({bad} AS BIGINT) AS violations, CAST({bad} AS BIGINT) = 0 AS passed{s} FROM ({source})")
-    return "\nUNION ALL\n".join(parts)
+                     f"CAST({bad} AS BIGINT) AS violations, CAST({bad} AS BIGINT) = 0 AS passed{s} FROM src")
+    return f"WITH src AS ({source})\n" + "\nUNION ALL\n".join(parts)
 
 
 def _present(fields: list[str]) -> list[tuple[str, str, str]]:
