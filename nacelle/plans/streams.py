@@ -59,9 +59,16 @@ def _deploy(spark: SparkSession, data_dir: str, name: str, slice_seconds: int) -
     return paths
 
 
-def _feed(spark: SparkSession, paths: Deployment) -> DataFrame:
-    """The landed feed as a stream of about one slice per micro-batch."""
-    return folder_stream(spark, f"{paths.root}/landed", max_files_per_trigger=paths.files_per_trigger)
+def _feed(spark: SparkSession, paths: Deployment, by_slice: bool = True) -> DataFrame:
+    """The landed feed as a stream.
+
+    With ``by_slice`` each micro-batch takes about one arrival slice, so a
+    watermark advances as on the live topic. Row jobs keep no state and
+    their output does not depend on batch boundaries; they take all landed
+    files per trigger, as a catch-up run would.
+    """
+    files = paths.files_per_trigger if by_slice else None
+    return folder_stream(spark, f"{paths.root}/landed", max_files_per_trigger=files)
 
 
 def _run(*queries) -> None:
@@ -90,7 +97,7 @@ def condition_monitoring_job(spark: SparkSession, data_dir: str,
                              slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream the feed into the condition-monitoring table and topic."""
     paths = _deploy(spark, data_dir, "condition-monitoring", slice_seconds)
-    out = conform(jobs.condition_monitoring_job(_feed(spark, paths)), CONDITION_SCHEMA)
+    out = conform(jobs.condition_monitoring_job(_feed(spark, paths, by_slice=False)), CONDITION_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("condition_monitoring"), paths.checkpoint("condition_monitoring")))
     _publish(spark, paths, "condition_monitoring", "condition-monitoring", CONDITION_SCHEMA)
     return _table(spark, paths.table("condition_monitoring"), CONDITION_SCHEMA)
@@ -99,7 +106,7 @@ def condition_monitoring_job(spark: SparkSession, data_dir: str,
 def asset_events_job(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream every non-running reading into the asset-events table and topic."""
     paths = _deploy(spark, data_dir, "asset-events", slice_seconds)
-    out = conform(jobs.asset_events_job(_feed(spark, paths)), ASSET_EVENT_SCHEMA)
+    out = conform(jobs.asset_events_job(_feed(spark, paths, by_slice=False)), ASSET_EVENT_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("asset_events"), paths.checkpoint("asset_events")))
     _publish(spark, paths, "asset_events", "asset-events", ASSET_EVENT_SCHEMA)
     return _table(spark, paths.table("asset_events"), ASSET_EVENT_SCHEMA)
@@ -114,7 +121,7 @@ def anomaly_alerts_job(spark: SparkSession, data_dir: str, rule=None,
     else:
         register_rule(spark, rule, name=name)
     paths = _deploy(spark, data_dir, "alerts", slice_seconds)
-    out = conform(jobs.anomaly_alerts_job(_feed(spark, paths), rule=name), ALERT_SCHEMA)
+    out = conform(jobs.anomaly_alerts_job(_feed(spark, paths, by_slice=False), rule=name), ALERT_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("alerts"), paths.checkpoint("alerts")))
     _publish(spark, paths, "alerts", "alerts", ALERT_SCHEMA)
     return _table(spark, paths.table("alerts"), ALERT_SCHEMA)
@@ -180,10 +187,10 @@ def fanout_jobs(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT
     """Four independent queries from one landed feed; rows written per sink."""
     paths = _deploy(spark, data_dir, "fanout", slice_seconds)
     outputs = {
-        "condition_monitoring": jobs.condition_monitoring_job(_feed(spark, paths)),
-        "asset_events": jobs.asset_events_job(_feed(spark, paths)),
+        "condition_monitoring": jobs.condition_monitoring_job(_feed(spark, paths, by_slice=False)),
+        "asset_events": jobs.asset_events_job(_feed(spark, paths, by_slice=False)),
         "power_grid_stats": jobs.power_grid_job(_feed(spark, paths)),
-        "alerts": jobs.anomaly_alerts_job(_feed(spark, paths)),
+        "alerts": jobs.anomaly_alerts_job(_feed(spark, paths, by_slice=False)),
     }
     schemas = {"condition_monitoring": CONDITION_SCHEMA, "asset_events": ASSET_EVENT_SCHEMA,
                "power_grid_stats": POWER_GRID_SCHEMA, "alerts": ALERT_SCHEMA}
