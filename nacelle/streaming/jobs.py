@@ -116,7 +116,7 @@ def distinct_turbines_job(feed: DataFrame, size: str = "30 seconds", delay: str
 # set by the fleet, not by the feed rate: a few state partitions hold it, and
 # each micro-batch then runs and commits only that many state tasks. The
 # per-row work (decoding, partial aggregation) keeps the input's parallelism.
-SMALL_STATE_PARTITIONS = 4
+SMALL_STATE_PARTITIONS = 2
 
 
 def _start(writer, df: DataFrame, state_partitions: int | None) -> StreamingQuery:
