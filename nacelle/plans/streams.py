@@ -28,7 +28,7 @@ DEFAULT_SLICE_SECONDS = 120
 MARKS_BROADCAST_ROWS = 1_000_000
 # Partitions of the per-turbine transition state when the replay starts it;
 # a live deployment sizes this to its feed rate.
-TRANSITION_STATE_PARTITIONS = 8
+TRANSITION_STATE_PARTITIONS = 4
 
 
 class Deployment(JobPaths):
