@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -87,3 +88,20 @@ def test_power_curve_points(spark):
     df = spark.createDataFrame([(w, 8000.0) for w in winds], "w double, rated double")
     got = [r.p for r in df.select(expected_power(F.col("w"), F.col("rated")).alias("p")).collect()]
     assert got == [0.0, 0.0, 1000.0, 8000.0, 8000.0, 0.0, None]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-10 ** 12, max_value=10 ** 13)), min_size=1, max_size=30),
+       st.sampled_from([("30 seconds", None), ("1 hour", None), ("2 minutes", "30 seconds"),
+                        ("100 seconds", "30 seconds")]))
+def test_batch_windows_equal_spark_windows(spark, micros, spec):
+    size, slide = spec
+    df = spark.createDataFrame([(m,) for m in micros], "m long").select(
+        F.when(F.col("m").isNotNull(), F.timestamp_micros("m")).alias("t"))
+    ours = windows.with_windows(df, "t", size, slide).filter(F.col("window").isNotNull())
+    spark_window = F.window("t", size, slide) if slide else F.window("t", size)
+    theirs = df.select("t", spark_window.alias("window"))
+    def key(r):
+        return (r.t, r.window.start, r.window.end)
+
+    assert sorted(map(key, ours.select("t", "window").collect())) == sorted(map(key, theirs.collect()))
