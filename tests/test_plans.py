@@ -52,3 +52,14 @@ def test_user_rule_runs_once_per_row(spark):
 def test_farm_statistics_query_is_one_aggregate(spark):
     plan = _plan(farm_windows.power_grid_tumbling(spark, data_dir("sf0.001")))
     assert plan.count("HashAggregate") == 2
+
+
+def test_each_message_is_parsed_once(spark):
+    from nacelle.plans import feed
+    plan = _plan(feed.json_decode_readings(spark, data_dir("sf0.001")))
+    assert plan.count("from_json(") == 1
+
+
+def test_batch_time_filters_stay_above_the_shuffle(spark):
+    plan = _plan(readings.turbine_availability_daily(spark, data_dir("sf0.001")))
+    assert plan.count("RLIKE") == 1
