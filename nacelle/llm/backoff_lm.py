@@ -11,6 +11,7 @@ broadcast or held by the driver.
 from __future__ import annotations
 
 import math
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from nacelle.llm.work import written
 from nacelle.session import ship_code
 
 ROLL = np.uint64(0xD6E8FEB86659FD93)
+REQUEST = pa.schema([("block", pa.int64()), ("n", pa.int32()), ("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -35,74 +37,136 @@ def _unplaned(data: bytes, kind: type) -> np.ndarray:
 
 
 def _spread(keys: np.ndarray) -> np.ndarray:
-    keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return keys ^ (keys >> np.uint64(29))
+    """Keys spread evenly over all 64-bit numbers, in place."""
+    keys ^= keys >> np.uint64(31)
+    keys *= np.uint64(0x9E3779B97F4A7C15)
+    keys ^= keys >> np.uint64(29)
+    return keys
+
+
+def pack_block(lengths: array, known: dict[bytes, int], words: array) -> dict:
+    """A block's columns: document lengths, the words' hashes by falling use, and each word's place among them."""
+    places = np.frombuffer(words, np.uint32) if words else np.zeros(0, np.uint32)
+    by_use = np.argsort(-np.bincount(places, minlength=len(known)), kind="stable").astype(np.uint32)
+    rank = np.empty(len(known), np.uint32)
+    rank[by_use] = np.arange(len(known), dtype=np.uint32)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+    return {"lengths": np.frombuffer(lengths, np.uint32).tobytes(), "n_words": len(words), "hashes": hashes[by_use].tobytes(),
+            "words": _planes(rank[places])}
 
 
 def _blocks(texts: DataFrame, block_words: int) -> DataFrame:
-    """Rows of about ``block_words`` words: ids and lengths of the documents, word hashes, and each word's place among them."""
+    """The texts as rows of about ``block_words`` words, numbered and written once."""
     id_type = texts.schema["id"].dataType
     kind = to_arrow_type(id_type)
 
-    def block(ids, lengths, known, words):
-        words = np.array(words, np.uint32)
-        by_use = np.argsort(-np.bincount(words, minlength=len(known)), kind="stable")
-        rank = np.empty(len(known), np.uint32)
-        rank[by_use] = np.arange(len(known), dtype=np.uint32)
-        names = list(known)
-        hashes = np.array([xxhash.xxh64_intdigest(names[k]) for k in by_use.tolist()], np.uint64)
-        return pa.record_batch([pa.array([ids], pa.list_(kind)), pa.array([np.array(lengths, np.uint32).tobytes()]),
-                                pa.array([len(words)], pa.int64()), pa.array([hashes.tobytes()]), pa.array([_planes(rank[words])])],
-                               ["ids", "lengths", "n_words", "hashes", "words"])
+    def batch_of(ids, *packed):
+        block = pack_block(*packed)
+        return pa.record_batch([pa.array([ids], pa.list_(kind)), *(pa.array([x]) for x in block.values())], ["ids", *block])
 
     def gather(batches):
-        ids, lengths, known, words = [], [], {}, []
+        ids, lengths, known, words = [], array("I"), {}, array("I")
         for batch in batches:
             for owner, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = (text.as_py() or "").lower().encode().split()
-                words += [known.setdefault(w, len(known)) for w in own]
+                before = len(words)
+                words.extend(known.setdefault(w, len(known)) for w in (text.as_py() or "").lower().encode().split())
                 ids.append(owner)
-                lengths.append(len(own))
+                lengths.append(len(words) - before)
                 if len(words) + 100 * len(ids) >= block_words:
-                    yield block(ids, lengths, known, words)
-                    ids, lengths, known, words = [], [], {}, []
+                    yield batch_of(ids, lengths, known, words)
+                    ids, lengths, known, words = [], array("I"), {}, array("I")
         if ids:
-            yield block(ids, lengths, known, words)
+            yield batch_of(ids, lengths, known, words)
 
     rows = texts.mapInArrow(gather, f"ids array<{id_type.simpleString()}>, lengths binary, n_words bigint, hashes binary, words binary")
     return written(rows.withColumn("block", F.monotonically_increasing_id()), "lm-blocks")
 
 
-def ngram_keys(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions that end an n-gram within their document, and the n-grams' 64-bit keys.
-
-    ``offsets`` is each word's place in its document.
-    """
-    at = np.flatnonzero(offsets >= n - 1)
-    keys = np.full(len(at), n, np.uint64)
-    for back in range(n - 1, -1, -1):
-        keys = keys * ROLL + hashes[at - back]
-    return at, _spread(keys)
-
-
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, each word's place in its document, and the documents' lengths."""
-    lengths = np.frombuffer(row["lengths"], np.uint32).astype(np.int64)
+    lengths = np.frombuffer(row["lengths"], np.uint32)
     hashes = np.frombuffer(row["hashes"], np.uint64)[_unplaned(row["words"], np.uint32)]
-    starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return hashes, np.arange(len(hashes)) - starts, lengths
+    offsets = np.arange(len(hashes), dtype=np.uint32)
+    offsets -= np.repeat(np.cumsum(lengths, dtype=np.uint32) - lengths, lengths)
+    return hashes, offsets, lengths
 
 
-def backoff_scores(hashes, offsets, totals: list[np.ndarray], n_corpus: int, min_count: int, backoff: float) -> np.ndarray:
-    """Log score of each word. ``totals[n - 1]`` has the corpus count of the n-gram that ends at each position."""
-    score = np.log(totals[0] / n_corpus)
-    for n in range(2, len(totals) + 1):
-        at = np.flatnonzero(offsets >= n - 1)
-        count, context = totals[n - 1][at], totals[n - 2][at - 1]
-        known = count >= min_count
-        score[at] += math.log(backoff)
-        score[at[known]] = np.log(count[known] / context[known])
-    return score
+def ngram_keys(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which positions end an n-gram within their document, and those n-grams' 64-bit keys.
+
+    ``offsets`` is each word's place in its document.
+    """
+    ends = offsets >= n - 1
+    keys = np.full(max(0, len(hashes) - n + 1), n, np.uint64)
+    for first in range(n if len(keys) else 0):
+        keys *= ROLL
+        keys += hashes[first:first + len(keys)]
+    return ends, _spread(keys[ends[n - 1:]])
+
+
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the sorted distinct keys, with less scratch space than ``np.unique`` takes."""
+    order = np.argsort(keys)
+    steps = np.zeros(len(keys), bool)
+    ascending = keys[order]
+    steps[1:] = ascending[1:] != ascending[:-1]
+    del ascending
+    place = np.empty(len(keys), np.uint32)
+    place[order] = np.cumsum(steps, dtype=np.uint32)
+    return place
+
+
+def requests(row: dict, order: int, edges: np.ndarray) -> dict[str, list]:
+    """A block's distinct n-grams with their counts in it, one row for each length and bucket."""
+    hashes, offsets, _ = _unpacked(row)
+    out: dict[str, list] = {"block": [], "n": [], "bucket": [], "keys": [], "counts": []}
+    for n in range(1, order + 1):
+        keys, counts = np.unique(ngram_keys(hashes, offsets, n)[1], return_counts=True)
+        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+        for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if b > a:
+                values = (row["block"], n, bucket, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b].astype(np.uint32)))
+                for column, value in zip(out.values(), values):
+                    column.append(value)
+    return out
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """One bucket's counts over all blocks, returned to each block in the order of its request."""
+    keys = [np.cumsum(_unplaned(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
+    counts = np.concatenate([_unplaned(x.as_py(), np.uint32) for x in table.column("counts")])
+    place = ranks(np.concatenate(keys))
+    totals = np.bincount(place, counts).astype(np.uint64)
+    ends = np.cumsum([0, *map(len, keys)]).tolist()
+    answers = [_planes(totals[place[a:b]]) for a, b in zip(ends, ends[1:])]
+    return pa.table({"block": table.column("block"), "n": table.column("n"), "bucket": table.column("bucket"),
+                     "totals": pa.array(answers, pa.binary())})
+
+
+def score_block(row: dict, answers: dict[int, list[np.ndarray]], order: int, n_corpus: int, min_count: int, backoff: float) -> np.ndarray:
+    """The summed log score of each document; ``answers`` has the totals by n-gram length, in the order of the buckets.
+
+    The buckets split the hash range in order, so their totals in a row are
+    those of the block's sorted distinct keys.
+    """
+    hashes, offsets, lengths = _unpacked(row)
+    score, shorter = np.zeros(len(hashes)), np.zeros(0)
+    for n in range(1, order + 1):
+        ends, keys = ngram_keys(hashes, offsets, n)
+        if not len(keys):
+            break
+        counts = np.zeros(len(hashes))
+        counts[ends] = np.concatenate(answers.pop(n))[ranks(keys)]
+        del keys
+        if n == 1:
+            score = np.log(counts / n_corpus)
+        else:
+            score[ends] += math.log(backoff)
+            known = np.flatnonzero(ends & (counts >= min_count))
+            score[known] = np.log(counts[known] / shorter[known - 1])
+        shorter = counts
+    del hashes, offsets
+    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), score, minlength=len(lengths))
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2, min_count: int = 2,
@@ -122,51 +186,24 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     n_corpus = blocks.agg(F.sum("n_words")).first()[0] or 1
     n_buckets = max(1, -(-n_corpus // bucket_ngrams))
     edges = np.array([-(-(k << 64) // n_buckets) for k in range(1, n_buckets)], np.uint64)
-    id_type = docs.schema[id_col].dataType
 
     def ask(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                hashes, offsets, _ = _unpacked(row)
-                for n in range(1, order + 1):
-                    keys, counts = np.unique(ngram_keys(hashes, offsets, n)[1], return_counts=True)
-                    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                    spans = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                    yield pa.record_batch(
-                        [pa.array([row["block"]] * len(spans), pa.int64()), pa.array([n] * len(spans), pa.int32()),
-                         pa.array([k for k, _, _ in spans], pa.int64()),
-                         pa.array([_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in spans], pa.binary()),
-                         pa.array([_planes(counts[a:b].astype(np.uint32)) for _, a, b in spans], pa.binary())],
-                        ["block", "n", "bucket", "keys", "counts"])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unplaned(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
-        counts = np.concatenate([_unplaned(x.as_py(), np.uint32) for x in table.column("counts")])
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, counts)[place].astype(np.uint64)
-        ends = np.cumsum([len(k) for k in keys])[:-1]
-        return pa.table({"block": table.column("block"), "n": table.column("n"), "bucket": table.column("bucket"),
-                         "totals": pa.array([_planes(x) for x in np.split(totals, ends)], pa.binary())})
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        hashes, offsets, lengths = _unpacked(row)
-        by_place = {(n, k): t for n, k, t in zip(answers.column("n").to_pylist(), answers.column("bucket").to_pylist(), answers.column("totals"))}
-        totals = []
-        for n in range(1, order + 1):
-            at, keys = ngram_keys(hashes, offsets, n)
-            found = [_unplaned(by_place[x].as_py(), np.uint64) for x in sorted(by_place) if x[0] == n]
-            here = np.zeros(len(hashes))
-            if found:
-                here[at] = np.concatenate(found)[np.unique(keys, return_inverse=True)[1]]
-            totals.append(here)
-        each = backoff_scores(hashes, offsets, totals, n_corpus, min_count, backoff) if len(hashes) else np.zeros(0)
-        sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), each, minlength=len(lengths))
-        return pa.table({"id": pa.array(row["ids"], to_arrow_type(id_type)), "n_words": pa.array(lengths, pa.int64()), "log_score": pa.array(sums, pa.float64())})
+                yield pa.RecordBatch.from_pydict(requests(row, order, edges), schema=REQUEST)
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        row = block.drop_columns("ids").to_pylist()[0]
+        answers: dict[int, list] = {}
+        for n, _, totals in sorted(zip(found.column("n").to_pylist(), found.column("bucket").to_pylist(), found.column("totals")), key=lambda x: x[:2]):
+            answers.setdefault(n, []).append(_unplaned(totals.as_py(), np.uint64))
+        sums = score_block(row, answers, order, n_corpus, min_count, backoff)
+        return pa.table({"id": block.column("ids").combine_chunks().flatten(), "n_words": pa.array(np.frombuffer(row["lengths"], np.uint32), pa.int64()),
+                         "log_score": pa.array(sums, pa.float64())})
 
     asked = blocks.select("block", "lengths", "hashes", "words").mapInArrow(ask, "block bigint, n int, bucket bigint, keys binary, counts binary")
     answers = asked.groupBy("n", "bucket").applyInArrow(add_up, "block bigint, n int, bucket bigint, totals binary")
     scored = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-              .applyInArrow(score, f"id {id_type.simpleString()}, n_words bigint, log_score double"))
+              .applyInArrow(score, f"id {docs.schema[id_col].dataType.simpleString()}, n_words bigint, log_score double"))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
