@@ -19,8 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from nacelle.llm.work import written
-from nacelle.session import ship_code
+from nacelle.llm.work import python_ready, written
 
 ROLL = np.uint64(0xD6E8FEB86659FD93)
 REQUEST = pa.schema([("block", pa.int64()), ("n", pa.int32()), ("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -82,26 +81,23 @@ def _blocks(texts: DataFrame, block_words: int) -> DataFrame:
     return written(rows.withColumn("block", F.monotonically_increasing_id()), "lm-blocks")
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, each word's place in its document, and the documents' lengths."""
-    lengths = np.frombuffer(row["lengths"], np.uint32)
-    hashes = np.frombuffer(row["hashes"], np.uint64)[_unplaned(row["words"], np.uint32)]
-    offsets = np.arange(len(hashes), dtype=np.uint32)
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' hashes, each word's place among them and in its document, and the documents' lengths."""
+    lengths, words = np.frombuffer(row["lengths"], np.uint32), _unplaned(row["words"], np.uint32)
+    offsets = np.arange(len(words), dtype=np.uint32)
     offsets -= np.repeat(np.cumsum(lengths, dtype=np.uint32) - lengths, lengths)
-    return hashes, offsets, lengths
+    return np.frombuffer(row["hashes"], np.uint64), words, offsets, lengths
 
 
-def ngram_keys(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which positions end an n-gram within their document, and those n-grams' 64-bit keys.
-
-    ``offsets`` is each word's place in its document.
-    """
-    ends = offsets >= n - 1
-    keys = np.full(max(0, len(hashes) - n + 1), n, np.uint64)
-    for first in range(n if len(keys) else 0):
+def ngram_keys(hashes: np.ndarray, words: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """64-bit keys of the n-grams that end at the marked positions."""
+    keys = np.full(max(0, len(words) - n + 1), n, np.uint64)
+    for first in range(n):
         keys *= ROLL
-        keys += hashes[first:first + len(keys)]
-    return ends, _spread(keys[ends[n - 1:]])
+        for at in range(0, len(keys), 1 << 18):
+            part = keys[at:at + (1 << 18)]
+            part += hashes[words[first + at:first + at + len(part)]]
+    return _spread(keys[ends[n - 1:]])
 
 
 def ranks(keys: np.ndarray) -> np.ndarray:
@@ -109,19 +105,20 @@ def ranks(keys: np.ndarray) -> np.ndarray:
     order = np.argsort(keys)
     steps = np.zeros(len(keys), bool)
     ascending = keys[order]
+    del keys
     steps[1:] = ascending[1:] != ascending[:-1]
     del ascending
-    place = np.empty(len(keys), np.uint32)
+    place = np.empty(len(order), np.uint32)
     place[order] = np.cumsum(steps, dtype=np.uint32)
     return place
 
 
 def requests(row: dict, order: int, edges: np.ndarray) -> dict[str, list]:
     """A block's distinct n-grams with their counts in it, one row for each length and bucket."""
-    hashes, offsets, _ = _unpacked(row)
+    hashes, words, offsets, _ = _unpacked(row)
     out: dict[str, list] = {"block": [], "n": [], "bucket": [], "keys": [], "counts": []}
     for n in range(1, order + 1):
-        keys, counts = np.unique(ngram_keys(hashes, offsets, n)[1], return_counts=True)
+        keys, counts = np.unique(ngram_keys(hashes, words, offsets >= n - 1, n), return_counts=True)
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
@@ -149,15 +146,16 @@ def score_block(row: dict, answers: dict[int, list[np.ndarray]], order: int, n_c
     The buckets split the hash range in order, so their totals in a row are
     those of the block's sorted distinct keys.
     """
-    hashes, offsets, lengths = _unpacked(row)
-    score, shorter = np.zeros(len(hashes)), np.zeros(0)
+    hashes, words, offsets, lengths = _unpacked(row)
+    score, shorter = np.zeros(len(words)), np.zeros(0)
     for n in range(1, order + 1):
-        ends, keys = ngram_keys(hashes, offsets, n)
-        if not len(keys):
+        ends = offsets >= n - 1
+        if not ends.any():
             break
-        counts = np.zeros(len(hashes))
-        counts[ends] = np.concatenate(answers.pop(n))[ranks(keys)]
-        del keys
+        place = ranks(ngram_keys(hashes, words, ends, n))
+        counts = np.zeros(len(words))
+        counts[ends] = np.concatenate(answers.pop(n))[place]
+        del place
         if n == 1:
             score = np.log(counts / n_corpus)
         else:
@@ -165,7 +163,7 @@ def score_block(row: dict, answers: dict[int, list[np.ndarray]], order: int, n_c
             known = np.flatnonzero(ends & (counts >= min_count))
             score[known] = np.log(counts[known] / shorter[known - 1])
         shorter = counts
-    del hashes, offsets
+    del words, offsets
     return np.bincount(np.repeat(np.arange(len(lengths)), lengths), score, minlength=len(lengths))
 
 
@@ -181,7 +179,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     included, have a sum of 0 and a null mean; repeated rows stay repeated and
     count as often as they occur.
     """
-    ship_code()
+    python_ready()
     blocks = _blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), block_words)
     n_corpus = blocks.agg(F.sum("n_words")).first()[0] or 1
     n_buckets = max(1, -(-n_corpus // bucket_ngrams))
@@ -193,7 +191,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield pa.RecordBatch.from_pydict(requests(row, order, edges), schema=REQUEST)
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        row = block.drop_columns("ids").to_pylist()[0]
+        row = {name: block.column(name)[0].as_buffer() for name in ("lengths", "hashes", "words")}
         answers: dict[int, list] = {}
         for n, _, totals in sorted(zip(found.column("n").to_pylist(), found.column("bucket").to_pylist(), found.column("totals")), key=lambda x: x[:2]):
             answers.setdefault(n, []).append(_unplaned(totals.as_py(), np.uint64))

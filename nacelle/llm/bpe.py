@@ -12,15 +12,14 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
+from functools import cached_property
 
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from nacelle.llm.work import written
-from nacelle.session import ship_code
+from nacelle.llm.work import python_ready, written
 
 # How byte-level vocabularies split a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,13 +27,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 UNSETTLED = 4
 
 
-@lru_cache(maxsize=4)
-def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-
-
 class ByteBpe:
     """A rank file's vocabulary, read on the driver and sent to the tasks that use it."""
 
@@ -43,12 +35,22 @@ class ByteBpe:
             self.ranks = lines.read()
         self.pattern = pattern
 
+    def __getstate__(self) -> dict:
+        return {"ranks": self.ranks, "pattern": self.pattern}
+
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        """Built once in each task that encodes or decodes."""
+        pairs = (line.split() for line in self.ranks.splitlines() if line)
+        return tiktoken.Encoding("ranks", pat_str=self.pattern, special_tokens={},
+                                 mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+
     def encode(self, text: str | None) -> bytes:
-        ids = array("I", _encoding(self.ranks, self.pattern).encode_ordinary(text or ""))
+        ids = array("I", self.encoding.encode_ordinary(text or ""))
         return ids.tobytes()
 
     def decode(self, ids: bytes | None) -> bytes:
-        return _encoding(self.ranks, self.pattern).decode_bytes(array("I", ids or b"").tolist())
+        return self.encoding.decode_bytes(array("I", ids or b"").tolist())
 
 
 def _encoded(text: Column, bpe: ByteBpe) -> Column:
@@ -61,7 +63,7 @@ def _encoded(text: Column, bpe: ByteBpe) -> Column:
 
 def decoded(ids: str | Column, bpe: ByteBpe) -> Column:
     """The bytes that packed token ids stand for; null gives no bytes."""
-    ship_code()
+    python_ready()
 
     @F.arrow_udf("binary")
     def of(packed: pa.Array) -> pa.Array:
@@ -152,7 +154,7 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col
     row gives one output row, repeated rows included. Other columns are not
     returned.
     """
-    ship_code()
+    python_ready()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     long = F.char_length("text") > chunk_chars
     encoded = texts.filter(~long).select("id", _encoded(F.col("text"), bpe).alias("ids")).union(

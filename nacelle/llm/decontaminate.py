@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from nacelle.session import ship_code
+from nacelle.llm.work import python_ready
+
 
 WORD = re.compile(r"\w+")
 ROLL = np.uint64(0xD6E8FEB86659FD93)
@@ -120,7 +121,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     The benchmark is the query set: it is sent to the tasks in blocks of
     ``block_bytes``, each of which scans the documents.
     """
-    ship_code()
+    python_ready()
     item_type, id_type = benchmark.schema[item_col].dataType, docs.schema[id_col].dataType
     kind = to_arrow_type(item_type)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -15,7 +15,8 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from nacelle.session import ship_code
+from nacelle.llm.work import python_ready
+
 
 # Statements by which files name their licence, by SPDX identifier.
 TEMPLATES = (
@@ -98,7 +99,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     several licence files in a directory the most similar decides, then the
     first by path. Null texts state nothing; a null path inherits nothing.
     """
-    ship_code()
+    python_ready()
 
     @F.arrow_udf("struct<similarity:double,license:string>")
     def scanned(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from nacelle.session import ship_code
+from nacelle.llm.work import python_ready
+
 
 
 class RoomTree:
@@ -101,7 +102,7 @@ def pack_sequences(encoded: DataFrame, capacity: int = 2_048, pad_id: int = 0, i
     """
     if capacity < 1:
         raise ValueError("a row must take at least one token")
-    ship_code()
+    python_ready()
 
     def pack(batches):
         owners, streams, held = [], [], 0

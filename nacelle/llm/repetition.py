@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
-from nacelle.session import ship_code
+from nacelle.llm.work import python_ready
+
 
 BLANKS = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
@@ -117,7 +118,7 @@ def repetition_profile(text: str | Column, rules: RepetitionRules = RepetitionRu
     occurrence included; the shares count characters in later copies only.
     Null and empty texts have zero counts and fail the base rules.
     """
-    ship_code()
+    python_ready()
 
     @F.arrow_udf(PROFILE)
     def of(texts: pa.Array) -> pa.Array:

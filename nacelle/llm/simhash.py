@@ -14,7 +14,6 @@ away from them instead, of which each has at most 65 neighbours.
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -23,8 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from nacelle.llm.components import connected_components
-from nacelle.llm.work import written
-from nacelle.session import ship_code
+from nacelle.llm.work import python_ready, written
 
 # Generator x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 of the binary Golay code of length 23.
 GOLAY_GENERATOR = 0b110001110101
@@ -56,7 +54,7 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def simhash(text: str | Column, shingle_words: int = 3) -> Column:
     """The fingerprint of a text as a long with the same 64 bits."""
-    ship_code()
+    python_ready()
 
     @F.arrow_udf("bigint")
     def of(texts: pa.Array) -> pa.Array:
@@ -73,7 +71,6 @@ def _syndrome(words: np.ndarray) -> np.ndarray:
     return words
 
 
-@cache
 def _errors() -> np.ndarray:
     """By syndrome: the bits to flip to reach the nearest codeword and those at distance 4; 0 pads.
 
@@ -88,6 +85,9 @@ def _errors() -> np.ndarray:
     return np.array([x + [-1] * (6 - len(x)) for x in found], np.int64)
 
 
+ERRORS = _errors()
+
+
 def golay_keys(fingerprints: np.ndarray) -> np.ndarray:
     """Six candidate keys for each fingerprint and choice of segments, shape (n, 3, 6); -1 pads.
 
@@ -98,7 +98,7 @@ def golay_keys(fingerprints: np.ndarray) -> np.ndarray:
     keys = np.full((len(fingerprints), 3, 6), -1, np.int64)
     for k in range(3):
         equal, near = parts[k], parts[(k + 1) % 3]
-        flips = _errors()[_syndrome(near)]
+        flips = ERRORS[_syndrome(near)]
         codeword = (near[:, None] ^ np.maximum(flips, 0)) >> 11
         keys[:, k] = np.where(flips < 0, -1, ((k << 22 | equal)[:, None] << 12) | codeword)
     return keys
@@ -106,7 +106,7 @@ def golay_keys(fingerprints: np.ndarray) -> np.ndarray:
 
 def _keyed(prints: DataFrame) -> DataFrame:
     """Distinct fingerprints with their keys; ``nearest`` marks the first key of each choice."""
-    ship_code()
+    python_ready()
 
     def keys(batches):
         for batch in batches:

@@ -18,8 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from nacelle.llm.work import written
-from nacelle.session import ship_code
+from nacelle.llm.work import python_ready, written
 
 WORD = re.compile(r"\w+")
 QUOTES = "\"“”„«»‘’"
@@ -28,6 +27,8 @@ REPORTING = frozenset("""said says saying wrote writes called calls quote quoted
     sagte sagt schrieb nannte wort zitat dit écrit appelé mot citation dijo dice escribió llamó palabra cita""".split())
 ADDRESS = frozenset("you your yours youre du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti tus usted ustedes".split())
 CONTEXT_WORDS = 6
+# Results are kept for so many different words at a time.
+MEMO_WORDS = 300_000
 FEATURES = 6
 # Only terms that clean texts hardly ever use are worth looking for in other spellings (log of the ratio of rates).
 MISSPELT_LIFT = 5.0
@@ -60,6 +61,7 @@ class Lexicon:
         self.ends: list[tuple[int, int] | None] = []
         self.stems: list[int | None] = []
         self.start = self._state({(0, 0, "")})
+        self.memo: dict[str, tuple[int, int] | None] = {}
 
     def _state(self, places: set[tuple[int, int, str]]) -> int:
         """Number of a set of (trie node, edits, letter owed by a swap), closed over letters missing from the word."""
@@ -114,12 +116,14 @@ class Lexicon:
             return 0, stem
         return end
 
-    def features(self, text: str | None, memo: dict) -> list[float]:
+    def features(self, text: str | None) -> list[float]:
         """How much abuse a text holds: by weight, context, density and variety of its hits.
 
         A misspelt term counts half.
         """
-        words = WORD.findall((text or "").lower())
+        words, memo = WORD.findall((text or "").lower()), self.memo
+        if len(memo) > MEMO_WORDS:
+            memo.clear()
         for word in set(words):
             if word not in memo:
                 memo[word] = self.match(word)
@@ -156,17 +160,16 @@ class ToxicityModel:
 
     def score(self, text: str | Column) -> Column:
         """0 to 1, higher for abuse. Null, empty and wordless texts get the score of a text without hits."""
-        ship_code()
+        python_ready()
         terms, weights = list(self.terms), np.array(self.weights)
+        held: list[Lexicon] = []  # filled once in each task
 
         @F.arrow_udf("double")
         def of(texts: pa.Array) -> pa.Array:
-            lexicon, memo = Lexicon(terms), {}
-            found = []
-            for text in texts:
-                found.append(lexicon.features(text.as_py(), memo))
-                if len(memo) > 500_000:
-                    memo.clear()
+            if not held:
+                held.append(Lexicon(terms))
+            lexicon = held[0]
+            found = [lexicon.features(x.as_py()) for x in texts]
             return pa.array(_probability(np.array(found).reshape(-1, FEATURES), weights))
 
         return of(text)
@@ -218,7 +221,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     Rows with a null label, id or text teach nothing. Without texts of both
     classes there is nothing to learn, and every score is the same.
     """
-    ship_code()
+    python_ready()
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).filter("id is not null and toxic in (0, 1)")
     per_class = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     picked = [known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(max_per_class) for kind in (0, 1)]
@@ -232,8 +235,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        lexicon, memo = Lexicon(terms), {}
-        return pa.array([lexicon.features(x.as_py(), memo) for x in texts], pa.list_(pa.float64()))
+        lexicon = Lexicon(terms)
+        return pa.array([lexicon.features(x.as_py()) for x in texts], pa.list_(pa.float64()))
 
     rows = sample.select("toxic", features("text").alias("x")).collect()
     x, y = np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], float)

@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from nacelle.llm.work import written
-from nacelle.session import new_work_dir, ship_code
+from nacelle.llm.work import python_ready, written
+from nacelle.session import new_work_dir
 
 URN = "urn:capture:"
 
@@ -92,7 +92,7 @@ def write_archives(pages: DataFrame, date_col: str, min_revisit_bytes: int = 0,
     payload is empty, a null URL too, and a null date is the start of 1970.
     Ids are whole numbers, unique and never null.
     """
-    ship_code()
+    python_ready()
 
     @F.arrow_udf("string")
     def digests(texts: pa.Array) -> pa.Array:
@@ -123,7 +123,7 @@ def write_archives(pages: DataFrame, date_col: str, min_revisit_bytes: int = 0,
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in a folder, with the archive it lies in."""
-    ship_code()
+    python_ready()
 
     @F.arrow_udf("struct<page_id:bigint,url:string,date:string,payload_bytes:bigint,payload_digest:string,record_type:string,"
                  "refers_to:bigint,url_key:string>")
@@ -171,7 +171,7 @@ def capture_index(captures: DataFrame) -> DataFrame:
     be shared between tasks, and merged range by range. Ordering by
     ``range_no`` and ``place`` gives the whole order.
     """
-    ship_code()
+    python_ready()
     key = ["url_key", "date", "page_id"]
     runs = written(captures.withColumn("run", F.spark_partition_id()).sortWithinPartitions(*key), "capture-runs")
     names, kinds = runs.columns, [to_arrow_type(f.dataType) for f in runs.schema.fields]

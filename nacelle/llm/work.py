@@ -1,10 +1,19 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""What the operators share: intermediate tables in the cluster's shared folder, and the way into Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from nacelle.session import new_work_dir
+from nacelle.session import new_work_dir, ship_code
+
+# Rows reach Python in batches of this size, so that long texts don't add up to large ones.
+BATCH_BYTES = 4_000_000
+
+
+def python_ready() -> None:
+    """Make the session run this package's Python functions, in batches bounded by their bytes."""
+    ship_code()
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
