@@ -26,13 +26,18 @@ REQUEST = pa.schema([("block", pa.int64()), ("n", pa.int32()), ("bucket", pa.int
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers with their first bytes together, then their second bytes, and so on: small ones compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers with their first bytes together, then their second bytes, and so on, as far as any number needs them."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    used = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([used]) + planes[:used].tobytes()
 
 
 def _unplaned(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(memoryview(data)[0], -1)
+    values = np.zeros((planes.shape[1], np.dtype(kind).itemsize), np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.reshape(-1).view(kind)
 
 
 def _spread(keys: np.ndarray) -> np.ndarray:
@@ -140,8 +145,8 @@ def add_up(table: pa.Table) -> pa.Table:
                      "totals": pa.array(answers, pa.binary())})
 
 
-def score_block(row: dict, answers: dict[int, list[np.ndarray]], order: int, n_corpus: int, min_count: int, backoff: float) -> np.ndarray:
-    """The summed log score of each document; ``answers`` has the totals by n-gram length, in the order of the buckets.
+def score_block(row: dict, answers: dict[int, list[bytes]], order: int, n_corpus: int, min_count: int, backoff: float) -> np.ndarray:
+    """The summed log score of each document; ``answers`` has the packed totals by n-gram length, in the order of the buckets.
 
     The buckets split the hash range in order, so their totals in a row are
     those of the block's sorted distinct keys.
@@ -154,8 +159,13 @@ def score_block(row: dict, answers: dict[int, list[np.ndarray]], order: int, n_c
             break
         place = ranks(ngram_keys(hashes, words, ends, n))
         counts = np.zeros(len(words))
-        counts[ends] = np.concatenate(answers.pop(n))[place]
-        del place
+        totals, filled = np.empty(int(place.max()) + 1), 0
+        for packed in answers.pop(n):
+            part = _unplaned(packed, np.uint64)
+            totals[filled:filled + len(part)] = part
+            filled += len(part)
+        counts[ends] = totals[place]
+        del place, totals
         if n == 1:
             score = np.log(counts / n_corpus)
         else:
@@ -194,7 +204,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         row = {name: block.column(name)[0].as_buffer() for name in ("lengths", "hashes", "words")}
         answers: dict[int, list] = {}
         for n, _, totals in sorted(zip(found.column("n").to_pylist(), found.column("bucket").to_pylist(), found.column("totals")), key=lambda x: x[:2]):
-            answers.setdefault(n, []).append(_unplaned(totals.as_py(), np.uint64))
+            answers.setdefault(n, []).append(totals.as_buffer())
         sums = score_block(row, answers, order, n_corpus, min_count, backoff)
         return pa.table({"id": block.column("ids").combine_chunks().flatten(), "n_words": pa.array(np.frombuffer(row["lengths"], np.uint32), pa.int64()),
                          "log_score": pa.array(sums, pa.float64())})
