@@ -24,7 +24,7 @@ def vocabulary(folder: str | None = None) -> ByteBpe:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name, balance=False)
+    return read_table(spark, data_dir, name)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
