@@ -6,7 +6,7 @@ its readings in normal operation (status exactly 'running'): count, mean and
 sample standard deviation of each channel, one partial aggregate. A reading
 departs from its baseline when either channel lies more than ``k`` standard
 deviations from the turbine's mean. The baseline table has one row per
-turbine id; it is broadcast only after its row count is checked.
+turbine id; adaptive execution picks the join by its measured size.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 VIB, TEMP = "nacelle_vibration_mm_s", "bearing_temp_celsius"
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def learn_baselines(readings: DataFrame, normal_status: str = "running") -> DataFrame:
@@ -37,10 +36,7 @@ def baseline_departures(readings: DataFrame, baselines: DataFrame, k: float = 4.
     Turbines with fewer than ``min_readings`` normal readings on a channel, or
     no spread, have no baseline for it. Parked turbines never raise.
     """
-    side = baselines
-    if baselines.count() <= BROADCAST_ROW_LIMIT:
-        side = F.broadcast(baselines)
-    joined = readings.join(side, "turbine_id")
+    joined = readings.join(baselines, "turbine_id")
     vib_z = _z(VIB, "vib_mean", "vib_sd", "vib_n", min_readings)
     temp_z = _z(TEMP, "temp_mean", "temp_sd", "temp_n", min_readings)
     scored = joined.withColumn("vibration_z", vib_z).withColumn("temperature_z", temp_z)

@@ -24,11 +24,6 @@ from nacelle.streaming.landing import SLICE_COLUMN, land_feed, slice_of
 from nacelle.streaming.transitions import stream_status_transitions as transitions_stream
 
 DEFAULT_SLICE_SECONDS = 120
-# One watermark per arrival slice: a year of 2-minute slices is 262,800 rows.
-MARKS_BROADCAST_ROWS = 1_000_000
-# Partitions of the per-turbine transition state when the replay starts it;
-# a live deployment sizes this to its feed rate.
-TRANSITION_STATE_PARTITIONS = 4
 
 
 class Deployment(JobPaths):
@@ -55,7 +50,7 @@ def _deploy(spark: SparkSession, data_dir: str, name: str, slice_seconds: int) -
     has at most one file per input split.
     """
     paths = Deployment(new_work_dir(spark, name))
-    paths.land(spark, read_table(spark, data_dir, "signal_feed", balance=False), slice_seconds)
+    paths.land(spark, read_table(spark, data_dir, "signal_feed"), slice_seconds)
     return paths
 
 
@@ -170,14 +165,12 @@ def stream_distinct_turbines(spark: SparkSession, data_dir: str,
         paths.table("distinct_turbines"))
 
 
-def stream_status_transitions(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS,
-                              state_partitions: int = TRANSITION_STATE_PARTITIONS) -> DataFrame:
+def stream_status_transitions(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream status transitions once the watermark has passed them."""
     paths = _deploy(spark, data_dir, "status-transitions", slice_seconds)
     readings = jobs.with_event_time(jobs.decoded(_feed(spark, paths)))
     out = transitions_stream(readings)
-    _run(jobs.start_table_sink(out, paths.table("status_transitions"), paths.checkpoint("status_transitions"),
-                               state_partitions=state_partitions))
+    _run(jobs.start_table_sink(out, paths.table("status_transitions"), paths.checkpoint("status_transitions")))
     return spark.read.schema(
         "turbine_id string, event_time timestamp, previous_status string, status string").parquet(
         paths.table("status_transitions"))
@@ -215,7 +208,7 @@ def stream_restart(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
     read position and window state. The table holds both runs' rows.
     """
     paths = Deployment(new_work_dir(spark, "power-grid-restart"))
-    feed = read_table(spark, data_dir, "signal_feed", balance=False)
+    feed = read_table(spark, data_dir, "signal_feed")
     sliced = feed.withColumn("__slice", slice_of(F.col("ingest_time"), slice_seconds))
     bounds = sliced.agg(F.min("__slice").alias("lo"), F.max("__slice").alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"] + 1) * stop_fraction)
@@ -247,10 +240,7 @@ def late_readings(landed: DataFrame, delay_seconds: float = 5.0, size_seconds: i
         "watermark", F.max("slice_max").over(earlier) - F.make_interval(secs=F.lit(delay_seconds)))
     us = size_seconds * 1_000_000
     end = F.timestamp_micros((F.floor(F.unix_micros("event_time") / F.lit(us)) + 1).cast("long") * F.lit(us))
-    marks = marks.select(SLICE_COLUMN, "watermark")
-    if marks.count() <= MARKS_BROADCAST_ROWS:
-        marks = F.broadcast(marks)
-    flagged = readings.join(marks, SLICE_COLUMN).withColumn("window_end", end)
+    flagged = readings.join(marks.select(SLICE_COLUMN, "watermark"), SLICE_COLUMN).withColumn("window_end", end)
     return (flagged.filter(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark")))
             .select("turbine_id", "farm_id", "event_time", "ingest_time",
                     (F.col("window_end") - F.make_interval(secs=F.lit(size_seconds))).alias("window_start"),
@@ -266,6 +256,9 @@ def stream_late_data(spark: SparkSession, data_dir: str, slice_seconds: int = DE
     farm and window within a task, so it can be lower than the readings listed.
     """
     paths = _deploy(spark, data_dir, "late-data", slice_seconds)
+    # Keep the progress of every micro-batch, at most one per landed file and two that only move the watermark.
+    files = spark.read.parquet(f"{paths.root}/landed").select(F.input_file_name()).distinct().count()
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", max(100, 2 * files + 10))
     query = jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), paths.table("power_grid_stats"),
                                   paths.checkpoint("power_grid_stats"), state_partitions=jobs.SMALL_STATE_PARTITIONS)
     query.awaitTermination()

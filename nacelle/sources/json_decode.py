@@ -7,42 +7,46 @@ object, set to null, or of the wrong JSON type is NULL. A string field also
 takes a number or boolean member as text; a double field takes only a JSON
 number. Nothing is inferred: the schema is always declared.
 
-Spark parses each value once. Only values the parser flags as imperfect (a
-wrong-typed field, or broken JSON) are looked at a second time, to tell an
-object with one bad field from text that is not an object at all.
+Spark's parser stops at the end of the first JSON value and would take
+``{"a":1} tail`` for an object. Each value is therefore parsed as the first
+element of an array whose second element is a marker: text that holds anything
+but one value breaks the array or moves the marker.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-CORRUPT = "_corrupt_record"
+END = "__end"
 
 # Strict JSON: no NaN/Infinity tokens, no single quotes.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
 }
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
+def parse_objects(value: Column, schema: T.StructType) -> Column:
+    """An array with the parsed struct if ``value`` is one JSON object, else an empty array."""
+    element = T.StructType([*schema.fields, T.StructField(END, T.BooleanType(), True)])
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{END}":true}}]')), T.ArrayType(element), STRICT_JSON_OPTIONS)
+    first = lambda p: F.get(p, F.lit(0))
+    whole = F.filter(F.array(parsed), lambda p: F.coalesce(
+        (F.size(p) == 2) & first(p).isNotNull() & F.get(p, F.lit(1))[END], F.lit(False)))
+    return F.transform(whole, first)
 
 
 def parse_value(value: Column, schema: T.StructType) -> Column:
-    """The parsed struct, with a corrupt-record member for imperfect input."""
-    return F.from_json(value, _with_corrupt(schema), STRICT_JSON_OPTIONS)
+    """The parsed struct, NULL unless ``value`` is valid JSON with an object at top level."""
+    return F.get(parse_objects(value, schema), F.lit(0))
 
 
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is valid JSON whose top level is an object."""
-    return F.coalesce(
-        parsed.isNotNull()
-        & (parsed[CORRUPT].isNull() | F.json_object_keys(value).isNotNull()),
-        F.lit(False))
+def is_json(value: Column) -> Column:
+    """True when ``value`` is exactly one JSON value of any kind."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",true]")))
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "boolean") & F.variant_get(parsed, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def _member(value: Column, parsed: Column, field: T.StructField) -> Column:
@@ -71,17 +75,14 @@ def decode(df: DataFrame, schema: T.StructType, value_col: str = "value",
     boolean column that marks them.
     """
     value = F.col(value_col)
-    parsed = parse_value(value, schema)
     if drop_invalid:
-        # The parsed struct is kept in a 0- or 1-element array and exploded:
-        # a Filter on it would be pushed below this projection and parse
-        # every message a second time.
-        kept = F.filter(F.array(parsed), lambda p: is_json_object(value, p))
-        staged = df.select(*[F.col(c) for c in keep], value.alias("__value"), F.explode(kept).alias("__j"))
+        # Exploding drops what is no object; a Filter would be pushed below
+        # this projection and parse every message a second time.
+        staged = df.select(*[F.col(c) for c in keep], value.alias("__value"), F.explode(parse_objects(value, schema)).alias("__j"))
         fields = [_member(F.col("__value"), F.col("__j"), f).alias(f.name) for f in schema.fields]
         return staged.select(*[F.col(c) for c in keep], *fields)
-    staged = df.select(*[F.col(c) for c in keep], value.alias("__value"), parsed.alias("__j"))
-    ok = is_json_object(F.col("__value"), F.col("__j"))
+    staged = df.select(*[F.col(c) for c in keep], value.alias("__value"), parse_value(value, schema).alias("__j"))
+    ok = F.col("__j").isNotNull()
     fields = [F.when(ok, _member(F.col("__value"), F.col("__j"), f)).alias(f.name) for f in schema.fields]
     extra = [(~ok).alias(flag_col)] if flag_col else []
     return staged.select(*[F.col(c) for c in keep], *fields, *extra)
@@ -95,14 +96,14 @@ def reject_reason(value: Column, parsed: Column, field_names: list[str],
     no_reading_fields (an object with none of ``field_names``),
     no_event_time, ok.
     """
-    obj = is_json_object(value, parsed)
+    obj = parsed.isNotNull()
     all_null = F.lit(True)
     for c in decoded_fields:
         all_null = all_null & c.isNull()
     names = F.array(*[F.lit(n) for n in field_names])
     no_fields = F.when(all_null, ~F.arrays_overlap(F.json_object_keys(value), names)).otherwise(F.lit(False))
     return (F.when(value.isNull(), "null_value")
-             .when(~obj & F.try_parse_json(value).isNull(), "not_json")
+             .when(~obj & ~is_json(value), "not_json")
              .when(~obj, "not_object")
              .when(no_fields, "no_reading_fields")
              .when(event_time.isNull(), "no_event_time")

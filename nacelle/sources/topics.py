@@ -18,13 +18,13 @@ def kafka_stream(spark: SparkSession, bootstrap: str, topic: str,
     """A Kafka topic as a stream in the feed's envelope.
 
     Kafka's own ``timestamp`` column becomes ``ingest_time`` so that it never
-    collides with the payload field called ``timestamp``.
+    collides with the payload field called ``timestamp``. A query whose saved
+    offsets the broker no longer has fails instead of skipping them.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     raw = reader.load()

@@ -28,15 +28,17 @@ JOBS = {
 
 
 def start_jobs(spark: SparkSession, feed: Callable[[], DataFrame], paths: JobPaths, once: bool = False,
-               processing_time: str = "10 seconds") -> dict[str, StreamingQuery]:
+               processing_time: str = "10 seconds", rule: Callable | str | None = None) -> dict[str, StreamingQuery]:
     """Start every job's table query; ``feed`` returns a fresh feed stream.
 
     ``once`` processes what is available and stops (a catch-up run);
     otherwise the queries run on a ``processing_time`` trigger until stopped.
+    ``rule`` replaces the alert rule: a Column function, or the name of a
+    registered boolean function.
     """
     started = {}
     for table, (_, schema, job) in JOBS.items():
-        out = conform(job(feed()), schema)
+        out = conform(job(feed(), rule=rule) if table == "alerts" else job(feed()), schema)
         state = jobs.SMALL_STATE_PARTITIONS if table == "power_grid_stats" else None
         started[table] = jobs.start_table_sink(out, paths.table(table), paths.checkpoint(table), name=table,
                                                once=once, processing_time=processing_time,

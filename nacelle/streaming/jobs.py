@@ -203,7 +203,7 @@ def latest_windows(table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
+    """Rows the query's stateful operators dropped as late, over the progress that the session keeps."""
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) or []:

@@ -4,7 +4,8 @@ Streams cannot use ``lag``; instead each turbine keeps a small state: its
 last emitted status and the readings that arrived but are still ahead of
 the watermark. When the watermark passes buffered readings they are
 released in (event_time, status) order and compared with the last status.
-A reading that arrives behind the watermark is late: it is dropped and
+A reading behind the watermark is still taken in as long as the turbine has
+released nothing newer; only one older than that is late: it is dropped and
 never becomes a previous status. State per turbine is bounded by the rows
 of one watermark delay plus one trigger, whatever the turbine's history.
 """
@@ -20,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from nacelle.session import ship_code
 
 TRANSITION_SCHEMA = "turbine_id string, event_time timestamp, previous_status string, status string"
-STATE_SCHEMA = "last_status string, pending_us array<bigint>, pending_status array<string>"
+STATE_SCHEMA = "last_status string, last_us bigint, pending_us array<bigint>, pending_status array<string>"
 
 
 def _release(key, batches, state):
@@ -28,15 +29,15 @@ def _release(key, batches, state):
     turbine = key[0]
     watermark_us = state.getCurrentWatermarkMs() * 1000
     if state.exists:
-        last_status, times, statuses = state.get
+        last_status, last_us, times, statuses = state.get
     else:
-        last_status, times, statuses = None, [], []
+        last_status, last_us, times, statuses = None, None, [], []
     parts = [pd.DataFrame({"t": pd.array(list(times or []), dtype="int64"),
                            "s": pd.array(list(statuses or []), dtype="object")})]
     if not state.hasTimedOut:
         for pdf in batches:
             fresh = pd.DataFrame({"t": pdf["event_us"].astype("int64"), "s": pdf["status"].astype("object")})
-            parts.append(fresh[fresh["t"] >= watermark_us])
+            parts.append(fresh if last_us is None else fresh[fresh["t"] >= last_us])
     rows = pd.concat([p for p in parts if len(p)], ignore_index=True) if any(len(p) for p in parts) else parts[0]
     rows = rows.sort_values(["t", "s"], kind="mergesort", ignore_index=True)
     due = rows["t"] <= watermark_us
@@ -46,7 +47,7 @@ def _release(key, batches, state):
         previous = ready["s"].shift(1)
         previous.iloc[0] = last_status
         changed = previous.notna() & (ready["s"] != previous)
-        last_status = ready["s"].iloc[-1]
+        last_status, last_us = ready["s"].iloc[-1], int(ready["t"].iloc[-1])
         out = ready[changed]
         if len(out):
             released = pd.DataFrame({
@@ -54,7 +55,7 @@ def _release(key, batches, state):
                 "event_time": pd.to_datetime(out["t"].to_numpy(), unit="us", utc=True),
                 "previous_status": previous[changed].to_numpy(),
                 "status": out["s"].to_numpy()})
-    state.update((last_status, rest["t"].tolist(), rest["s"].tolist()))
+    state.update((last_status, last_us, rest["t"].tolist(), rest["s"].tolist()))
     if len(rest):
         due_ms = math.ceil(int(rest["t"].iloc[0]) / 1000)
         state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))

@@ -35,9 +35,29 @@ CASES = [
     ('', None),
     (None, None),
     ('{"a":"x","v":NaN}', None),
+    # Deliberately broken: text after the object, two objects, a spare bracket, single quotes, a raw tab.
+    ('{"a":"x"} tail', None),
+    ('{"a":"x"}{"a":"y"}', None),
+    ('{"a":"x"},{"a":"y"}', None),
+    ('{"a":"x"}}', None),
+    ('{"a":"x"}]', None),
+    ('{"a":"x"}],[{"a":"y"}', None),
+    ("{'a':'x'}", None),
+    ('{"a":"x\ty"}', None),
+    ('[{"a":"x"},{"a":"y"}]', None),
+    (' {"a":"x"} ', ("x", None)),
+    ('{}', (None, None)),
 ]
 
 
+def test_reject_reasons_tell_broken_text_from_other_json(spark):
+    values = {'{"a":"x"} tail': "not_json", "{'a':'x'}": "not_json", '1,2': "not_json", '1],[2': "not_json", '{"a":"x"}}': "not_json",
+              '42': "not_object", 'null': "not_object", '[{"a":"x"}]': "not_object", '"text"': "not_object", '{"b":1}': "no_reading_fields", '{"a":"x"}': "ok"}
+    df = spark.createDataFrame([(v,) for v in values], "value string").withColumn("j", json_decode.parse_value(F.col("value"), TOY))
+    reason = json_decode.reject_reason(F.col("value"), F.col("j"), ["a", "v"], [F.col("j.a"), F.col("j.v")], F.lit(1))
+    assert {r[0]: r[1] for r in df.select("value", reason).collect()} == values
+
+
 def test_malformed_values(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(CASES)], "i int, value string")
     got = {r.i: (r.a, r.v) for r in json_decode.decode(df, TOY, keep=["i"]).collect()}

@@ -1,9 +1,8 @@
 """Physical plans: row jobs stay shuffle-free and JVM-only, scans are pruned."""
 
 from conftest import data_dir
-from nacelle.operators import condition
 from nacelle.plans import farm_windows, fleet_reports, readings
-from nacelle.sources.tables import balanced, read_table
+from nacelle.sources.tables import read_table
 
 
 def _plan(df):
@@ -11,27 +10,19 @@ def _plan(df):
 
 
 def test_row_jobs_have_no_shuffle_and_no_python(spark):
-    raw = read_table(spark, data_dir("sf0.001"), "turbine_readings", balance=False)
-    for df in (condition.condition_monitoring(raw), condition.asset_events(raw), condition.anomaly_alerts(raw)):
-        plan = _plan(df)
+    for query in (readings.condition_monitoring, readings.asset_events, readings.anomaly_alerts):
+        plan = _plan(query(spark, data_dir("sf0.001")))
         assert "Exchange" not in plan
         assert "EvalPython" not in plan
 
 
-def test_balancing_leaves_well_split_inputs_alone(spark):
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert balanced(many) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    assert balanced(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(readings.anomaly_alerts(spark, data_dir("sf0.001")))
     assert "wind_direction_deg" not in plan and "yaw_angle_deg" not in plan
 
 
 def test_window_aggregate_combines_before_the_shuffle_and_parses_time_once(spark):
-    raw = read_table(spark, data_dir("sf0.001"), "turbine_readings", balance=False)
+    raw = read_table(spark, data_dir("sf0.001"), "turbine_readings")
     from nacelle.operators import windows
     from nacelle.sources.tables import clean_readings
     plan = _plan(windows.power_grid_stats(clean_readings(raw)))

@@ -133,6 +133,21 @@ def test_stream_transitions_equal_batch_for_turbines_without_late_rows(spark, fo
         batch.join(late, "turbine_id", "left_anti"))
 
 
+@pytest.mark.parametrize("files", [1, 12])
+def test_stream_transitions_do_not_depend_on_how_the_feed_is_stored(spark, tmp_path, files):
+    decoded = jobs.decoded(spark.read.parquet(f"{data_dir('sf0.01')}/signal_feed.parquet"), keep=jobs.ENVELOPE_KEEP + ["topic", "value"])
+    timed = jobs.with_event_time(decoded, None)
+    punctual = timed.filter(F.unix_micros("ingest_time") - F.unix_micros("event_time") < 4_000_000)
+    feed = punctual.select("msg_key", "value", "topic", "partition", "offset", "ingest_time")
+    stored = feed.coalesce(1) if files == 1 else feed.repartition(files, "partition", F.col("offset") % 4)
+    stored.write.parquet(f"{tmp_path}/signal_feed.parquet")
+    streamed = rows_of(streams.stream_status_transitions(spark, str(tmp_path)))
+    known = punctual.filter("turbine_id is not null and status is not null")
+    cutoff = punctual.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=5)
+    assert streamed == rows_of(transitions.status_transitions(known.filter(F.col("event_time") <= F.lit(cutoff))))
+    assert len(streamed) > 100
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_late_rows_are_exactly_what_the_stream_left_out(spark, folder):
     out = streams.stream_late_data(spark, data_dir(folder))
