@@ -15,7 +15,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from nacelle.llm.work import python_ready
+from nacelle.llm.work import python_ready, written
 
 
 # Statements by which files name their licence, by SPDX identifier.
@@ -112,6 +112,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     own = (files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), scanned(F.col(text_col)).alias("own"))
            .select("id", "path", "own.*", F.array_join(F.slice(parts, F.lit(1), F.size(parts) - 1), "/").alias("dir"),
                    F.element_at(parts, -1).rlike(LICENSE_FILE.pattern).alias("is_license")))
+    own = written(own, "licenses")  # read three times below; the texts are scanned once
     stated = (own.filter("is_license and license is not null").groupBy("dir")
               .agg(F.min(F.struct((-F.col("similarity")).alias("rank"), "path", "license")).alias("best"))
               .select(F.col("dir").alias("above"), "best.license"))
