@@ -112,10 +112,24 @@ def power_grid_stats(readings: DataFrame, time_col: str = "event_time", size: st
     no window. ``turbine_count`` counts readings, as the sink defines it.
     With ``slide`` the windows overlap (size and slide as in ``F.window``).
     """
+    if slide and not readings.isStreaming and duration_micros(size) % duration_micros(slide) == 0:
+        panes = window_agg(readings, "farm_id", time_col, slide, None, farm_stats_aggregates())
+        return _windows_of_panes(panes, duration_micros(size), duration_micros(slide)).select(*farm_stats_columns())
     stats = window_agg(readings, "farm_id", time_col, size, slide, farm_stats_aggregates())
     return stats.select(*farm_stats_columns())
 
 
+def _windows_of_panes(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
+    """Sliding windows added up from panes as long as the slide: panes are repeated, readings are not."""
+    merge = {"_max": F.max, "_min": F.min}
+    parts = [c for c in panes.columns if c not in ("farm_id", "window")]
+    steps = F.explode(F.sequence(F.lit(0), F.lit(size_us // slide_us - 1)))
+    start = F.unix_micros("window.start") - F.col("__step") * F.lit(slide_us)
+    window = F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + F.lit(size_us)).alias("end"))
+    return (panes.withColumn("__step", steps).withColumn("window", window).groupBy("farm_id", "window")
+            .agg(*[merge.get(c[-4:], F.sum)(c).alias(c) for c in parts]))
+
+
 def turbine_window_stats(readings: DataFrame, size: str = "30 seconds") -> DataFrame:
     """Per turbine and window: readings, average power and vibration, peaks."""
     vib = F.col("nacelle_vibration_mm_s")
