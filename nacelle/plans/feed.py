@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from nacelle.functions.timestamps import parse_event_time, parse_utc
+from nacelle.operators import corrections
 from nacelle.plans import sql_parts as q
 from nacelle.schemas import ALERT_INPUT_SCHEMA, READING_COLUMNS, READING_SCHEMA, SINK_TOPICS
 from nacelle.sources import json_decode
-from nacelle.sources.tables import read_table
+from nacelle.sources.tables import clean_readings, read_table
 
 ENVELOPE_KEEP = ["msg_key", "partition", "offset", "ingest_time"]
 
@@ -136,6 +137,15 @@ def feed_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
 
 
+def late_window_corrections(spark: SparkSession, data_dir: str, delay_seconds: float = 5.0) -> DataFrame:
+    """The farm windows that the live job closed too early, with the statistics of all their readings."""
+    feed = read_table(spark, data_dir, "signal_feed")
+    readings = clean_readings(decode_feed(feed, keep=["ingest_time"]))
+    only_time = T.StructType([T.StructField("timestamp", T.StringType())])
+    times = decode_feed(feed, only_time, keep=["ingest_time"]).select("ingest_time", parse_event_time("timestamp").alias("event_time"))
+    return corrections.late_window_corrections(readings, times, delay_seconds=delay_seconds)
+
+
 # DuckDB statements. A value is kept when it is valid JSON, an object, and has
 # no bare NaN/Infinity token (which DuckDB's parser tolerates).
 _BARE_NONFINITE = r"""regexp_matches(value, '[:\[,]\s*-?(NaN|Infinity)\s*[,}\]]')"""
@@ -238,3 +248,16 @@ SELECT topic, partition, "offset", coalesce(t, msg_key, '?') AS turbine, coalesc
        coalesce(vibration > 5, false) AS high_vibration
 FROM d
 """
+
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH r AS (SELECT *, {q.event_time()} AS event_time FROM ({JSON_DECODE_READINGS_SQL})),
+w AS (SELECT *, {q.window_start(30)} AS window_start,
+             max(event_time) OVER (ORDER BY ingest_time
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS newest
+      FROM r WHERE event_time IS NOT NULL)
+SELECT farm_id, window_start, window_start + INTERVAL 30 SECOND AS window_end,
+       CAST(count(*) FILTER (WHERE window_start + INTERVAL 35 SECOND <= newest) AS BIGINT) AS late_readings,
+       {q.FARM_STATS_SELECT}
+FROM w GROUP BY farm_id, window_start
+HAVING count(*) FILTER (WHERE window_start + INTERVAL 35 SECOND <= newest) > 0
+"""
