@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from nacelle.functions.timestamps import parse_event_time, parse_utc
-from nacelle.operators import corrections
+from nacelle.functions.timestamps import parse_event_time, parse_utc, utc_day
+from nacelle.operators import condition, corrections
+from nacelle.operators.archive import archive_feed
+from nacelle.operators.maintenance import attach_open_orders
 from nacelle.plans import sql_parts as q
+from nacelle.plans.farm_windows import ANOMALY_SQL
 from nacelle.schemas import ALERT_INPUT_SCHEMA, READING_COLUMNS, READING_SCHEMA, SINK_TOPICS
+from nacelle.session import new_work_dir
 from nacelle.sources import json_decode
 from nacelle.sources.tables import clean_readings, read_table
 
@@ -146,6 +150,21 @@ def late_window_corrections(spark: SparkSession, data_dir: str, delay_seconds: f
     return corrections.late_window_corrections(readings, times, delay_seconds=delay_seconds)
 
 
+def archive_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live feed cleaned into a new archive table, with unusable messages in a quarantine table beside it."""
+    root = new_work_dir(spark, "feed-archive")
+    archive, _ = archive_feed(read_table(spark, data_dir, "signal_feed"), f"{root}/archive", f"{root}/quarantine")
+    return archive
+
+
+def maintenance_record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert of the live feed with the work orders open on its turbine at that moment."""
+    alerts = (condition.anomaly_alerts(json_decode_alert_fields(spark, data_dir)).drop("detected_at")
+              .withColumn("event_time", parse_event_time("original_ts")))
+    days = alerts.select("turbine_id", utc_day("event_time").alias("day"))
+    return attach_open_orders(alerts, days, read_table(spark, data_dir, "maintenance_orders"))
+
+
 # DuckDB statements. A value is kept when it is valid JSON, an object, and has
 # no bare NaN/Infinity token (which DuckDB's parser tolerates).
 _BARE_NONFINITE = r"""regexp_matches(value, '[:\[,]\s*-?(NaN|Infinity)\s*[,}\]]')"""
@@ -261,3 +280,22 @@ SELECT farm_id, window_start, window_start + INTERVAL 30 SECOND AS window_end,
 FROM w GROUP BY farm_id, window_start
 HAVING count(*) FILTER (WHERE window_start + INTERVAL 35 SECOND <= newest) > 0
 """
+
+ARCHIVE_LIVE_FEED_SQL = f"""
+WITH decoded AS MATERIALIZED ({JSON_DECODE_READINGS_SQL})
+SELECT DISTINCT upper(trim(turbine_id)) AS turbine_id, nfc_normalize(farm_id) AS farm_id, {q.event_time()} AS event_time,
+       {", ".join(q.CHANNELS)}, lower(trim(status)) AS status
+FROM decoded WHERE turbine_id IS NOT NULL AND {q.event_time()} IS NOT NULL
+"""
+
+# Alerts' ids, times and open orders' numbers, one row per alert and order.
+OPEN_ORDERS_OF_ALERTS_SQL = f"""
+WITH decoded AS MATERIALIZED ({JSON_DECODE_ALERT_FIELDS_SQL}),
+a AS (SELECT *, {q.event_time()} AS event_time FROM decoded WHERE {ANOMALY_SQL})
+SELECT turbine_id, event_time, work_order
+FROM a JOIN (SELECT work_order, turbine_id AS unit, opened_at AT TIME ZONE 'UTC' AS opened_at,
+                    closed_at AT TIME ZONE 'UTC' AS closed_at FROM maintenance_orders) o
+  ON upper(trim(turbine_id)) = upper(trim(unit))
+WHERE event_time IS NOT NULL AND (opened_at IS NULL OR opened_at <= event_time)
+  AND (closed_at IS NULL OR closed_at > event_time)
+"""

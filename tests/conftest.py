@@ -12,7 +12,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["turbine_readings", "fleet", "signal_feed", "sink_messages"]
+TABLES = ["turbine_readings", "fleet", "signal_feed", "sink_messages", "maintenance_orders"]
 
 
 def data_dir(name: str) -> str:
