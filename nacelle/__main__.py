@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from nacelle.plans import audits, farm_windows, feed, fleet_reports, readings, sequences, sinks, streams
+from nacelle.plans import audits, deployments, farm_windows, feed, fleet_reports, readings, sequences, sinks, streams
 
-MODULES = (farm_windows, readings, fleet_reports, feed, sinks, audits, sequences, streams)
+MODULES = (farm_windows, readings, fleet_reports, feed, sinks, audits, sequences, streams, deployments)
 
 
 def available() -> dict:

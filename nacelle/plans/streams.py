@@ -144,6 +144,14 @@ def power_grid_arrival_time_job(spark: SparkSession, data_dir: str,
     return latest.select(*[f.name for f in POWER_GRID_SCHEMA.fields])
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Stream alerts merged into one incident per turbine and spell of trouble."""
+    paths = _deploy(spark, data_dir, "alert-incidents", slice_seconds)
+    out = jobs.alert_incidents_job(_feed(spark, paths))
+    _run(jobs.start_table_sink(out, paths.table("alert_incidents"), paths.checkpoint("alert_incidents")))
+    return _table(spark, paths.table("alert_incidents"), out.schema)
+
+
 def stream_sliding_power_grid(spark: SparkSession, data_dir: str,
                               slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream closed 2-minute windows sliding every 30 s."""

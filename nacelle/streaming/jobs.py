@@ -110,6 +110,26 @@ def distinct_turbines_job(feed: DataFrame, size: str = "30 seconds", delay: str
                     F.col("window.end").alias("window_end"), "turbines"))
 
 
+def alert_incidents_job(feed: DataFrame, rule: Callable | None = None, gap: str = "30 seconds",
+                        delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Each turbine's alerts merged into incidents: alerts less than ``gap`` apart belong together.
+
+    An incident is written once, when the watermark passes its last alert by
+    the gap. ``rule`` is a Column rule without Python. All readings move the
+    watermark, not only alerts: the alert test reads the event time inside an
+    array filter, or Spark would move it in front of the watermark.
+    """
+    readings = with_event_time(decoded(feed, ALERT_INPUT_SCHEMA), delay)
+    vib, temp = F.col("nacelle_vibration_mm_s"), F.col("bearing_temp_celsius")
+    alert = (rule or condition.native_rule())(F.col("turbine_id"), vib, temp, F.col("status"))
+    known = F.col("turbine_id").isNotNull()
+    alerts = readings.filter(F.size(F.filter(F.array("event_time"), lambda at: at.isNotNull() & known & alert)) > 0)
+    return (alerts.groupBy("turbine_id", F.session_window("event_time", gap).alias("session"))
+            .agg(F.min("event_time").alias("first_alert"), F.max("event_time").alias("last_alert"),
+                 F.count(F.lit(1)).alias("alerts"), F.max(vib).alias("max_vibration"), F.max(temp).alias("max_bearing_temp"))
+            .drop("session"))
+
+
 # --- running queries ----------------------------------------------------------
 
 # Window state of farm statistics is one row per farm and open window, a size
