@@ -1,7 +1,7 @@
 """Physical plans: row jobs stay shuffle-free and JVM-only, scans are pruned."""
 
-from conftest import data_dir
-from nacelle.plans import farm_windows, fleet_reports, readings
+from conftest import data_dir, rows_of
+from nacelle.plans import farm_windows, fleet_reports, readings, sequences
 from nacelle.sources.tables import read_table
 
 
@@ -54,3 +54,18 @@ def test_each_message_is_parsed_once(spark):
 def test_batch_time_filters_stay_above_the_shuffle(spark):
     plan = _plan(readings.turbine_availability_daily(spark, data_dir("sf0.001")))
     assert plan.count("RLIKE") == 1
+
+
+def test_sliding_windows_repeat_panes_not_readings(spark):
+    plan = _plan(farm_windows.power_grid_sliding(spark, data_dir("sf0.001")))
+    # Read from the result down to the scan: panes are aggregated below the step that repeats them.
+    assert "partial_sum" in plan[plan.index("Generate"):]
+
+
+def test_status_spells_need_no_join(spark):
+    assert "Join" not in _plan(sequences.status_durations(spark, data_dir("sf0.001")))
+
+
+def test_user_rule_gives_the_same_alerts_by_either_call(spark):
+    folder = data_dir("odd")
+    assert rows_of(readings.anomaly_alerts_udf(spark, folder, via="api")) == rows_of(readings.anomaly_alerts_udf(spark, folder))
