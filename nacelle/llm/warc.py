@@ -6,8 +6,9 @@ split at the separators, so reading is parallel whatever the size of a file.
 Records with a payload that another capture holds are written as revisits.
 
 The index is built as an external merge sort: each archive's captures form a
-run, sorted where it lies; runs are dealt out by ranges of URL key and time,
-and within a range a loser tree merges them.
+run, sorted where it lies; runs are dealt out by ranges of URL key and time
+that hold a bounded number of captures, and within a range a loser tree merges
+them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import base64
 import hashlib
 import re
 import zlib
+from itertools import count
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -54,16 +56,20 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, date: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _urn(page_id: int | None) -> str:
+    return f"<{URN}{'' if page_id is None else page_id}>"
+
+
+def record(page_id: int | None, url: str | None, date: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One record without its closing line ends. A revisit has the response's HTTP header and no payload."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     target = re.sub(r"[\x00-\x20]+", "%20", url or "")
-    head = [f"WARC/1.1\r\nWARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{URN}{page_id}>",
+    head = [f"WARC/1.1\r\nWARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_urn(page_id)}",
             f"WARC-Date: {date}", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}"]
     if refers_to is None:
         block += payload
     else:
-        head += [f"WARC-Refers-To: <{URN}{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        head += [f"WARC-Refers-To: {_urn(refers_to)}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block
 
@@ -78,7 +84,8 @@ def parse(data: bytes) -> dict:
     response = fields["WARC-Type"] == "response"
     if len(block) != int(fields["Content-Length"]) or response and (len(payload) != size or payload_digest(payload) != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name][1 + len(URN):-1]) if name in fields else None
+    ids = {name: fields.get(name, "")[1 + len(URN):-1] for name in ("WARC-Record-ID", "WARC-Refers-To")}
+    number = lambda name: int(ids[name]) if ids[name] else None
     return {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "date": fields["WARC-Date"], "payload_bytes": size,
             "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To")}
 
@@ -90,7 +97,8 @@ def write_archives(pages: DataFrame, date_col: str, min_revisit_bytes: int = 0,
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one
     with the largest id is the response and the others revisit it. A null
     payload is empty, a null URL too, and a null date is the start of 1970.
-    Ids are whole numbers, unique and never null.
+    Ids are whole numbers. A page without one is never the response of a page
+    that has one; pages that repeat the response's id are responses as well.
     """
     python_ready()
 
@@ -163,13 +171,16 @@ def merge_runs(runs: list[list]) -> list:
     return merged
 
 
-def capture_index(captures: DataFrame) -> DataFrame:
+def capture_index(captures: DataFrame, range_captures: int = 100_000) -> DataFrame:
     """All captures ordered by URL key, time and page id: the input with ``range_no`` and ``place``.
 
     Each partition's captures are written as one sorted run. The runs are then
     dealt out by ranges of the whole key, so that even one page's history can
-    be shared between tasks, and merged range by range. Ordering by
-    ``range_no`` and ``place`` gives the whole order.
+    be shared between tasks, and merged range by range. There are as many
+    ranges as it takes for each to hold about ``range_captures``, which bounds
+    a task's memory. Ordering by ``range_no`` and ``place`` gives the whole
+    order; captures without a page id come first among those of equal key and
+    time.
     """
     python_ready()
     key = ["url_key", "date", "page_id"]
@@ -179,12 +190,14 @@ def capture_index(captures: DataFrame) -> DataFrame:
 
     def merge(batches):
         by_run: dict[int, list] = {}
+        arrival = count()  # settles ties, so that rows themselves are never compared
         for batch in batches:
-            for n, row in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
-                by_run.setdefault(row[run_at], []).append((*(row[k] for k in at), n, row))
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                key_of = tuple((row[k] is not None, row[k]) for k in at)
+                by_run.setdefault(row[run_at], []).append((key_of, next(arrival), row))
         for run in by_run.values():
-            run.sort(key=lambda entry: entry[:3])  # takes linear time, as the run arrives sorted
-        merged = [entry[4] for entry in merge_runs(list(by_run.values()))]
+            run.sort(key=lambda entry: entry[0])  # takes linear time, as the run arrives sorted
+        merged = [row for _, _, row in merge_runs(list(by_run.values()))]
         for start in range(0, len(merged), 10_000):
             part = merged[start:start + 10_000]
             columns = [pa.array(c, t) for c, t in zip(zip(*part), kinds)]
@@ -192,4 +205,5 @@ def capture_index(captures: DataFrame) -> DataFrame:
                                    pa.array(range(start, start + len(part)), pa.int64())], [*names, "range_no", "place"])
 
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in runs.schema.fields)
-    return runs.repartitionByRange(*key).mapInArrow(merge, f"{ddl}, range_no int, place bigint").drop("run")
+    n_ranges = -(-runs.count() // range_captures) or 1
+    return runs.repartitionByRange(n_ranges, *key).mapInArrow(merge, f"{ddl}, range_no int, place bigint").drop("run")
