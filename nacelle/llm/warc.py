@@ -171,7 +171,7 @@ def merge_runs(runs: list[list]) -> list:
     return merged
 
 
-def capture_index(captures: DataFrame, range_captures: int = 100_000) -> DataFrame:
+def capture_index(captures: DataFrame, range_captures: int = 20_000) -> DataFrame:
     """All captures ordered by URL key, time and page id: the input with ``range_no`` and ``place``.
 
     Each partition's captures are written as one sorted run. The runs are then
