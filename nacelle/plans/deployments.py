@@ -18,16 +18,13 @@ from nacelle.sources.tables import read_table
 from nacelle.sources.topics import folder_stream
 from nacelle.streaming import deploy, jobs
 from nacelle.streaming.jobs import JobPaths
-from nacelle.streaming.landing import land_feed
+from nacelle.streaming.landing import land_feed, landed_once
 
 SLICE_SECONDS = 3600
 
 
 def _landed(spark: SparkSession, data_dir: str, name: str) -> tuple[JobPaths, str]:
-    paths = JobPaths(new_work_dir(spark, name))
-    landed = f"{paths.root}/landed"
-    land_feed(spark, read_table(spark, data_dir, "signal_feed"), landed, SLICE_SECONDS)
-    return paths, landed
+    return JobPaths(new_work_dir(spark, name)), landed_once(spark, read_table(spark, data_dir, "signal_feed"), SLICE_SECONDS)
 
 
 def _finish(queries) -> None:

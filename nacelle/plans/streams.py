@@ -1,7 +1,7 @@
 """Streaming queries over the live feed, replayed from its archive.
 
-Each query lands the archived feed as an ordered folder of arrival slices,
-runs the job as a Structured Streaming query on that folder (one
+The archived feed is landed once as an ordered folder of arrival slices. Each
+query runs its job as a Structured Streaming query on that folder (one
 micro-batch per slice, so the watermark advances as on the live topic),
 and returns the table its sink wrote. With Kafka the same job functions
 take ``sources.topics.kafka_stream`` as input instead of the folder.
@@ -20,50 +20,33 @@ from nacelle.sources.tables import read_table
 from nacelle.sources.topics import folder_stream
 from nacelle.streaming import jobs
 from nacelle.streaming.jobs import JobPaths
-from nacelle.streaming.landing import SLICE_COLUMN, land_feed, slice_of
+from nacelle.streaming.landing import SLICE_COLUMN, land_feed, landed_once, slice_of
 from nacelle.streaming.transitions import stream_status_transitions as transitions_stream
 
-DEFAULT_SLICE_SECONDS = 120
+DEFAULT_SLICE_SECONDS = 300
+# What a row job takes per micro-batch when it catches up.
+CATCH_UP_SLICES = 100
 
 
-class Deployment(JobPaths):
-    """A work folder with a landed feed, and how many files make one slice."""
+def landed_feed(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> str:
+    """The folder that all replays of a data folder's feed share."""
+    return landed_once(spark, read_table(spark, data_dir, "signal_feed"), slice_seconds)
 
-    def __init__(self, root: str):
-        super().__init__(root)
-        self._files_per_trigger = 1
 
-    @property
-    def files_per_trigger(self) -> int:
-        return self._files_per_trigger
+def _deploy(spark: SparkSession, data_dir: str, name: str, slice_seconds: int) -> tuple[JobPaths, str]:
+    """A fresh work folder for a job, and the landed feed."""
+    return JobPaths(new_work_dir(spark, name)), landed_feed(spark, data_dir, slice_seconds)
 
-    def land(self, spark: SparkSession, feed: DataFrame, slice_seconds: int) -> None:
-        """Land ``feed`` (or more of it) under this folder's ``landed`` sub-folder."""
-        widest = land_feed(spark, feed, f"{self.root}/landed", slice_seconds)
-        self._files_per_trigger = max(widest, self._files_per_trigger)
 
-
-def _deploy(spark: SparkSession, data_dir: str, name: str, slice_seconds: int) -> Deployment:
-    """A fresh work folder with the feed landed in arrival slices.
-
-    The feed is landed as the scan splits it (no rebalancing), so a slice
-    has at most one file per input split.
-    """
-    paths = Deployment(new_work_dir(spark, name))
-    paths.land(spark, read_table(spark, data_dir, "signal_feed"), slice_seconds)
-    return paths
-
-
-def _feed(spark: SparkSession, paths: Deployment, by_slice: bool = True) -> DataFrame:
+def _feed(spark: SparkSession, landed: str, by_slice: bool = True) -> DataFrame:
     """The landed feed as a stream.
 
-    With ``by_slice`` each micro-batch takes about one arrival slice, so a
+    With ``by_slice`` each micro-batch takes one arrival slice, so a
     watermark advances as on the live topic. Row jobs keep no state and
-    their output does not depend on batch boundaries; they take all landed
-    files per trigger, as a catch-up run would.
+    their output does not depend on batch boundaries; they catch up in larger
+    steps, of which a failure repeats one.
     """
-    files = paths.files_per_trigger if by_slice else None
-    return folder_stream(spark, f"{paths.root}/landed", max_files_per_trigger=files)
+    return folder_stream(spark, landed, max_files_per_trigger=1 if by_slice else CATCH_UP_SLICES)
 
 
 def _run(*queries) -> None:
@@ -78,7 +61,7 @@ def _run(*queries) -> None:
         raise errors[0]
 
 
-def _publish(spark: SparkSession, paths: Deployment, table: str, topic: str, schema) -> None:
+def _publish(spark: SparkSession, paths: JobPaths, table: str, topic: str, schema) -> None:
     """Publish a job's committed table rows as JSON messages to its topic folder."""
     _run(jobs.start_table_publisher(spark, paths.table(table), schema, paths.checkpoint(f"topic-{topic}"),
                                     folder=paths.topic(topic)))
@@ -91,8 +74,8 @@ def _table(spark: SparkSession, path: str, schema) -> DataFrame:
 def condition_monitoring_job(spark: SparkSession, data_dir: str,
                              slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream the feed into the condition-monitoring table and topic."""
-    paths = _deploy(spark, data_dir, "condition-monitoring", slice_seconds)
-    out = conform(jobs.condition_monitoring_job(_feed(spark, paths, by_slice=False)), CONDITION_SCHEMA)
+    paths, landed = _deploy(spark, data_dir, "condition-monitoring", slice_seconds)
+    out = conform(jobs.condition_monitoring_job(_feed(spark, landed, by_slice=False)), CONDITION_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("condition_monitoring"), paths.checkpoint("condition_monitoring")))
     _publish(spark, paths, "condition_monitoring", "condition-monitoring", CONDITION_SCHEMA)
     return _table(spark, paths.table("condition_monitoring"), CONDITION_SCHEMA)
@@ -100,8 +83,8 @@ def condition_monitoring_job(spark: SparkSession, data_dir: str,
 
 def asset_events_job(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream every non-running reading into the asset-events table and topic."""
-    paths = _deploy(spark, data_dir, "asset-events", slice_seconds)
-    out = conform(jobs.asset_events_job(_feed(spark, paths, by_slice=False)), ASSET_EVENT_SCHEMA)
+    paths, landed = _deploy(spark, data_dir, "asset-events", slice_seconds)
+    out = conform(jobs.asset_events_job(_feed(spark, landed, by_slice=False)), ASSET_EVENT_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("asset_events"), paths.checkpoint("asset_events")))
     _publish(spark, paths, "asset_events", "asset-events", ASSET_EVENT_SCHEMA)
     return _table(spark, paths.table("asset_events"), ASSET_EVENT_SCHEMA)
@@ -115,8 +98,8 @@ def anomaly_alerts_job(spark: SparkSession, data_dir: str, rule=None,
         register_rule(spark, name=name)
     else:
         register_rule(spark, rule, name=name)
-    paths = _deploy(spark, data_dir, "alerts", slice_seconds)
-    out = conform(jobs.anomaly_alerts_job(_feed(spark, paths, by_slice=False), rule=name), ALERT_SCHEMA)
+    paths, landed = _deploy(spark, data_dir, "alerts", slice_seconds)
+    out = conform(jobs.anomaly_alerts_job(_feed(spark, landed, by_slice=False), rule=name), ALERT_SCHEMA)
     _run(jobs.start_table_sink(out, paths.table("alerts"), paths.checkpoint("alerts")))
     _publish(spark, paths, "alerts", "alerts", ALERT_SCHEMA)
     return _table(spark, paths.table("alerts"), ALERT_SCHEMA)
@@ -124,10 +107,9 @@ def anomaly_alerts_job(spark: SparkSession, data_dir: str, rule=None,
 
 def power_grid_job(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream closed 30 s event-time windows into the power-grid table and topic."""
-    paths = _deploy(spark, data_dir, "power-grid", slice_seconds)
-    out = conform(jobs.power_grid_job(_feed(spark, paths)), POWER_GRID_SCHEMA)
-    _run(jobs.start_table_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats"),
-                               state_partitions=jobs.SMALL_STATE_PARTITIONS))
+    paths, landed = _deploy(spark, data_dir, "power-grid", slice_seconds)
+    out = conform(jobs.power_grid_job(_feed(spark, landed)), POWER_GRID_SCHEMA)
+    _run(jobs.start_table_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")))
     _publish(spark, paths, "power_grid_stats", "power-grid", POWER_GRID_SCHEMA)
     return _table(spark, paths.table("power_grid_stats"), POWER_GRID_SCHEMA)
 
@@ -135,19 +117,16 @@ def power_grid_job(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
 def power_grid_arrival_time_job(spark: SparkSession, data_dir: str,
                                 slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream 30 s arrival-time windows; every window appears, the last one too."""
-    paths = _deploy(spark, data_dir, "power-grid-arrival", slice_seconds)
-    out = jobs.power_grid_arrival_job(_feed(spark, paths))
-    _run(jobs.start_upsert_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats"),
-                                state_partitions=jobs.SMALL_STATE_PARTITIONS))
-    written = spark.read.parquet(paths.table("power_grid_stats"))
-    latest = jobs.latest_windows(written, ["farm_id", "window_start"])
-    return latest.select(*[f.name for f in POWER_GRID_SCHEMA.fields])
+    paths, landed = _deploy(spark, data_dir, "power-grid-arrival", slice_seconds)
+    out = conform(jobs.power_grid_arrival_job(_feed(spark, landed)), POWER_GRID_SCHEMA)
+    _run(jobs.start_table_sink(out, paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")))
+    return _table(spark, paths.table("power_grid_stats"), POWER_GRID_SCHEMA)
 
 
 def alert_incidents(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream alerts merged into one incident per turbine and spell of trouble."""
-    paths = _deploy(spark, data_dir, "alert-incidents", slice_seconds)
-    out = jobs.alert_incidents_job(_feed(spark, paths))
+    paths, landed = _deploy(spark, data_dir, "alert-incidents", slice_seconds)
+    out = jobs.alert_incidents_job(_feed(spark, landed))
     _run(jobs.start_table_sink(out, paths.table("alert_incidents"), paths.checkpoint("alert_incidents")))
     return _table(spark, paths.table("alert_incidents"), out.schema)
 
@@ -155,28 +134,26 @@ def alert_incidents(spark: SparkSession, data_dir: str, slice_seconds: int = DEF
 def stream_sliding_power_grid(spark: SparkSession, data_dir: str,
                               slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream closed 2-minute windows sliding every 30 s."""
-    paths = _deploy(spark, data_dir, "power-grid-sliding", slice_seconds)
-    out = jobs.power_grid_job(_feed(spark, paths), size="2 minutes", slide="30 seconds")
-    _run(jobs.start_table_sink(out, paths.table("power_grid_sliding"), paths.checkpoint("power_grid_sliding"),
-                               state_partitions=jobs.SMALL_STATE_PARTITIONS))
+    paths, landed = _deploy(spark, data_dir, "power-grid-sliding", slice_seconds)
+    out = jobs.power_grid_job(_feed(spark, landed), size="2 minutes", slide="30 seconds")
+    _run(jobs.start_table_sink(out, paths.table("power_grid_sliding"), paths.checkpoint("power_grid_sliding")))
     return _table(spark, paths.table("power_grid_sliding"), POWER_GRID_SCHEMA)
 
 
 def stream_distinct_turbines(spark: SparkSession, data_dir: str,
                              slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream distinct reporting turbines per farm and closed 30 s window."""
-    paths = _deploy(spark, data_dir, "distinct-turbines", slice_seconds)
-    out = jobs.distinct_turbines_job(_feed(spark, paths))
-    _run(jobs.start_table_sink(out, paths.table("distinct_turbines"), paths.checkpoint("distinct_turbines"),
-                               state_partitions=jobs.SMALL_STATE_PARTITIONS))
+    paths, landed = _deploy(spark, data_dir, "distinct-turbines", slice_seconds)
+    out = jobs.distinct_turbines_job(_feed(spark, landed))
+    _run(jobs.start_table_sink(out, paths.table("distinct_turbines"), paths.checkpoint("distinct_turbines")))
     return spark.read.schema("farm_id string, window_start timestamp, window_end timestamp, turbines bigint").parquet(
         paths.table("distinct_turbines"))
 
 
 def stream_status_transitions(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream status transitions once the watermark has passed them."""
-    paths = _deploy(spark, data_dir, "status-transitions", slice_seconds)
-    readings = jobs.with_event_time(jobs.decoded(_feed(spark, paths)))
+    paths, landed = _deploy(spark, data_dir, "status-transitions", slice_seconds)
+    readings = jobs.with_event_time(jobs.decoded(_feed(spark, landed)))
     out = transitions_stream(readings)
     _run(jobs.start_table_sink(out, paths.table("status_transitions"), paths.checkpoint("status_transitions")))
     return spark.read.schema(
@@ -186,17 +163,16 @@ def stream_status_transitions(spark: SparkSession, data_dir: str, slice_seconds:
 
 def fanout_jobs(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Four independent queries from one landed feed; rows written per sink."""
-    paths = _deploy(spark, data_dir, "fanout", slice_seconds)
+    paths, landed = _deploy(spark, data_dir, "fanout", slice_seconds)
     outputs = {
-        "condition_monitoring": jobs.condition_monitoring_job(_feed(spark, paths, by_slice=False)),
-        "asset_events": jobs.asset_events_job(_feed(spark, paths, by_slice=False)),
-        "power_grid_stats": jobs.power_grid_job(_feed(spark, paths)),
-        "alerts": jobs.anomaly_alerts_job(_feed(spark, paths, by_slice=False)),
+        "condition_monitoring": jobs.condition_monitoring_job(_feed(spark, landed, by_slice=False)),
+        "asset_events": jobs.asset_events_job(_feed(spark, landed, by_slice=False)),
+        "power_grid_stats": jobs.power_grid_job(_feed(spark, landed)),
+        "alerts": jobs.anomaly_alerts_job(_feed(spark, landed, by_slice=False)),
     }
     schemas = {"condition_monitoring": CONDITION_SCHEMA, "asset_events": ASSET_EVENT_SCHEMA,
                "power_grid_stats": POWER_GRID_SCHEMA, "alerts": ALERT_SCHEMA}
-    queries = [jobs.start_table_sink(df, paths.table(n), paths.checkpoint(n), name=f"fanout_{n}",
-                                     state_partitions=jobs.SMALL_STATE_PARTITIONS if n == "power_grid_stats" else None)
+    queries = [jobs.start_table_sink(df, paths.table(n), paths.checkpoint(n), name=f"fanout_{n}")
                for n, df in outputs.items()]
     _run(*queries)
     counts = [_table(spark, paths.table(n), schemas[n]).agg(F.count(F.lit(1)).alias("rows"))
@@ -215,17 +191,17 @@ def stream_restart(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
     is landed afterwards and the restarted query continues from the saved
     read position and window state. The table holds both runs' rows.
     """
-    paths = Deployment(new_work_dir(spark, "power-grid-restart"))
+    paths = JobPaths(new_work_dir(spark, "power-grid-restart"))
+    landed = f"{paths.root}/landed"
     feed = read_table(spark, data_dir, "signal_feed")
     sliced = feed.withColumn("__slice", slice_of(F.col("ingest_time"), slice_seconds))
     bounds = sliced.agg(F.min("__slice").alias("lo"), F.max("__slice").alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"] + 1) * stop_fraction)
     table, ckpt = paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")
-    paths.land(spark, sliced.filter(F.col("__slice") < cut).drop("__slice"), slice_seconds)
-    _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), table, ckpt,
-                               state_partitions=jobs.SMALL_STATE_PARTITIONS))
-    paths.land(spark, sliced.filter(F.col("__slice") >= cut).drop("__slice"), slice_seconds)
-    _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), table, ckpt))
+    land_feed(spark, sliced.filter(F.col("__slice") < cut), landed, slice_seconds)
+    _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, landed)), table, ckpt))
+    land_feed(spark, sliced.filter(F.col("__slice") >= cut), landed, slice_seconds)
+    _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, landed)), table, ckpt))
     return _table(spark, table, POWER_GRID_SCHEMA)
 
 
@@ -255,21 +231,24 @@ def late_readings(landed: DataFrame, delay_seconds: float = 5.0, size_seconds: i
                     "window_end", "watermark"))
 
 
-def stream_late_data(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def stream_late_data(spark: SparkSession, data_dir: str, slice_seconds: int = 120) -> DataFrame:
     """Late readings the watermarked farm window drops, with the stream's own count.
 
+    The shorter the slices, the sooner the watermark follows and the more
+    readings are too late; a live job runs shorter micro-batches than a replay.
+
     ``state_rows_dropped`` is the total ``numRowsDroppedByWatermark`` that the
     streaming query reported. Spark counts the rows reaching its state store,
     after the map-side partial aggregate has merged late rows of the same
     farm and window within a task, so it can be lower than the readings listed.
     """
-    paths = _deploy(spark, data_dir, "late-data", slice_seconds)
-    # Keep the progress of every micro-batch, at most one per landed file and two that only move the watermark.
-    files = spark.read.parquet(f"{paths.root}/landed").select(F.input_file_name()).distinct().count()
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", max(100, 2 * files + 10))
-    query = jobs.start_table_sink(jobs.power_grid_job(_feed(spark, paths)), paths.table("power_grid_stats"),
-                                  paths.checkpoint("power_grid_stats"), state_partitions=jobs.SMALL_STATE_PARTITIONS)
+    paths, landed = _deploy(spark, data_dir, "late-data", slice_seconds)
+    replayed = spark.read.parquet(landed)
+    # Keep the progress of every micro-batch: one for each slice, and as many again that only move the watermark.
+    slices = replayed.select(SLICE_COLUMN).distinct().count()
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", max(100, 2 * slices + 10))
+    query = jobs.start_table_sink(jobs.power_grid_job(_feed(spark, landed)), paths.table("power_grid_stats"),
+                                  paths.checkpoint("power_grid_stats"))
     query.awaitTermination()
     dropped = jobs.dropped_by_watermark(query)
-    landed = spark.read.parquet(f"{paths.root}/landed")
-    return late_readings(landed).withColumn("state_rows_dropped", F.lit(dropped).cast("long"))
+    return late_readings(replayed).withColumn("state_rows_dropped", F.lit(dropped).cast("long"))

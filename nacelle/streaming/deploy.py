@@ -39,10 +39,8 @@ def start_jobs(spark: SparkSession, feed: Callable[[], DataFrame], paths: JobPat
     started = {}
     for table, (_, schema, job) in JOBS.items():
         out = conform(job(feed(), rule=rule) if table == "alerts" else job(feed()), schema)
-        state = jobs.SMALL_STATE_PARTITIONS if table == "power_grid_stats" else None
         started[table] = jobs.start_table_sink(out, paths.table(table), paths.checkpoint(table), name=table,
-                                               once=once, processing_time=processing_time,
-                                               state_partitions=state)
+                                               once=once, processing_time=processing_time)
     return started
 
 

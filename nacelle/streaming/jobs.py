@@ -78,23 +78,23 @@ def power_grid_job(feed: DataFrame, size: str = "30 seconds", slide: str | None
     return windows.power_grid_stats(with_event_time(readings, delay), size=size, slide=slide)
 
 
-def power_grid_arrival_job(feed: DataFrame, size: str = "30 seconds", delay: str = "0 seconds",
+def power_grid_arrival_job(feed: DataFrame, size: str = "30 seconds", delay: str = WATERMARK_DELAY,
                            clock: str = "ingest_time") -> DataFrame:
     """Farm statistics per window of arrival time.
 
     ``clock='ingest_time'`` windows on the broker's arrival stamp of each
-    message; ``clock='processing_time'`` on the wall clock of the micro-batch
+    message, and any later message closes a window, also one without a
+    reading; ``clock='processing_time'`` on the wall clock of the micro-batch
     that handles it (Spark's clock is constant within a batch, so a window
     holds whole batches, and it closes only when a later batch arrives).
     """
-    readings = decoded(feed).filter(F.col("timestamp").isNotNull())
     if clock == "processing_time":
-        readings = readings.withColumn("proc_time", F.current_timestamp())
+        readings = decoded(feed).withColumn("proc_time", F.current_timestamp()).withWatermark("proc_time", delay)
         time_col = "proc_time"
     else:
+        readings = decoded(feed.withWatermark("ingest_time", delay))
         time_col = "ingest_time"
-    readings = readings.withWatermark(time_col, delay)
-    return windows.power_grid_stats(readings, time_col=time_col, size=size)
+    return windows.power_grid_stats(readings.filter(F.col("timestamp").isNotNull()), time_col=time_col, size=size)
 
 
 def distinct_turbines_job(feed: DataFrame, size: str = "30 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -130,42 +130,21 @@ def alert_incidents_job(feed: DataFrame, rule: Callable | None = None, gap: str
             .drop("session"))
 
 
-# --- running queries ----------------------------------------------------------
-
-# Window state of farm statistics is one row per farm and open window, a size
-# set by the fleet, not by the feed rate: a few state partitions hold it, and
-# each micro-batch then runs and commits only that many state tasks. The
-# per-row work (decoding, partial aggregation) keeps the input's parallelism.
-SMALL_STATE_PARTITIONS = 2
-
+# --- running queries----------------------------------------------------------
 
-def _start(writer, df: DataFrame, state_partitions: int | None) -> StreamingQuery:
-    """Start ``writer``; a stateful query keeps ``state_partitions`` for its life.
+def start_table_sink(df: DataFrame, table_path: str, checkpoint: str, name: str | None = None,
+                     once: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Append a stream into a Parquet table, exactly once per micro-batch.
 
-    The partition count of a stream's state is fixed by its first start and
-    stored in the checkpoint; the session setting is restored afterwards.
+    State is kept in as many partitions as ``spark.sql.shuffle.partitions``
+    says at the first start; the checkpoint then keeps that number.
     """
-    if state_partitions is None:
-        return writer.start()
-    conf = df.sparkSession.conf
-    before = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", before)
-
-
-def start_table_sink(df: DataFrame, table_path: str, checkpoint: str, name: str | None = None,
-                     once: bool = True, processing_time: str | None = None,
-                     state_partitions: int | None = None) -> StreamingQuery:
-    """Append a stream into a Parquet table, exactly once per micro-batch."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=processing_time or "10 seconds")
-    return _start(writer, df, state_partitions)
+    return writer.start()
 
 
 def start_topic_sink(df: DataFrame, checkpoint: str, folder: str | None = None,
@@ -197,8 +176,7 @@ def start_table_publisher(spark, table_path: str, schema, checkpoint: str, folde
     return start_topic_sink(committed, checkpoint, folder=folder, kafka_options=kafka_options, once=once)
 
 
-def start_upsert_sink(df: DataFrame, table_path: str, checkpoint: str, once: bool = True,
-                      state_partitions: int | None = None) -> StreamingQuery:
+def start_upsert_sink(df: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Write updated window rows of every micro-batch under ``batch_id=<n>``.
 
     Used where a window must appear before any later row closes it: the
@@ -212,7 +190,7 @@ def start_upsert_sink(df: DataFrame, table_path: str, checkpoint: str, once: boo
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return _start(writer, df, state_partitions)
+    return writer.start()
 
 
 def latest_windows(table: DataFrame, keys: list[str]) -> DataFrame:

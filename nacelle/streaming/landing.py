@@ -1,60 +1,89 @@
 """Landing an archived topic as an ordered folder of files for a file stream.
 
 Offline, the feed topic is replayed from its archive: messages are cut into
-slices of arrival time and each slice gets its own sub-folder. A file
-stream source takes files oldest first, so every file's modification time
-is set to its slice's start; with a bounded number of files per trigger
-the stream sees the feed in arrival order, slice after slice, and its
-watermark advances as it would on the live topic.
+slices of arrival time, and each slice becomes one file. A file stream source
+takes files oldest first, so every file's modification time is set to its
+slice's start; with one file per trigger the stream sees the feed in arrival
+order, slice after slice, however the archive is stored, and its watermark
+advances as it would on the live topic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from nacelle.schemas import ENVELOPE_FIELDS
+from nacelle.session import ensure_checkpoint_root, new_work_dir
 
 SLICE_COLUMN = "slice"
+# Folders with a landed feed, by the files that it was read from.
+_landed: dict[tuple, str] = {}
 
 
-def slice_of(ingest_time, slice_seconds: int):
+def slice_of(ingest_time: Column, slice_seconds: int) -> Column:
     us = slice_seconds * 1_000_000
     return F.floor(F.unix_micros(ingest_time) / F.lit(us)).cast("long")
 
 
-def land_feed(spark: SparkSession, feed: DataFrame, path: str, slice_seconds: int = 60) -> int:
-    """Write ``feed`` under ``path`` in one sub-folder per arrival slice.
+def land_feed(spark: SparkSession, feed: DataFrame, path: str, slice_seconds: int = 60) -> None:
+    """Write ``feed`` under ``path``, one file for each arrival slice.
 
-    Returns the largest number of files in one slice: a stream that takes
-    that many files per trigger reads about one slice per micro-batch.
-
-    There is no shuffle: every task writes its own rows of each slice, so no
-    task ever holds more than its input split, however busy a slice is.
+    A slice is written by one task. It holds what the topic received in
+    ``slice_seconds``, so its size follows from the fleet and not from the
+    archive's length; a shorter slice makes smaller files.
     """
     cols = [name for name, _ in ENVELOPE_FIELDS]
     sliced = feed.select(*cols).withColumn(SLICE_COLUMN, slice_of(F.col("ingest_time"), slice_seconds))
-    (sliced.sortWithinPartitions(SLICE_COLUMN, "ingest_time")
+    (sliced.repartition(SLICE_COLUMN).sortWithinPartitions(SLICE_COLUMN, "ingest_time")
      .write.mode("append").partitionBy(SLICE_COLUMN).parquet(path))
-    return _order_files(spark, path, slice_seconds)
+    _order_files(spark, path, slice_seconds)
+
+
+def with_end_of_feed(feed: DataFrame, after: str = "1 day") -> DataFrame:
+    """``feed`` and one message without a value that arrives ``after`` the last one.
+
+    A window on arrival time closes when a later message arrives. On a live
+    topic there is always one; a finite replay needs this one to close its last
+    windows. Decoding drops it like any message without a reading.
+    """
+    last = feed.agg(F.max("ingest_time").alias("last")).filter("last is not null")
+    end = {"topic": F.lit(None), "partition": F.lit(0), "offset": F.lit(-1), "ingest_time": F.col("last") + F.expr(f"INTERVAL {after}")}
+    return feed.unionByName(last.select(*[end.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in feed.schema]))
 
 
-def _order_files(spark: SparkSession, path: str, slice_seconds: int) -> int:
-    """Stamp every landed file with the start of its slice, in milliseconds.
+def landed_once(spark: SparkSession, feed: DataFrame, slice_seconds: int) -> str:
+    """Folder of the landed ``feed`` with its end, written once for all replays of the same files.
 
-    Returns the largest number of files in one slice.
+    ``feed`` is a table as read from its files. It is landed anew if a file
+    has changed since.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    widest = 0
-    for status in fs.listStatus(root):
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    version = feed.agg(F.sum(stamp.cast("decimal(38,0)"))).first()[0]
+    key = (ensure_checkpoint_root(spark), tuple(sorted(feed.inputFiles())), version, slice_seconds)
+    if key not in _landed or not _file_system(spark, _landed[key]).exists(_path(spark, _landed[key])):
+        folder = new_work_dir(spark, "landed-feed")
+        land_feed(spark, with_end_of_feed(feed), folder, slice_seconds)
+        _landed[key] = folder
+    return _landed[key]
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _order_files(spark: SparkSession, path: str, slice_seconds: int) -> None:
+    """Stamp every landed file with the start of its slice; fail where the storage keeps no such times."""
+    fs = _file_system(spark, path)
+    for status in fs.listStatus(_path(spark, path)):
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith(f"{SLICE_COLUMN}="):
             continue
         stamp = int(name.split("=", 1)[1]) * slice_seconds * 1000
-        files = [f for f in fs.listStatus(status.getPath()) if f.getPath().getName().endswith(".parquet")]
-        for f in files:
+        for f in fs.listStatus(status.getPath()):
             fs.setTimes(f.getPath(), stamp, -1)
-        widest = max(widest, len(files))
-    return widest
+            if fs.getFileStatus(f.getPath()).getModificationTime() != stamp:
+                raise RuntimeError(f"the storage under {path} does not keep file times, so a replay would be out of order")

@@ -72,8 +72,7 @@ def _batch_windows(spark, folder_of_tables):
 
 def test_stream_equals_batch_on_windows_without_late_rows(spark, deployed):
     batch = _batch_windows(spark, SMALL)
-    landed = sorted(p for p in _work_dirs(spark, "power-grid-"))[-1] + "/landed"
-    late = _late_windows(spark, landed)
+    late = _late_windows(spark, streams.landed_feed(spark, SMALL))
     clean_batch = batch.join(late, ["farm_id", "window_start"], "left_anti")
     clean_stream = deployed.join(late, ["farm_id", "window_start"], "left_anti")
     assert rows_of(clean_stream) == rows_of(clean_batch)
@@ -102,10 +101,39 @@ def test_row_jobs_equal_batch(spark):
     assert rows_of(alerts) == rows_of(condition.anomaly_alerts(partial))
 
 
-def test_arrival_time_windows_include_the_last(spark):
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """The small feed stored as a topic is: several files for each partition."""
+    folder = tempfile.mkdtemp(prefix="scattered-", dir=os.environ.get("TMPDIR", "/tmp"))
+    stored = spark.read.parquet(f"{SMALL}/signal_feed.parquet").repartition(12, "partition", F.col("offset") % 4)
+    stored.write.parquet(f"{folder}/signal_feed.parquet")
+    return folder
+
+
+def test_arrival_time_windows_are_written_once_and_include_the_last(spark, scattered):
     decoded = feed.json_decode_readings(spark, SMALL).filter(F.col("timestamp").isNotNull())
-    expected = windows.power_grid_stats(decoded, time_col="ingest_time")
-    assert rows_of(streams.power_grid_arrival_time_job(spark, SMALL)) == rows_of(expected)
+    expected = rows_of(windows.power_grid_stats(decoded, time_col="ingest_time"))
+    assert rows_of(streams.power_grid_arrival_time_job(spark, SMALL)) == expected
+    assert rows_of(streams.power_grid_arrival_time_job(spark, scattered)) == expected
+    table = max(_work_dirs(spark, "power-grid-arrival-"), key=os.path.getmtime) + "/tables/power_grid_stats"
+    assert spark.read.parquet(table).count() == len(expected)
+
+
+def test_farm_windows_do_not_depend_on_how_the_feed_is_stored(spark, deployed, scattered):
+    assert rows_of(streams.power_grid_job(spark, scattered)) == rows_of(deployed)
+
+
+def test_a_feed_is_landed_once_until_its_files_change(spark, tmp_path):
+    def store(seconds):
+        _messages(spark, seconds, 1).write.mode("overwrite").parquet(f"{tmp_path}/signal_feed.parquet")
+        return streams.landed_feed(spark, str(tmp_path))
+
+    first = store([1, 2])
+    assert streams.landed_feed(spark, str(tmp_path)) == first
+    second = store([1, 2, 3])
+    assert second != first
+    # Three messages, and the one that ends the feed.
+    assert spark.read.parquet(second).count() == 4
 
 
 def test_fanout_counts_match_each_job(spark):
@@ -119,7 +147,7 @@ def test_fanout_counts_match_each_job(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stream_transitions_equal_batch_for_turbines_without_late_rows(spark, folder):
     streamed = streams.stream_status_transitions(spark, data_dir(folder))
-    landed = spark.read.parquet(sorted(_work_dirs(spark, "status-transitions-"), key=os.path.getmtime)[-1] + "/landed")
+    landed = spark.read.parquet(streams.landed_feed(spark, data_dir(folder)))
     rows = jobs.with_event_time(jobs.decoded(landed, keep=jobs.ENVELOPE_KEEP + [SLICE_COLUMN]), None).filter(
         F.col("event_time").isNotNull() & F.col("turbine_id").isNotNull() & F.col("status").isNotNull())
     per = rows.groupBy(SLICE_COLUMN).agg(F.max("event_time").alias("m"))
@@ -148,16 +176,17 @@ def test_stream_transitions_do_not_depend_on_how_the_feed_is_stored(spark, tmp_p
     assert len(streamed) > 100
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_late_rows_are_exactly_what_the_stream_left_out(spark, folder):
-    out = streams.stream_late_data(spark, data_dir(folder))
+@pytest.mark.parametrize("folder", ["odd", "scattered"])
+def test_late_rows_are_exactly_what_the_stream_left_out(spark, scattered, folder):
+    tables = scattered if folder == "scattered" else data_dir(folder)
+    out = streams.stream_late_data(spark, tables)
     rows = out.collect()
     assert all(r.window_end <= r.watermark for r in rows)
     if rows:
         assert rows[0].state_rows_dropped <= len(rows)
     work = sorted(_work_dirs(spark, "late-data-"), key=os.path.getmtime)[-1]
     written = spark.read.parquet(f"{work}/tables/power_grid_stats")
-    batch = _batch_windows(spark, data_dir(folder))
+    batch = _batch_windows(spark, tables)
     late = out.groupBy("farm_id", "window_start").agg(F.count(F.lit(1)).alias("late"))
     cmp = (written.alias("s").join(batch.alias("b"), ["farm_id", "window_start"])
            .join(late, ["farm_id", "window_start"], "left")
@@ -177,7 +206,7 @@ def test_a_failing_sink_leaves_the_other_sinks_whole(spark):
 
     register_rule(spark, broken_rule, name="broken_rule")
     paths = JobPaths(new_work_dir(spark, "fanout-failure"))
-    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", 120)
+    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", streams.DEFAULT_SLICE_SECONDS)
 
     def feed_stream():
         return folder_stream(spark, f"{paths.root}/landed")
@@ -200,7 +229,7 @@ def test_processing_time_windows_hold_every_reading(spark):
     from nacelle.session import new_work_dir
     from nacelle.streaming.jobs import JobPaths
     paths = JobPaths(new_work_dir(spark, "proc-time"))
-    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", 120)
+    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", streams.DEFAULT_SLICE_SECONDS)
     out = jobs.power_grid_arrival_job(folder_stream(spark, f"{paths.root}/landed"), clock="processing_time")
     jobs.start_upsert_sink(out, paths.table("t"), paths.checkpoint("t")).awaitTermination()
     latest = jobs.latest_windows(spark.read.parquet(paths.table("t")), ["farm_id", "window_start"])
@@ -214,7 +243,7 @@ def test_stop_mid_run_and_restart_loses_and_repeats_nothing(spark, deployed):
     from nacelle.session import new_work_dir
     from nacelle.streaming.jobs import JobPaths
     paths = JobPaths(new_work_dir(spark, "power-grid-stop"))
-    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", 120)
+    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", streams.DEFAULT_SLICE_SECONDS)
     table, ckpt = paths.table("power_grid_stats"), paths.checkpoint("power_grid_stats")
     running = jobs.start_table_sink(jobs.power_grid_job(folder_stream(spark, f"{paths.root}/landed")), table, ckpt,
                                     once=False, processing_time="0 seconds")
@@ -229,8 +258,7 @@ def test_stop_mid_run_and_restart_loses_and_repeats_nothing(spark, deployed):
 
 def test_streamed_distinct_turbines_equal_batch_without_late_rows(spark):
     streamed = streams.stream_distinct_turbines(spark, SMALL)
-    work = sorted(_work_dirs(spark, "distinct-turbines-"), key=os.path.getmtime)[-1]
-    late = _late_windows(spark, f"{work}/landed")
+    late = _late_windows(spark, streams.landed_feed(spark, SMALL))
     decoded = jobs.with_event_time(feed.json_decode_readings(spark, SMALL), None).filter(
         F.col("event_time").isNotNull())
     cutoff = decoded.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=5)
