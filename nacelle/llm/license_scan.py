@@ -1,9 +1,10 @@
 """Licences of files: similarity of headers to templates, then inheritance down the directory tree.
 
-A header or licence file is compared with the templates as a sparse TF-IDF
-vector. Files that state no licence take that of the nearest directory above
-them that holds a licence file; this is a join of paths, made once per
-directory and not per file.
+Whole files and the passages that speak of licensing are compared, as sparse
+TF-IDF vectors, with the standard texts in ``license_texts`` and with the
+statements by which files name a licence. Files that state no licence take that
+of the nearest directory above them that holds a licence file; this is a join
+of paths, made once per directory and not per file.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -18,8 +20,17 @@ from pyspark.sql import DataFrame, functions as F
 from nacelle.llm.work import python_ready, written
 
 
+GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of the {name} as published by
+     the Free Software Foundation; either version {version} of the License, or (at your option) any later version."""
+GNU_NAMING = "This {work} is licensed under the {name}, version {version}."
+GNU_LICENSES = (
+    ("GPL-1.0", "program", "GNU General Public License", "1"), ("GPL-2.0", "program", "GNU General Public License", "2"),
+    ("GPL-3.0", "program", "GNU General Public License", "3"), ("LGPL-2.0", "library", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "library", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "program", "GNU Affero General Public License", "3"),
+)
 # Statements by which files name their licence, by SPDX identifier.
-TEMPLATES = (
+STATEMENTS = (
     ("MIT", "Released under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
      documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -27,32 +38,43 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
      with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-     License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
+    *((spdx, form.format(work=work, name=name, version=version)) for spdx, work, name, version in GNU_LICENSES for form in (GNU_NAMING, GNU_HEADER)),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((f"GFDL-{version}", f"""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation
+     License, Version {version} or any later version published by the Free Software Foundation.""") for version in ("1.2", "1.3")),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-     the following conditions are met. Neither the name of the copyright holder nor the names of its contributors may be used."""),
+    ("MPL-1.1", """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file
+     except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"""),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+     provided that the above copyright notice and this permission notice appear in all copies."""),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+# A text this much like a standard text is that licence, whatever others it mentions.
+SAME_TEXT = 0.8
 LICENSE_FILE = re.compile(r"(?i)^(licen[cs]e|copying|unlicense)([-._].*)?$")
 CUE = re.compile(r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|unencumbered")
 TERM = re.compile(r"[a-z]+|\d+")
 
 
+def standard_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and full text of each licence in ``license_texts``."""
+    files = sorted((resources.files("nacelle.llm") / "license_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
+
+
 class LicenseMatcher:
     """Sparse unit vectors of the templates, with an index from each term to the templates that use it."""
 
-    def __init__(self, templates=TEMPLATES):
+    def __init__(self):
+        texts = standard_texts()
+        templates = [*texts, *STATEMENTS]
+        self.n_texts = len(texts)
         counts = [Counter(TERM.findall(text.lower())) for _, text in templates]
         self.n, self.used = len(counts), Counter(term for c in counts for term in c)
         self.names = [name for name, _ in templates]
@@ -67,24 +89,31 @@ class LicenseMatcher:
         norm = math.sqrt(sum(w * w for w in raw.values()))
         return {t: w / norm for t, w in raw.items()}
 
-    def best(self, passage: str) -> tuple[float, str | None]:
+    def best(self, passage: str, texts_only: bool = False) -> tuple[float, str | None]:
         scores: Counter = Counter()
         for term, weight in self.vector(Counter(TERM.findall(passage.lower()))).items():
             for number, other in self.index.get(term, ()):
+                if texts_only and number >= self.n_texts:
+                    break
                 scores[number] += weight * other
         number, score = min(scores.items(), key=lambda x: (-x[1], x[0]), default=(0, 0.0))
         return score, self.names[number] if score else None
 
     def scan(self, text: str | None) -> tuple[float, str | None]:
-        """The best match among the text's lines and paragraphs that speak of licensing."""
+        """The standard text that the file holds, else the best match among its lines and paragraphs that speak of licensing."""
         best: tuple[float, str | None] = (0.0, None)
         if not text or not CUE.search(text):
             return best
-        for paragraph in re.split(r"\n[ \t\r]*\n", text):
-            if CUE.search(paragraph):
-                lines = paragraph.split("\n")
-                for passage in {paragraph, *(line for line in lines if CUE.search(line))}:
-                    best = max(best, self.best(passage), key=lambda x: (x[0], x[1] or ""))
+        paragraphs = re.split(r"\n[ \t\r]*\n", text)
+        speaking = [n for n, paragraph in enumerate(paragraphs) if CUE.search(paragraph)]
+        # A licence may stand among other text, so the part from its first to its last such paragraph is compared too.
+        part = "\n\n".join(paragraphs[speaking[0]:speaking[-1] + 1]) if speaking else text
+        best = max((self.best(x, texts_only=True) for x in {text, part}), key=lambda x: (x[0], x[1] or ""))
+        if best[0] >= SAME_TEXT:
+            return best
+        for paragraph in (paragraphs[n] for n in speaking):
+            for passage in {paragraph, *(line for line in paragraph.split("\n") if CUE.search(line))}:
+                best = max(best, self.best(passage), key=lambda x: (x[0], x[1] or ""))
         return best
 
 
@@ -92,18 +121,18 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
                   min_similarity: float = 0.6) -> DataFrame:
     """``id_col, path_col, license, similarity, license_from`` for every file.
 
-    ``license`` is the file's own if a passage is at least ``min_similarity``
-    like a template, else that of the nearest directory at or above it with a
+    ``license`` is the file's own if it or a passage is at least ``min_similarity``
+    like a standard text or statement, else that of the nearest directory at or above it with a
     licence file that states one, else null. ``license_from`` says which:
     ``header``, the directory (the root is the empty string), or null. Of
     several licence files in a directory the most similar decides, then the
     first by path. Null texts state nothing; a null path inherits nothing.
     """
     python_ready()
+    matcher = LicenseMatcher()
 
     @F.arrow_udf("struct<similarity:double,license:string>")
     def scanned(texts: pa.Array) -> pa.Array:
-        matcher = LicenseMatcher()
         found = [matcher.scan(x.as_py()) for x in texts]
         return pa.array([{"similarity": s, "license": name if s >= min_similarity else None} for s, name in found],
                         pa.struct([("similarity", pa.float64()), ("license", pa.string())]))
