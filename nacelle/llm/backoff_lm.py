@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,11 +119,11 @@ def ranks(keys: np.ndarray) -> np.ndarray:
     return place
 
 
-def requests(row: dict, order: int, edges: np.ndarray) -> dict[str, list]:
-    """A block's distinct n-grams with their counts in it, one row for each length and bucket."""
+def requests(row: dict, order: int, edges: np.ndarray) -> Iterator[dict[str, list]]:
+    """A block's distinct n-grams with their counts in it: a table for each length, with a row for each bucket."""
     hashes, words, offsets, _ = _unpacked(row)
-    out: dict[str, list] = {"block": [], "n": [], "bucket": [], "keys": [], "counts": []}
     for n in range(1, order + 1):
+        out: dict[str, list] = {"block": [], "n": [], "bucket": [], "keys": [], "counts": []}
         keys, counts = np.unique(ngram_keys(hashes, words, offsets >= n - 1, n), return_counts=True)
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -130,15 +131,22 @@ def requests(row: dict, order: int, edges: np.ndarray) -> dict[str, list]:
                 values = (row["block"], n, bucket, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b].astype(np.uint32)))
                 for column, value in zip(out.values(), values):
                     column.append(value)
-    return out
+        del keys, counts
+        yield out
 
 
-def add_up(table: pa.Table) -> pa.Table:
-    """One bucket's counts over all blocks, returned to each block in the order of its request."""
+def add_up(table: pa.Table, min_count: int) -> pa.Table:
+    """One bucket's counts over all blocks, returned to each block in the order of its request.
+
+    Counts of longer n-grams below ``min_count`` affect no score and are
+    returned as 0, which takes less space.
+    """
     keys = [np.cumsum(_unplaned(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
     counts = np.concatenate([_unplaned(x.as_py(), np.uint32) for x in table.column("counts")])
     place = ranks(np.concatenate(keys))
     totals = np.bincount(place, counts).astype(np.uint64)
+    if table.column("n")[0].as_py() > 1:
+        totals[totals < min_count] = 0
     ends = np.cumsum([0, *map(len, keys)]).tolist()
     answers = [_planes(totals[place[a:b]]) for a, b in zip(ends, ends[1:])]
     return pa.table({"block": table.column("block"), "n": table.column("n"), "bucket": table.column("bucket"),
@@ -177,7 +185,7 @@ def score_block(row: dict, answers: dict[int, list[bytes]], order: int, n_corpus
     return np.bincount(np.repeat(np.arange(len(lengths)), lengths), score, minlength=len(lengths))
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2, min_count: int = 2,
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, min_count: int = 2,
                 backoff: float = 0.4, block_words: int = 4_000_000, bucket_ngrams: int = 2_000_000) -> DataFrame:
     """``id_col, n_words, log_score, mean_log_score`` of each text under the n-gram counts of all texts.
 
@@ -198,7 +206,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def ask(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pydict(requests(row, order, edges), schema=REQUEST)
+                for part in requests(row, order, edges):
+                    yield pa.RecordBatch.from_pydict(part, schema=REQUEST)
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0].as_buffer() for name in ("lengths", "hashes", "words")}
@@ -210,7 +219,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          "log_score": pa.array(sums, pa.float64())})
 
     asked = blocks.select("block", "lengths", "hashes", "words").mapInArrow(ask, "block bigint, n int, bucket bigint, keys binary, counts binary")
-    answers = asked.groupBy("n", "bucket").applyInArrow(add_up, "block bigint, n int, bucket bigint, totals binary")
+    answers = asked.groupBy("n", "bucket").applyInArrow(lambda bucket: add_up(bucket, min_count), "block bigint, n int, bucket bigint, totals binary")
     scored = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
               .applyInArrow(score, f"id {docs.schema[id_col].dataType.simpleString()}, n_words bigint, log_score double"))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",

@@ -83,3 +83,10 @@ def test_backoff_scores_equal_brute_force(spark, order):
         assert row["log_score"] == pytest.approx(expected[row["doc_id"]])
         assert (row["mean_log_score"] is None) == (row["n_words"] == 0)
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_scores_take_two_words_of_context(spark):
+    texts = ["a b c", "a b c", "x b d", "x b d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["log_score"] for r in score_texts(docs).collect()}
+    assert [got[k] for k in range(4)] == pytest.approx(slow_scores(texts, 3)) and slow_scores(texts, 3) != slow_scores(texts, 2)
