@@ -2,7 +2,8 @@
 
 Labelled texts teach which words and word stems mark abuse. The lexicon is a
 trie; a text's words run through the automaton of everything within one edit
-of a term, so ``idoit``-like misspellings are caught in one pass. Each hit is
+of a term, so ``idoit``-like misspellings are caught in one pass; how much one
+of them says is learned from the labelled texts too. Each hit is
 then read in its context: a hit inside quotation marks or near a reporting
 word weighs differently from one next to a form of address. A logistic
 regression over these few features gives the score.
@@ -30,21 +31,26 @@ CONTEXT_WORDS = 6
 # Results are kept for so many different words at a time.
 MEMO_WORDS = 300_000
 FEATURES = 6
-# Only terms that clean texts hardly ever use are worth looking for in other spellings (log of the ratio of rates).
-MISSPELT_LIFT = 5.0
+# Terms of this many letters are also looked for in other spellings.
+MISSPELT_LETTERS = 5
+# A misspelling weighs as much as its term until texts show otherwise; this many texts would count as much.
+PRIOR_TEXTS = 4.0
 
 
 class Lexicon:
     """Terms in a trie, matched with up to one edit by an automaton built as words need it.
 
-    A term is a whole word, or a stem that any word may continue. Stems match
-    exactly; telling whole words of five letters or more also match with one
-    letter after the first changed, missing, added, or swapped with its
-    neighbour.
+    A term is a whole word, or a stem that any word may continue. Terms of
+    five letters or more also match with one letter after the first changed,
+    missing, added, or swapped with its neighbour. ``misspelt`` has the weight
+    of such a match for each term, by default that of the term itself, and
+    ``spellings`` that of single words; without weight there is no match.
     """
 
-    def __init__(self, terms: list[tuple[str, bool, float]]):
+    def __init__(self, terms: list[tuple[str, bool, float]], misspelt: tuple[float, ...] | None = None, spellings: dict[str, float] | None = None):
         self.terms = terms
+        self.misspelt = [lift for _, _, lift in terms] if misspelt is None else misspelt
+        self.spellings = spellings or {}
         self.next: list[dict[str, int]] = [{}]
         self.term_at: dict[int, int] = {}
         for number, (term, _, _) in enumerate(terms):
@@ -59,7 +65,7 @@ class Lexicon:
         self.states: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
         self.ends: list[tuple[int, int] | None] = []
-        self.stems: list[int | None] = []
+        self.stems: list[tuple[int, int] | None] = []
         self.start = self._state({(0, 0, "")})
         self.memo: dict[str, tuple[int, int] | None] = {}
 
@@ -73,15 +79,11 @@ class Lexicon:
             self.states.append(key)
             self.moves.append({})
             ends = [(edits, self.term_at[node]) for node, edits, owed in key if node in self.term_at and not owed]
-            whole = [x for x in ends if not x[0] or self._misspelt(*self.terms[x[1]])]
-            self.ends.append(min(whole, default=None))
-            self.stems.append(next((term for edits, term in ends if not edits and self.terms[term][1]), None))
+            ends = [x for x in ends if not x[0] or len(self.terms[x[1]][0]) >= MISSPELT_LETTERS and self.misspelt[x[1]] > 0]
+            self.ends.append(min(ends, default=None))
+            self.stems.append(min((x for x in ends if self.terms[x[1]][1]), default=None))
         return self.state_of[key]
 
-    @staticmethod
-    def _misspelt(term: str, stem: bool, lift: float) -> bool:
-        return not stem and len(term) >= 5 and lift >= MISSPELT_LIFT
-
     def _move(self, state: int, letter: str) -> int:
         reached = set()
         for node, edits, owed in self.states[state]:
@@ -109,17 +111,22 @@ class Lexicon:
             state = self._move(state, letter) if to is None else to
             if not self.states[state]:
                 break
-            if self.stems[state] is not None:
-                stem = self.stems[state]
+            found = self.stems[state]
+            if found and (stem is None or found[0] <= stem[0]):
+                stem = found
         end = self.ends[state] if self.states[state] else None
-        if stem is not None and (end is None or end[0]):
-            return 0, stem
-        return end
+        if stem and (end is None or stem[0] < end[0]):
+            end = stem
+        return None if end and end[0] and self.spellings.get(word, 1.0) <= 0 else end
+
+    def weight(self, word: str, edits: int, term: int) -> float:
+        """What a match says: the log of how much more often toxic texts have it."""
+        return self.spellings.get(word, self.misspelt[term]) if edits else self.terms[term][2]
 
     def features(self, text: str | None) -> list[float]:
         """How much abuse a text holds: by weight, context, density and variety of its hits.
 
-        A misspelt term counts half.
+        A misspelt term counts by its weight as a share of the term's.
         """
         words, memo = WORD.findall((text or "").lower()), self.memo
         if len(memo) > MEMO_WORDS:
@@ -139,9 +146,8 @@ class Lexicon:
             quotes_before += sum(text.count(q, read, start) for q in QUOTES)
             read = start
             window = words[max(0, at - CONTEXT_WORDS):at + CONTEXT_WORDS + 1]
-            part = 0.5 if edits else 1.0
-            weight = part * self.terms[term][2]
-            count += part
+            weight = self.weight(words[at], edits, term)
+            count += min(1.0, weight / self.terms[term][2])
             if quotes_before % 2 or not REPORTING.isdisjoint(window):
                 quoted += weight
             else:
@@ -153,21 +159,23 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the weights of its features; the last weight is the intercept."""
+    """A lexicon with the weights of misspellings, and the weights of its features; the last one is the intercept."""
 
     terms: tuple[tuple[str, bool, float], ...]
     weights: tuple[float, ...]
+    misspelt: tuple[float, ...] = ()
+    spellings: tuple[tuple[str, float], ...] = ()
 
     def score(self, text: str | Column) -> Column:
         """0 to 1, higher for abuse. Null, empty and wordless texts get the score of a text without hits."""
         python_ready()
-        terms, weights = list(self.terms), np.array(self.weights)
+        terms, weights, misspelt, spellings = list(self.terms), np.array(self.weights), self.misspelt, dict(self.spellings)
         held: list[Lexicon] = []  # filled once in each task
 
         @F.arrow_udf("double")
         def of(texts: pa.Array) -> pa.Array:
             if not held:
-                held.append(Lexicon(terms))
+                held.append(Lexicon(terms, misspelt, spellings))
             lexicon = held[0]
             found = [lexicon.features(x.as_py()) for x in texts]
             return pa.array(_probability(np.array(found).reshape(-1, FEATURES), weights))
@@ -213,6 +221,30 @@ def choose_terms(ranked: list[tuple[str, bool, float]], most: int) -> list[tuple
     return chosen
 
 
+def weigh_misspellings(terms: list[tuple[str, bool, float]], words: list[tuple[str, int, int]], n_toxic: int,
+                       n_clean: int) -> tuple[tuple[float, ...], dict[str, float]]:
+    """Weights of misspelt matches for each term, and for the words that several texts use.
+
+    ``words`` has the sample's words that are one edit from a term, with the
+    toxic and the clean texts that use them. Words of a single text show what
+    a spelling not seen before says. A word that clean texts use, such as
+    ``idiom`` beside ``idiot``, is a word of its own and gets little weight.
+    """
+    def lift(t: float, c: float, before: float) -> float:
+        odds = math.exp(before) * (n_toxic + 1) / (n_clean + 1)
+        toxic = PRIOR_TEXTS * odds / (1 + odds)
+        return max(0.0, math.log((t + toxic) / (n_toxic + 1)) - math.log((c + PRIOR_TEXTS - toxic) / (n_clean + 1)))
+
+    lexicon = Lexicon(terms)
+    term_of = {word: lexicon.match(word)[1] for word, _, _ in words}
+    single = np.zeros((len(terms), 2))
+    for word, t, c in words:
+        if t + c == 1:
+            single[term_of[word]] += t, c
+    misspelt = tuple(lift(t, c, term[2]) for (t, c), term in zip(single.tolist(), terms))
+    return misspelt, {word: lift(t, c, misspelt[term_of[word]]) for word, t, c in words if t + c > 1}
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", max_per_class: int = 4_000, max_terms: int = 200) -> ToxicityModel:
     """Learn lexicon and weights from at most ``max_per_class`` labelled texts of each class.
@@ -233,16 +265,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     ranked = [(r["term"], r["stem"], r["lift"]) for r in _stems(sample, seen[1], seen[0], 20 * max_terms).collect()]
     terms = choose_terms(ranked, max_terms)
 
+    @F.arrow_udf("array<string>")
+    def near_terms(texts: pa.Array) -> pa.Array:
+        lexicon = Lexicon(terms)
+        found = ({w for w in set(WORD.findall(x.as_py().lower())) if (lexicon.match(w) or (0,))[0]} for x in texts)
+        return pa.array([sorted(words) for words in found], pa.list_(pa.string()))
+
+    near = (sample.select("toxic", F.explode(near_terms("text")).alias("word")).groupBy("word")
+            .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).collect())
+    misspelt, spellings = weigh_misspellings(terms, [tuple(r) for r in near], seen[1], seen[0])
+
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(terms, misspelt, spellings)
         return pa.array([lexicon.features(x.as_py()) for x in texts], pa.list_(pa.float64()))
 
     rows = sample.select("toxic", features("text").alias("x")).collect()
     x, y = np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], float)
     # The sample may hold more of one class than the labels do; these weights restore the balance.
     share = {kind: per_class[kind] / seen[kind] for kind in (0, 1)}
-    return ToxicityModel(tuple(terms), tuple(fit_logistic(x, y, np.where(y == 1, share[1], share[0])).tolist()))
+    weights = fit_logistic(x, y, np.where(y == 1, share[1], share[0]))
+    return ToxicityModel(tuple(terms), tuple(weights.tolist()), misspelt, tuple(sorted(spellings.items())))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray, ridge: float = 1.0, rounds: int = 30) -> np.ndarray:

@@ -91,11 +91,30 @@ def test_leaks_equal_brute_force(spark):
 def test_lexicon_finds_words_stems_and_misspellings():
     lexicon = Lexicon([("stupid", False, 7.0), ("achlich", True, 4.0), ("scum", False, 7.0), ("aloof", False, 2.0)])
     for word, found in {"stupid": (0, 0), "stupd": (1, 0), "sutpid": (1, 0), "stuupid": (1, 0), "stxpid": (1, 0), "tupid": None,
-                        "stupidity": None, "stpd": None, "achlichkeit": (0, 1), "achlic": None, "scum": (0, 2), "scam": None,
-                        "aloof": (0, 3), "alloof": None, "": None}.items():
+                        "stupidity": None, "stpd": None, "achlichkeit": (0, 1), "achlic": (1, 1), "aclhichkeit": (1, 1), "ahlikeit": None,
+                        "scum": (0, 2), "scam": None, "aloof": (0, 3), "alloof": (1, 3), "": None}.items():
         assert lexicon.match(word) == found, word
 
 
+def test_misspellings_are_found_after_plurals_and_clean_quotations(spark):
+    # All texts are made up for this test.
+    rng = random.Random(8)
+    filler = [f"{a}{b}" for a in "river market window garden letter season music idiom".split() for b in ("", "s", "side")]
+
+    def text(*words):
+        rest = rng.choices(filler, k=30)
+        return " ".join([*rest[:15], *words, *rest[15:]])
+
+    toxic = [text("you are an", "idiots" if k % 10 == 0 else "idiot") for k in range(100)]
+    clean = [text('she wrote "idiot" on it') if k % 100 == 0 else text("you are an artist") for k in range(800)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(toxic + clean)], "doc_id int, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 100).cast("int").alias("toxic"))
+    asked = {word: text("you are an", word) for word in ("idiot", "idoit", "idiits", "artist", "idiom")}
+    rows = spark.createDataFrame(list(asked.items()), "word string, text string")
+    scores = {r["word"]: r["score"] for r in rows.select("word", fit_toxicity(docs, labels).score("text").alias("score")).collect()}
+    assert min(scores[w] for w in ("idiot", "idoit", "idiits")) >= 0.7 and max(scores["artist"], scores["idiom"]) < 0.3, scores
+
+
 def test_toxicity_on_held_out_labels(spark):
     labels = table(spark, FOLDER, "labels").select("doc_id", "toxic")
     scored = toxicity_scores(spark, FOLDER)
