@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from nacelle.llm.backoff_lm import score_texts
 from nacelle.llm.bpe import ByteBpe, decoded, encode_texts
 from nacelle.llm.decontaminate import contained_items
+from nacelle.llm.minhash import minhash_groups
 from nacelle.llm.packing import pack_sequences
 from nacelle.llm.repetition import repetition_profile
 from nacelle.llm.simhash import near_duplicates
+from nacelle.llm.token_alignment import TokenizerPair, align_tokens
 from nacelle.llm.toxicity import fit_toxicity
+from nacelle.llm.whitening import whiten
 from nacelle.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -73,3 +76,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").filter(~is_held_out(F.col("doc_id")))
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), fit_toxicity(docs, labels).score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight directions of greatest variance, scaled to unit variance.
+
+    A ``deviation`` beyond 64 bits, which takes many millions of vectors, is null here.
+    """
+    return whiten(table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentence-piece model line up in every document."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return align_tokens(table(spark, data_dir, "documents"), pair)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles, and the one to keep of each."""
+    return minhash_groups(table(spark, data_dir, "documents"), words=3, percent=85)
