@@ -3,4 +3,4 @@
 from nacelle.functions.timestamps import parse_event_time, wall_clock_ms
 from nacelle.functions.rules import nan_to_null, severity, vibration_anomaly
 from nacelle.functions.power import expected_power, expected_status
-from nacelle.functions.rounding import exact_avg, exact_sum, rounded_max, rounded_min
+from nacelle.functions.rounding import rounded_avg, rounded_sum, sum_parts

@@ -1,6 +1,6 @@
 """Windowed statistics per farm or turbine on event (or arrival) time.
 
-All aggregates are algebraic (sums of scaled longs, counts, min, max), so
+All aggregates are algebraic (exact sums, counts, min, max), so
 Spark combines them map-side before the shuffle on (key, window); a farm or
 turbine that sends a third of all rows costs no more than any other after
 the partial aggregate. In a stream the same expressions run on a
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from nacelle.functions.rounding import exact_avg_from_parts, scaled
+from nacelle.functions.rounding import added_parts, rounded_avg, rounded_sum, sum_parts
 from nacelle.functions.rules import AnomalyThresholds, SeverityThresholds, severity, vibration_anomaly
 
 POWER, WIND, FREQ = "active_power_kw", "wind_speed_m_s", "grid_frequency_hz"
@@ -77,13 +77,9 @@ def window_agg(df: DataFrame, key: str, time_col: str, size: str, slide: str | N
 
 def farm_stats_aggregates() -> list[Column]:
     """Partial-aggregate friendly inputs of the farm statistics."""
-    p, w, f = F.col(POWER), F.col(WIND), F.col(FREQ)
     return [
-        F.sum(scaled(p, 1)).alias("__p_sum"), F.count(p).alias("__p_n"),
-        F.sum(scaled(w, 2)).alias("__w_sum"), F.count(w).alias("__w_n"),
-        F.max(w).alias("__w_max"),
-        F.sum(scaled(f, 3)).alias("__f_sum"), F.count(f).alias("__f_n"),
-        F.min(f).alias("__f_min"), F.max(f).alias("__f_max"),
+        *sum_parts(POWER, "__p"), *sum_parts(WIND, "__w"), *sum_parts(FREQ, "__f"),
+        F.max(WIND).alias("__w_max"), F.min(FREQ).alias("__f_min"), F.max(FREQ).alias("__f_max"),
         F.count(F.lit(1)).alias("turbine_count"),
         F.count_if(F.col("status") == F.lit("running")).alias("running_count"),
     ]
@@ -93,11 +89,11 @@ def farm_stats_columns(key: str = "farm_id") -> list[Column]:
     """Final columns of the farm statistics, in sink order."""
     return [
         F.col(key), F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        (F.col("__p_sum") / F.lit(10.0)).alias("total_power_kw"),
-        exact_avg_from_parts(F.col("__p_sum"), F.col("__p_n"), 1).alias("avg_power_kw"),
-        exact_avg_from_parts(F.col("__w_sum"), F.col("__w_n"), 2).alias("avg_wind_speed"),
+        rounded_sum("__p", 1).alias("total_power_kw"),
+        rounded_avg("__p", 1).alias("avg_power_kw"),
+        rounded_avg("__w", 2).alias("avg_wind_speed"),
         F.round(F.col("__w_max"), 2).alias("max_wind_speed"),
-        exact_avg_from_parts(F.col("__f_sum"), F.col("__f_n"), 3).alias("avg_grid_freq_hz"),
+        rounded_avg("__f", 3).alias("avg_grid_freq_hz"),
         F.round(F.col("__f_min"), 3).alias("min_grid_freq_hz"),
         F.round(F.col("__f_max"), 3).alias("max_grid_freq_hz"),
         F.col("turbine_count"), F.col("running_count"),
@@ -109,7 +105,9 @@ def power_grid_stats(readings: DataFrame, time_col: str = "event_time", size: st
     """Per farm and window: power total and averages, wind, grid frequency, counts.
 
     ``readings`` must have NaN channels as NULL. Rows with a NULL time fall in
-    no window. ``turbine_count`` counts readings, as the sink defines it.
+    no window. ``turbine_count`` counts readings, as the sink defines it. Totals
+    and averages are exact and rounded once; a window with a value beyond a
+    billion gets those of double precision.
     With ``slide`` the windows overlap (size and slide as in ``F.window``).
     """
     if slide and not readings.isStreaming and duration_micros(size) % duration_micros(slide) == 0:
@@ -121,27 +119,26 @@ def power_grid_stats(readings: DataFrame, time_col: str = "event_time", size: st
 
 def _windows_of_panes(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
     """Sliding windows added up from panes as long as the slide: panes are repeated, readings are not."""
-    merge = {"_max": F.max, "_min": F.min}
-    parts = [c for c in panes.columns if c not in ("farm_id", "window")]
+    merged = [part for name in ("__p", "__w", "__f") for part in added_parts(name)]
+    merged += [F.max("__w_max").alias("__w_max"), F.min("__f_min").alias("__f_min"), F.max("__f_max").alias("__f_max"),
+               F.sum("turbine_count").alias("turbine_count"), F.sum("running_count").alias("running_count")]
     steps = F.explode(F.sequence(F.lit(0), F.lit(size_us // slide_us - 1)))
     start = F.unix_micros("window.start") - F.col("__step") * F.lit(slide_us)
     window = F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + F.lit(size_us)).alias("end"))
     return (panes.withColumn("__step", steps).withColumn("window", window).groupBy("farm_id", "window")
-            .agg(*[merge.get(c[-4:], F.sum)(c).alias(c) for c in parts]))
+            .agg(*merged))
 
 
 def turbine_window_stats(readings: DataFrame, size: str = "30 seconds") -> DataFrame:
     """Per turbine and window: readings, average power and vibration, peaks."""
-    vib = F.col("nacelle_vibration_mm_s")
     aggs = [F.count(F.lit(1)).alias("readings"),
-            F.sum(scaled(F.col(POWER), 1)).alias("__p_sum"), F.count(POWER).alias("__p_n"),
-            F.sum(scaled(vib, 3)).alias("__v_sum"), F.count(vib).alias("__v_n"),
-            F.max(vib).alias("__v_max"), F.max("bearing_temp_celsius").alias("__t_max")]
+            *sum_parts(POWER, "__p"), *sum_parts("nacelle_vibration_mm_s", "__v"),
+            F.max("nacelle_vibration_mm_s").alias("__v_max"), F.max("bearing_temp_celsius").alias("__t_max")]
     return (window_agg(readings, "turbine_id", "event_time", size, None, aggs)
             .select("turbine_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "readings",
-                    exact_avg_from_parts(F.col("__p_sum"), F.col("__p_n"), 1).alias("avg_power_kw"),
-                    exact_avg_from_parts(F.col("__v_sum"), F.col("__v_n"), 3).alias("avg_vibration"),
+                    rounded_avg("__p", 1).alias("avg_power_kw"),
+                    rounded_avg("__v", 3).alias("avg_vibration"),
                     F.round("__v_max", 3).alias("max_vibration"),
                     F.round("__t_max", 1).alias("max_bearing_temp")))
 

@@ -30,16 +30,19 @@ CLEAN_READINGS_SQL = (
 )
 
 
-def rounded_avg(c: str, d: int) -> str:
-    """Average of a d-decimal column, exact, half away from zero."""
-    s = f"sum(CAST(round({c} * {10 ** d}) AS BIGINT))"
-    n = f"count({c})"
-    return (f"CAST(CASE WHEN {n} > 0 THEN sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) "
+def _rounded(c: str, parts: str, d: int) -> str:
+    """The sum in whole millionths over ``parts``, rounded once to ``d`` decimals, half away from zero."""
+    s, half = f"sum(CAST(round({c} * 1000000) AS HUGEINT))", f"({parts} * {10 ** (6 - d)})"
+    return (f"CAST(CASE WHEN count({c}) > 0 THEN sign({s}) * ((2 * abs({s}) + {half}) // (2 * {half})) "
             f"/ {float(10 ** d)} END AS DOUBLE)")
 
 
+def rounded_avg(c: str, d: int) -> str:
+    return _rounded(c, f"count({c})", d)
+
+
 def rounded_sum(c: str, d: int) -> str:
-    return f"CAST(sum(CAST(round({c} * {10 ** d}) AS BIGINT)) / {float(10 ** d)} AS DOUBLE)"
+    return _rounded(c, "1", d)
 
 
 def window_start(seconds: int, shift: str = "0") -> str:

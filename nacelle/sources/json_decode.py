@@ -53,15 +53,17 @@ def _member(value: Column, parsed: Column, field: T.StructField) -> Column:
     """One decoded field. A string field holding a JSON object or array is NULL.
 
     Spark renders such a member as JSON text; only text that starts like an
-    object or array is parsed again to look up the member's JSON type.
+    object or array is parsed again to look up the member's JSON type. The test
+    is a branch of its own: Spark evaluates both sides of an AND beforehand if
+    one of them occurs several times.
     """
     raw = parsed[field.name]
     if not isinstance(field.dataType, T.StringType):
         return raw
-    suspicious = raw.startswith("{") | raw.startswith("[")
+    plain = raw.isNull() | ~(raw.startswith("{") | raw.startswith("["))
     member = F.variant_get(F.try_parse_json(value), f"$['{field.name}']", "variant")
     nested = F.schema_of_variant(member).rlike("^(OBJECT|ARRAY)")
-    return F.when(suspicious & F.coalesce(nested, F.lit(False)), F.lit(None).cast("string")).otherwise(raw)
+    return F.when(plain, raw).when(nested, F.lit(None).cast("string")).otherwise(raw)
 
 
 def decode(df: DataFrame, schema: T.StructType, value_col: str = "value",

@@ -53,6 +53,14 @@ def test_rounding_is_half_away_from_zero(spark):
     assert got["E"].avg_power_kw is None and got["E"].total_power_kw is None and got["E"].running_count == 0
 
 
+def test_one_absurd_reading_spares_all_other_windows(spark):
+    rows = [("C", 1, 0.04, 1.0, 50.0, "idle"), ("C", 2, 0.04, 1.0, 50.0, "idle"), ("D", 1, 1e30, 1e30, 1e30, "idle")]
+    for slide in (None, "15 seconds"):
+        got = {r.farm_id: r for r in windows.power_grid_stats(_readings(spark, rows), slide=slide).collect()}
+        assert (got["C"].total_power_kw, got["C"].avg_power_kw) == (0.1, 0.0)
+        assert (got["D"].total_power_kw, got["D"].max_wind_speed, got["D"].avg_grid_freq_hz) == (1e30, 1e30, 1e30)
+
+
 def test_sliding_puts_each_reading_in_four_windows(spark):
     df = _readings(spark)
     out = windows.power_grid_stats(df, size="2 minutes", slide="30 seconds")
