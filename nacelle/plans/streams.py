@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from nacelle.operators.coverage import COVERAGE_SCHEMA, fleet_coverage
 from nacelle.operators.udf_rules import register_rule
-from nacelle.schemas import ALERT_SCHEMA, ASSET_EVENT_SCHEMA, CONDITION_SCHEMA, POWER_GRID_SCHEMA
+from nacelle.schemas import ALERT_INPUT_SCHEMA, ALERT_SCHEMA, ASSET_EVENT_SCHEMA, CONDITION_SCHEMA, POWER_GRID_SCHEMA
 from nacelle.session import new_work_dir
 from nacelle.sources.sink_tables import conform
 from nacelle.sources.tables import read_table
@@ -22,6 +23,7 @@ from nacelle.streaming import jobs
 from nacelle.streaming.jobs import JobPaths
 from nacelle.streaming.landing import SLICE_COLUMN, land_feed, landed_once, slice_of
 from nacelle.streaming.transitions import stream_status_transitions as transitions_stream
+from nacelle.streaming.warnings import WARNING_SCHEMA, fault_warnings
 
 DEFAULT_SLICE_SECONDS = 300
 # What a row job takes per micro-batch when it catches up.
@@ -131,6 +133,22 @@ def alert_incidents(spark: SparkSession, data_dir: str, slice_seconds: int = DEF
     return _table(spark, paths.table("alert_incidents"), out.schema)
 
 
+def fleet_coverage_watch(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Stream which registered turbines of each farm sent nothing, for every 30 s of the clock."""
+    paths, landed = _deploy(spark, data_dir, "fleet-coverage", slice_seconds)
+    out = fleet_coverage(_feed(spark, landed), read_table(spark, data_dir, "fleet"))
+    _run(jobs.start_table_sink(out, paths.table("fleet_coverage"), paths.checkpoint("fleet_coverage")))
+    return _table(spark, paths.table("fleet_coverage"), COVERAGE_SCHEMA)
+
+
+def fault_warning_time(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Stream each fault with how many alerts its turbine raised in the half hour before, and when the first came."""
+    paths, landed = _deploy(spark, data_dir, "fault-warnings", slice_seconds)
+    out = fault_warnings(jobs.with_event_time(jobs.decoded(_feed(spark, landed), ALERT_INPUT_SCHEMA)))
+    _run(jobs.start_table_sink(out, paths.table("fault_warnings"), paths.checkpoint("fault_warnings")))
+    return _table(spark, paths.table("fault_warnings"), WARNING_SCHEMA)
+
+
 def stream_sliding_power_grid(spark: SparkSession, data_dir: str,
                               slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream closed 2-minute windows sliding every 30 s."""
@@ -218,7 +236,9 @@ def late_readings(landed: DataFrame, delay_seconds: float = 5.0, size_seconds: i
     decoded = jobs.decoded(landed, keep=jobs.ENVELOPE_KEEP + [SLICE_COLUMN])
     readings = jobs.with_event_time(decoded, None)
     readings = readings.filter(F.col("timestamp").isNotNull() & F.col("event_time").isNotNull())
-    per_slice = readings.groupBy(SLICE_COLUMN).agg(F.max("event_time").alias("slice_max"))
+    latest = readings.groupBy(SLICE_COLUMN).agg(F.max("event_time").alias("slice_max"))
+    # A slice without readings is a micro-batch too.
+    per_slice = landed.select(SLICE_COLUMN).distinct().join(latest, SLICE_COLUMN, "left")
     earlier = Window.orderBy(SLICE_COLUMN).rowsBetween(Window.unboundedPreceding, -2)
     marks = per_slice.withColumn(
         "watermark", F.max("slice_max").over(earlier) - F.make_interval(secs=F.lit(delay_seconds)))

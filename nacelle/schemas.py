@@ -74,6 +74,8 @@ ALERT_SCHEMA = struct(ALERT_FIELDS)
 
 # Topic names of the feed and of each output.
 FEED_TOPIC = "turbine-signals"
+# Topic of clock ticks: messages without a value that travel with a feed and show how late it is.
+CLOCK_TOPIC = "clock"
 SINK_TOPICS = {
     "condition-monitoring": CONDITION_FIELDS,
     "alerts": ALERT_FIELDS,

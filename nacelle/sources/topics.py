@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from nacelle.schemas import ENVELOPE_SCHEMA
+from nacelle.schemas import CLOCK_TOPIC, ENVELOPE_SCHEMA
 
 
 def kafka_stream(spark: SparkSession, bootstrap: str, topic: str,
@@ -43,3 +43,20 @@ def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def as_ticks(times: DataFrame) -> DataFrame:
+    """Clock ticks in the feed's envelope from a table or stream with a column ``ingest_time``."""
+    given = {"topic": F.lit(CLOCK_TOPIC), "partition": F.lit(0), "offset": F.lit(-1), "ingest_time": F.col("ingest_time")}
+    return times.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA])
+
+
+def with_clock(spark: SparkSession, feed: DataFrame, ticks_per_second: int = 1) -> DataFrame:
+    """A live feed and the wall clock as one stream.
+
+    Windows on arrival time close when something later arrives. With the
+    clock's ticks among the messages they close on time, also when the feed falls
+    silent. Decoding drops the ticks.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", ticks_per_second).load()
+    return feed.unionByName(as_ticks(ticks.select(F.col("timestamp").alias("ingest_time"))))

@@ -83,18 +83,16 @@ def power_grid_arrival_job(feed: DataFrame, size: str = "30 seconds", delay: str
     """Farm statistics per window of arrival time.
 
     ``clock='ingest_time'`` windows on the broker's arrival stamp of each
-    message, and any later message closes a window, also one without a
-    reading; ``clock='processing_time'`` on the wall clock of the micro-batch
+    message; ``clock='processing_time'`` on the wall clock of the micro-batch
     that handles it (Spark's clock is constant within a batch, so a window
-    holds whole batches, and it closes only when a later batch arrives).
+    holds whole batches). Any later message closes a window, also one without a
+    reading: with ``sources.topics.with_clock`` windows close on time even if the
+    feed falls silent.
     """
     if clock == "processing_time":
-        readings = decoded(feed).withColumn("proc_time", F.current_timestamp()).withWatermark("proc_time", delay)
-        time_col = "proc_time"
-    else:
-        readings = decoded(feed.withWatermark("ingest_time", delay))
-        time_col = "ingest_time"
-    return windows.power_grid_stats(readings.filter(F.col("timestamp").isNotNull()), time_col=time_col, size=size)
+        feed = feed.withColumn("ingest_time", F.current_timestamp())
+    readings = decoded(feed.withWatermark("ingest_time", delay))
+    return windows.power_grid_stats(readings.filter(F.col("timestamp").isNotNull()), time_col="ingest_time", size=size)
 
 
 def distinct_turbines_job(feed: DataFrame, size: str = "30 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -176,30 +174,6 @@ def start_table_publisher(spark, table_path: str, schema, checkpoint: str, folde
     return start_topic_sink(committed, checkpoint, folder=folder, kafka_options=kafka_options, once=once)
 
 
-def start_upsert_sink(df: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Write updated window rows of every micro-batch under ``batch_id=<n>``.
-
-    Used where a window must appear before any later row closes it: the
-    stream runs in update mode, and the table's current view keeps, for each
-    window, the row of the latest batch (see ``latest_windows``). A replayed
-    batch writes the same rows again, which that view absorbs.
-    """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{table_path}/batch_id={batch_id}")
-
-    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def latest_windows(table: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the row written by the latest micro-batch."""
-    value_cols = [c for c in table.columns if c not in keys and c != "batch_id"]
-    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
-
-
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over the progress that the session keeps."""
     total = 0

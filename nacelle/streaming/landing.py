@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from nacelle.schemas import ENVELOPE_FIELDS
 from nacelle.session import ensure_checkpoint_root, new_work_dir
+from nacelle.sources.topics import as_ticks
 
 SLICE_COLUMN = "slice"
 # Folders with a landed feed, by the files that it was read from.
@@ -39,20 +40,22 @@ def land_feed(spark: SparkSession, feed: DataFrame, path: str, slice_seconds: in
     _order_files(spark, path, slice_seconds)
 
 
-def with_end_of_feed(feed: DataFrame, after: str = "1 day") -> DataFrame:
-    """``feed`` and one message without a value that arrives ``after`` the last one.
+def with_replayed_clock(feed: DataFrame, every_seconds: int = 30, after: str = "1 day") -> DataFrame:
+    """``feed`` with the ticks of the clock that ran beside it, and a last one ``after`` its last message.
 
-    A window on arrival time closes when a later message arrives. On a live
-    topic there is always one; a finite replay needs this one to close its last
-    windows. Decoding drops it like any message without a reading.
+    A window on arrival time closes when something later arrives. On a live
+    topic there is always the clock; a replay needs its ticks, the last of
+    which closes the last windows. Decoding drops them like any message
+    without a reading.
     """
-    last = feed.agg(F.max("ingest_time").alias("last")).filter("last is not null")
-    end = {"topic": F.lit(None), "partition": F.lit(0), "offset": F.lit(-1), "ingest_time": F.col("last") + F.expr(f"INTERVAL {after}")}
-    return feed.unionByName(last.select(*[end.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in feed.schema]))
+    ends = feed.agg(F.min("ingest_time").alias("first"), F.max("ingest_time").alias("last")).filter("last is not null")
+    steps = F.sequence(F.floor(F.unix_seconds("first") / every_seconds), F.floor(F.unix_seconds("last") / every_seconds))
+    times = F.concat(F.transform(steps, lambda k: F.timestamp_seconds(k * every_seconds)), F.array(F.col("last") + F.expr(f"INTERVAL {after}")))
+    return feed.unionByName(as_ticks(ends.select(F.explode(times).alias("ingest_time"))))
 
 
 def landed_once(spark: SparkSession, feed: DataFrame, slice_seconds: int) -> str:
-    """Folder of the landed ``feed`` with its end, written once for all replays of the same files.
+    """Folder of the landed ``feed`` with its clock, written once for all replays of the same files.
 
     ``feed`` is a table as read from its files. It is landed anew if a file
     has changed since.
@@ -62,7 +65,7 @@ def landed_once(spark: SparkSession, feed: DataFrame, slice_seconds: int) -> str
     key = (ensure_checkpoint_root(spark), tuple(sorted(feed.inputFiles())), version, slice_seconds)
     if key not in _landed or not _file_system(spark, _landed[key]).exists(_path(spark, _landed[key])):
         folder = new_work_dir(spark, "landed-feed")
-        land_feed(spark, with_end_of_feed(feed), folder, slice_seconds)
+        land_feed(spark, with_replayed_clock(feed), folder, slice_seconds)
         _landed[key] = folder
     return _landed[key]
 

@@ -10,10 +10,13 @@ from pyspark.sql import Window, functions as F
 
 from conftest import data_dir, rows_of
 from nacelle.operators import condition, transitions, windows
+from nacelle.operators.coverage import fleet_coverage
 from nacelle.plans import feed, streams
-from nacelle.sources.topics import folder_stream
+from nacelle.schemas import ENVELOPE_SCHEMA, POWER_GRID_SCHEMA
+from nacelle.sources.topics import folder_stream, with_clock
 from nacelle.streaming import jobs
-from nacelle.streaming.landing import SLICE_COLUMN, land_feed
+from nacelle.streaming.landing import SLICE_COLUMN, land_feed, with_replayed_clock
+from nacelle.streaming.transitions import stream_status_transitions
 
 T0 = dt.datetime(2024, 1, 1)
 SMALL = data_dir("sf0.001")
@@ -132,8 +135,8 @@ def test_a_feed_is_landed_once_until_its_files_change(spark, tmp_path):
     assert streams.landed_feed(spark, str(tmp_path)) == first
     second = store([1, 2, 3])
     assert second != first
-    # Three messages, and the one that ends the feed.
-    assert spark.read.parquet(second).count() == 4
+    # Three messages, the clock's tick of their window, and the one that ends the feed.
+    assert spark.read.parquet(second).count() == 5
 
 
 def test_fanout_counts_match_each_job(spark):
@@ -225,16 +228,101 @@ def test_a_failing_sink_leaves_the_other_sinks_whole(spark):
     assert spark.read.parquet(paths.table("asset_events")).count() == condition.asset_events(decoded).count()
 
 
-def test_processing_time_windows_hold_every_reading(spark):
-    from nacelle.session import new_work_dir
-    from nacelle.streaming.jobs import JobPaths
-    paths = JobPaths(new_work_dir(spark, "proc-time"))
-    land_feed(spark, spark.read.parquet(f"{SMALL}/signal_feed.parquet"), f"{paths.root}/landed", streams.DEFAULT_SLICE_SECONDS)
-    out = jobs.power_grid_arrival_job(folder_stream(spark, f"{paths.root}/landed"), clock="processing_time")
-    jobs.start_upsert_sink(out, paths.table("t"), paths.checkpoint("t")).awaitTermination()
-    latest = jobs.latest_windows(spark.read.parquet(paths.table("t")), ["farm_id", "window_start"])
-    timed = feed.json_decode_readings(spark, SMALL).filter(F.col("timestamp").isNotNull()).count()
-    assert latest.agg(F.sum("turbine_count")).first()[0] == timed
+@pytest.mark.parametrize("clock", ["ingest_time", "processing_time"])
+def test_windows_close_on_the_clock_without_a_later_message(spark, clock):
+    import time
+
+    root = tempfile.mkdtemp(prefix="clock-")
+    now = dt.datetime.now(dt.timezone.utc)
+    _messages(spark, range(20), 0).withColumn("ingest_time", F.lit(now)).coalesce(1).write.parquet(f"{root}/landed")
+    feed_with_clock = with_clock(spark, folder_stream(spark, f"{root}/landed"))
+    out = jobs.power_grid_arrival_job(feed_with_clock, size="3 seconds", delay="1 second", clock=clock)
+    query = jobs.start_table_sink(out, f"{root}/table", f"{root}/checkpoint", once=False, processing_time="1 second")
+    table, until = spark.read.schema(POWER_GRID_SCHEMA), time.monotonic() + 120
+    try:
+        while not (rows := table.parquet(f"{root}/table").collect() if os.path.isdir(f"{root}/table/_spark_metadata") else []):
+            assert query.isActive and time.monotonic() < until
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert [r.turbine_count for r in rows] == [20]
+
+
+def test_coverage_equals_a_plain_count(spark):
+    fleet = spark.createDataFrame([("W-1", "A"), ("w-2 ", "A"), ("W-3", "B")], "turbine_id string, farm_id string")
+    said = [(0, " w-1"), (10, "W-1"), (40, "W-2"), (40, "W-9"), (125, "W-1")]
+    rows = [("k", json.dumps({"turbine_id": who, "farm_id": "B"}), "t", 0, k, T0 + dt.timedelta(seconds=at)) for k, (at, who) in enumerate(said)]
+    rows += [("k", bad, "t", 0, 90, T0 + dt.timedelta(seconds=at)) for bad, at in ((None, 2), ("oops", 3), ('{"turbine_id": " "}', 151))]
+    messages = with_replayed_clock(spark.createDataFrame(rows, ENVELOPE_SCHEMA), every_seconds=30)
+    last = T0 + dt.timedelta(seconds=180)
+    got = sorted((r.farm_id, int((r.window_start - T0).total_seconds()), r.registered, r.reporting, r.silent)
+                 for r in fleet_coverage(messages, fleet).collect() if r.window_end <= last)
+    reporting = {("A", 0): ["W-1"], ("A", 30): ["w-2 "], ("A", 120): ["W-1"]}
+    farms = {"A": ["W-1", "w-2 "], "B": ["W-3"]}
+    assert got == [(farm, at, len(ids), len(reporting.get((farm, at), [])), [i for i in ids if i not in reporting.get((farm, at), [])])
+                   for farm, ids in farms.items() for at in range(0, 180, 30)]
+
+
+def test_streamed_coverage_equals_batch(spark):
+    streamed = streams.fleet_coverage_watch(spark, SMALL)
+    messages = with_replayed_clock(spark.read.parquet(f"{SMALL}/signal_feed.parquet"))
+    end = spark.read.parquet(f"{SMALL}/signal_feed.parquet").agg(F.max("ingest_time")).first()[0] + dt.timedelta(minutes=1)
+    batch = fleet_coverage(messages, spark.read.parquet(f"{SMALL}/fleet.parquet")).filter(F.col("window_end") <= F.lit(end))
+    assert rows_of(streamed) == rows_of(batch)
+    assert streamed.filter("reporting > 0").count() > 0
+
+
+def test_fault_warnings_equal_a_join_of_the_finished_feed(spark):
+    folder = data_dir("sf0.01")
+    got = {(r.turbine_id, r.fault_time): (r.warnings, r.first_warning) for r in streams.fault_warning_time(spark, folder).collect()}
+    readings = jobs.with_event_time(jobs.decoded(spark.read.parquet(f"{folder}/signal_feed.parquet")), None).filter("event_time is not null and turbine_id is not null")
+    last = readings.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=5)
+    alerts = {}
+    for r in condition.anomaly_alerts(readings.withColumn("timestamp", F.col("event_time").cast("string"))).select("turbine_id", F.to_timestamp("original_ts").alias("at")).collect():
+        alerts.setdefault(r.turbine_id, set()).add(r["at"])
+    expected = {}
+    for r in readings.filter("status = 'fault'").select("turbine_id", "event_time").distinct().collect():
+        before = [at for at in alerts.get(r.turbine_id, ()) if r.event_time - dt.timedelta(minutes=30) <= at < r.event_time]
+        if r.event_time <= last:
+            expected[r.turbine_id, r.event_time] = (len(before), min(before, default=None))
+    assert len(expected) > 10 and any(n for n, _ in expected.values()) and not all(n for n, _ in expected.values())
+    assert got.keys() <= expected.keys() and len(got) >= 0.9 * len(expected)
+    assert sum(got[k] == expected[k] for k in got) >= 0.9 * len(got)
+
+
+def test_silent_turbines_leave_the_state(spark):
+    root = tempfile.mkdtemp(prefix="forget-")
+    statuses = [(0, "T1", "running"), (1, "T1", "idle"), (2, "T2", "running"), (90, "T2", "fault"), (91, "T1", "running"), (200, "T2", "idle"), (300, "T2", "idle")]
+    for k, (minute, turbine, status) in enumerate(statuses):
+        value = json.dumps({"turbine_id": turbine, "status": status, "timestamp": (T0 + dt.timedelta(minutes=minute)).isoformat() + "Z"})
+        land_feed(spark, spark.createDataFrame([(turbine, value, "t", 0, k, T0 + dt.timedelta(minutes=minute))], ENVELOPE_SCHEMA), f"{root}/landed")
+    readings = jobs.with_event_time(jobs.decoded(folder_stream(spark, f"{root}/landed")))
+    query = jobs.start_table_sink(stream_status_transitions(readings, forget_after="2 hours"), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    got = sorted((r.turbine_id, r.previous_status, r.status) for r in spark.read.parquet(f"{root}/table").collect())
+    assert got == [("T1", "idle", "running"), ("T1", "running", "idle"), ("T2", "fault", "idle"), ("T2", "running", "fault")]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_register_versions_apply_by_arrival(spark):
+    from nacelle.streaming.enrichment import enriched_table, publish_register, start_enrichment
+
+    root = tempfile.mkdtemp(prefix="register-")
+    fleet = "turbine_id string, site_type string, rated_power_kw double, configured_status string, bearing_degradation boolean"
+    publish_register(spark.createDataFrame([("T1", "offshore", 100.0, "running", True)], fleet), f"{root}/register")
+    _messages(spark, [0, 1], 1).write.parquet(f"{root}/landed")
+    query = start_enrichment(folder_stream(spark, f"{root}/landed"), f"{root}/register", f"{root}/table", f"{root}/checkpoint", processing_time="0 seconds")
+    try:
+        query.processAllAvailable()
+        publish_register(spark.createDataFrame([("T1", "offshore", 200.0, "running", True)], fleet), f"{root}/register", T0 + dt.timedelta(minutes=3))
+        publish_register(spark.createDataFrame([("T2", "onshore", 1.0, "running", True)], fleet), f"{root}/register", T0 + dt.timedelta(minutes=5))
+        for minute in (2, 3, 5):
+            _messages(spark, [minute], minute).write.mode("append").parquet(f"{root}/landed")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(((r.offset, r.rated_power_kw) for r in enriched_table(spark, f"{root}/table").collect()))
+    assert got == [(100, 100.0), (101, 100.0), (200, 100.0), (300, 200.0), (500, None)]
 
 
 def test_stop_mid_run_and_restart_loses_and_repeats_nothing(spark, deployed):
