@@ -23,7 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from nacelle.llm.work import python_ready
 
 
-WORD = re.compile(r"\w+")
+# Scripts that are written without spaces: Thai to Khmer, kana, and Chinese characters. Each of their signs is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
 ROLL = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -46,18 +48,21 @@ def _windows(ids: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     return keys
 
 
-def _shingles(ids: np.ndarray, shingle_words: int) -> set[tuple]:
-    return {tuple(x) for x in np.lib.stride_tricks.sliding_window_view(ids, min(shingle_words, len(ids))).tolist()}
+def _shingles(ids: np.ndarray, width: int) -> set[tuple]:
+    return {tuple(x) for x in np.lib.stride_tricks.sliding_window_view(ids, width).tolist()}
 
 
 class ItemIndex:
-    """The shingles of one block of items, and the few of each that find it."""
+    """The shingles of one block of items, and the few of each that find it.
+
+    An item with fewer words than a shingle is one shingle of its own width.
+    """
 
     def __init__(self, items: list[tuple], shingle_words: int, threshold: float):
-        self.width, self.threshold = shingle_words, threshold
+        self.threshold = threshold
         self.vocabulary: dict[str, int] = {}
         self.items, self.ids = [], []
-        self.by_key: dict[int, list[int]] = {}
+        self.by_key: dict[int, dict[int, list[int]]] = {}  # of each width
         for item, text in items:
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)], np.int64)
             if not len(ids):
@@ -66,36 +71,38 @@ class ItemIndex:
             keys = np.unique(_windows(ids, np.arange(len(ids) - width + 1), width))
             largest = 1 << (len(keys) - 1).bit_length()
             needed = int((1 - threshold) * largest + 1e-9) + 1
+            found_by = self.by_key.setdefault(width, {})
             for key in keys[np.argsort(_mix(keys), kind="stable")[:needed]].tolist():
-                self.by_key.setdefault(key, []).append(len(self.items))
+                found_by.setdefault(key, []).append(len(self.items))
             self.items.append(item)
             self.ids.append(ids)
         self.filter = np.zeros(1 << 22, bool)
-        self.filter[(_mix(np.array(list(self.by_key), np.uint64)) >> np.uint64(42)).astype(np.int64)] = True
+        for found_by in self.by_key.values():
+            self.filter[(_mix(np.array(list(found_by), np.uint64)) >> np.uint64(42)).astype(np.int64)] = True
 
     def matches(self, text: str | None) -> list[tuple]:
         """``(item, containment)`` of every item that the text holds."""
-        words = words_of(text)
-        if not words or not self.items:
-            return []
+        words = words_of(text) if self.items else []
         known = self.vocabulary.get
         ids = np.array([known(w, 0) for w in words], np.int64)
-        width = min(self.width, len(ids))
-        # Only windows of words that occur in items can be one of their shingles.
         gaps = np.concatenate([[0], np.cumsum(ids == 0)])
-        at = np.flatnonzero(gaps[width:] == gaps[:-width])
-        keys = _windows(ids, at, width)
-        hits = keys[self.filter[(_mix(keys) >> np.uint64(42)).astype(np.int64)]]
-        candidates = {n for key in set(hits.tolist()) for n in self.by_key.get(key, ())}
-        if not candidates:
-            return []
-        windows = {tuple(ids[p:p + width].tolist()) for p in at.tolist()}
         found = []
-        for n in sorted(candidates):
-            shingles = _shingles(self.ids[n], self.width)
-            share = len(shingles & windows) / len(shingles)
-            if share >= self.threshold:
-                found.append((self.items[n], share))
+        for width, found_by in self.by_key.items():
+            if width > len(ids):
+                continue
+            # Only windows of words that occur in items can be one of their shingles.
+            at = np.flatnonzero(gaps[width:] == gaps[:-width])
+            keys = _windows(ids, at, width)
+            hits = keys[self.filter[(_mix(keys) >> np.uint64(42)).astype(np.int64)]]
+            candidates = {n for key in set(hits.tolist()) for n in found_by.get(key, ())}
+            if not candidates:
+                continue
+            windows = {tuple(ids[p:p + width].tolist()) for p in at.tolist()}
+            for n in sorted(candidates):
+                shingles = _shingles(self.ids[n], width)
+                share = len(shingles & windows) / len(shingles)
+                if share >= self.threshold:
+                    found.append((self.items[n], share))
         return found
 
 
@@ -115,9 +122,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     An item is held if at least ``threshold`` of its distinct shingles are in
     the document, wherever they stand. Letter case and punctuation do not
-    count. A text with fewer words than a shingle is one shingle, so it only
-    equals another whole text. Texts without words, null ones included, match
-    nothing; empty tables give an empty result; repeated rows repeat theirs.
+    count. An item with fewer words than a shingle is held if its words stand in
+    the document in a row. In scripts without spaces each sign is a word. Texts
+    without words, null ones included, match nothing; empty tables give an empty result; repeated rows repeat theirs.
     The benchmark is the query set: it is sent to the tasks in blocks of
     ``block_bytes``, each of which scans the documents.
     """

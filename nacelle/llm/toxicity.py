@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from nacelle.llm.work import python_ready, written
 
 WORD = re.compile(r"\w+")
-QUOTES = "\"“”„«»‘’"
+# Quotations that close on their line. An apostrophe between letters closes none.
+QUOTATION = re.compile(r'''"[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»|(?<!\w)‘(?:[^‘’\n]|(?<=\w)’(?=\w))*’''')
 # Words that report speech, and words that address somebody, in English, German, French and Spanish.
 REPORTING = frozenset("""said says saying wrote writes called calls quote quoted quoting term word words slur
     sagte sagt schrieb nannte wort zitat dit écrit appelé mot citation dijo dice escribió llamó palabra cita""".split())
@@ -126,7 +128,9 @@ class Lexicon:
     def features(self, text: str | None) -> list[float]:
         """How much abuse a text holds: by weight, context, density and variety of its hits.
 
-        A misspelt term counts by its weight as a share of the term's.
+        A misspelt term counts by its weight as a share of the term's. Quoted
+        hits count among all hits and again on their own, so that quoting lowers
+        a score only as far as the labelled texts show it.
         """
         words, memo = WORD.findall((text or "").lower()), self.memo
         if len(memo) > MEMO_WORDS:
@@ -137,23 +141,20 @@ class Lexicon:
         hits = [(at, memo[word]) for at, word in enumerate(words) if memo[word]]
         if not hits:
             return [0.0] * FEATURES
-        spans = list(WORD.finditer(text.lower()))
-        direct = quoted = addressed = count = 0.0
-        quotes_before = 0
-        read = 0
+        lower = text.lower()
+        spans, quotations = list(WORD.finditer(lower)), [m.span() for m in QUOTATION.finditer(lower)]
+        total = quoted = addressed = count = 0.0
         for at, (edits, term) in hits:
             start = spans[at].start()
-            quotes_before += sum(text.count(q, read, start) for q in QUOTES)
-            read = start
+            before = bisect_right(quotations, (start, len(lower))) - 1
             window = words[max(0, at - CONTEXT_WORDS):at + CONTEXT_WORDS + 1]
             weight = self.weight(words[at], edits, term)
             count += min(1.0, weight / self.terms[term][2])
-            if quotes_before % 2 or not REPORTING.isdisjoint(window):
+            total += weight
+            if before >= 0 and start < quotations[before][1] or not REPORTING.isdisjoint(window):
                 quoted += weight
-            else:
-                direct += weight
             addressed += not ADDRESS.isdisjoint(window)
-        return [math.log1p(direct), math.log1p(quoted), math.log1p(addressed), math.log1p(100.0 * count / len(words)),
+        return [math.log1p(total), math.log1p(quoted), math.log1p(addressed), math.log1p(100.0 * count / len(words)),
                 math.log1p(count), float(len({term for _, (_, term) in hits}) > 1)]
 
 
@@ -250,7 +251,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn lexicon and weights from at most ``max_per_class`` labelled texts of each class.
 
     The sample is chosen by a hash of the id, so it is the same on every run.
-    Rows with a null label, id or text teach nothing. Without texts of both
+    Rows with a null label, id or text teach nothing; repeated rows teach as
+    often as they occur; other columns are ignored. Without texts of both
     classes there is nothing to learn, and every score is the same.
     """
     python_ready()

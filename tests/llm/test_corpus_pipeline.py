@@ -22,3 +22,18 @@ def test_stages_return_documents_and_take_empty_tables(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, FOLDER).columns == docs.columns, name
         assert stage(spark, docs, FOLDER).count() == 0
+
+
+def test_each_row_counts_whatever_its_id(spark):
+    docs = table(spark, FOLDER, "documents")
+    texts = [f"{name} " + " ".join(f"{name}{k}" for k in range(80)) for name in ("river", "garden", "music")]
+    item = table(spark, FOLDER, "benchmark").filter("text is not null").first()["text"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, item), (None, item), (8, None)]
+    odd = docs.limit(0).unionByName(spark.createDataFrame(rows, "doc_id bigint, text string"), allowMissingColumns=True)
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["near-duplicates"](spark, odd, FOLDER)
+    assert sorted(r["text"] or "" for r in kept.collect()) == sorted([*texts, item, ""])
+    clean = stages["benchmark decontamination"](spark, odd, FOLDER)
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in clean.collect()) == sorted((i or 0, t or "") for i, t in rows if t != item)
+    for name in ("toxicity", "quality rules"):
+        assert stages[name](spark, odd, FOLDER).filter("text is not null").count() >= 5, name

@@ -55,17 +55,27 @@ def test_profile_of_odd_rows(spark):
 
 
 def slow_leaks(docs, items):
-    def shingles(text):
+    def shingles(text, width):
         words = words_of(text)
-        return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+        return {tuple(words[k:k + width]) for k in range(len(words) - width + 1)}
     found = set()
     for item, text in items:
+        width = min(5, len(words_of(text)))
         for doc, body in docs:
-            if shingles(text) and len(shingles(text) & shingles(body)) >= 0.8 * len(shingles(text)):
+            if width and len(shingles(text, width) & shingles(body, width)) >= 0.8 * len(shingles(text, width)):
                 found.add((doc, item))
     return found
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [("france", "The capital of France"), ("sky", "天空为什么是蓝色的"), ("one", "xylophone")]
+    docs = [(1, "what is the capital of France is asked here often"), (2, "the capital of all France"), (3, "老师问：天空为什么是蓝色的？学生想了想。"),
+            (4, "天空是蓝色的"), (5, "a Xylophone!"), (6, "the capital of France")]
+    got = contained_items(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    assert sorted((r[0], r[1]) for r in got.collect()) == [(1, "france"), (3, "sky"), (5, "one"), (6, "france")]
+    assert words_of("Voilà 天空 ok") == ["voilà", "天", "空", "ok"]
+
+
 def test_leaks_equal_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{k}" for k in range(60)]
@@ -115,6 +125,23 @@ def test_misspellings_are_found_after_plurals_and_clean_quotations(spark):
     assert min(scores[w] for w in ("idiot", "idoit", "idiits")) >= 0.7 and max(scores["artist"], scores["idiom"]) < 0.3, scores
 
 
+def test_only_real_quotations_are_quoted():
+    # All texts are made up for this test.
+    lexicon = Lexicon([("idiot", False, 3.0)])
+    quoted = {text: lexicon.features(text)[1] > 0 for text in (
+        "I don’t know. You idiot", "the dogs’ idiot", "an open “ mark and idiot", "a 6\" idiot\nand 7\"", "rock ’n’ roll idiot",
+        "the label “idiot” hurts", "the label ‘don’t be an idiot’ hurts", 'the label "idiot" hurts', "„du idiot“", "« idiot »", "İİİİ “x” idiot", "İİİİ “idiot”")}
+    assert list(quoted.values()) == [False] * 5 + [True] * 5 + [False, True], quoted
+
+
+def test_an_apostrophe_changes_no_verdict(spark):
+    docs = table(spark, FOLDER, "documents")
+    model = fit_toxicity(docs, table(spark, FOLDER, "labels"))
+    rows = docs.select(*[(model.score(F.concat(F.lit(start), "text")) >= 0.7).alias(name)
+                         for name, start in (("plain", ""), ("apostrophe", "I don’t know. "))]).collect()
+    assert sum(r["plain"] for r in rows) > 20 and sum(r["plain"] != r["apostrophe"] for r in rows) <= 1
+
+
 def test_toxicity_on_held_out_labels(spark):
     labels = table(spark, FOLDER, "labels").select("doc_id", "toxic")
     scored = toxicity_scores(spark, FOLDER)
