@@ -1,6 +1,10 @@
 """From raw documents to token ids: filters, one document per near-duplicate group, decontamination, encoding.
 
     run(spark, data_dir)   # data_dir holds documents, labels and benchmark
+
+Every stage takes rows with nulls in any column, repeated rows and empty tables.
+The filters judge each row by its text alone, a null text like an empty one, and
+return the columns they were given.
 """
 
 from __future__ import annotations
@@ -30,15 +34,17 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of every near-duplicate group, whatever the ids: null and repeated ones stand for documents of their own."""
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, id_col="__row", shingle_words=3, max_distance=2)
+    return rows.join(groups.filter("__row = component_id").select("__row"), "__row", "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contained_items(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("__text", F.xxhash64("text"))
+    leaks = contained_items(rows, table(spark, data_dir, "benchmark"), id_col="__text").select("__text").distinct()
+    return rows.join(leaks, "__text", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
