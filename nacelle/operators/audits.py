@@ -14,10 +14,28 @@ from nacelle.functions.rules import SeverityThresholds, severity
 
 
 class Check:
-    """A named check: how many rows it looked at and how many failed."""
+    """A named check: how many rows it looked at and how many failed.
 
-    def __init__(self, name: str, rows_checked: Column, violations: Column, share: Column | None = None):
+    A check on the whole table instead wants a number of rows or values:
+    ``hits`` counts the rows of which it wants one, ``members`` names the column
+    of which it wants two different values.
+    """
+
+    def __init__(self, name: str, rows_checked: Column, violations: Column, share: Column | None = None,
+                 hits: Column | None = None, members: str | None = None):
         self.name, self.rows_checked, self.violations, self.share = name, rows_checked, violations, share
+        self.hits, self.members = hits, members
+
+    @property
+    def wanted(self) -> int:
+        return 2 if self.members else int(self.hits is not None)
+
+    def parts(self, k: int) -> list[Column]:
+        """Aggregates of a part of a table that add up to the check of the whole; ``k`` numbers their names."""
+        if self.members:
+            return [F.collect_set(self.members).alias(f"members{k}")]
+        count = self.violations.alias(f"violations{k}") if self.hits is None else self.hits.alias(f"hits{k}")
+        return [self.rows_checked.alias(f"rows{k}"), count]
 
 
 def _n() -> Column:
@@ -25,7 +43,7 @@ def _n() -> Column:
 
 
 def non_empty() -> Check:
-    return Check("non_empty", _n(), F.when(_n() == 0, 1).otherwise(0))
+    return Check("non_empty", _n(), F.when(_n() == 0, 1).otherwise(0), hits=_n())
 
 
 def present(field: str) -> Check:
@@ -34,7 +52,7 @@ def present(field: str) -> Check:
 
 def at_least_two(field: str, name: str) -> Check:
     distinct = F.count_distinct(F.col(field))
-    return Check(name, distinct, F.when(distinct >= 2, 0).otherwise(1))
+    return Check(name, distinct, F.when(distinct >= 2, 0).otherwise(1), members=field)
 
 
 def run_checks(df: DataFrame, checks: list[Check], with_share: bool = False) -> DataFrame:
@@ -69,40 +87,48 @@ def audit_readings(readings: DataFrame) -> DataFrame:
     return run_checks(readings, [non_empty()] + [present(f) for f in READING_REQUIRED])
 
 
-def audit_condition(rows: DataFrame, thresholds: SeverityThresholds = SeverityThresholds()) -> DataFrame:
+def condition_checks(thresholds: SeverityThresholds = SeverityThresholds()) -> list[Check]:
     """Condition table: non-empty, required fields, severity recomputes, two or more turbines."""
     expected = severity(F.col("nacelle_vibration_mm_s"), F.col("bearing_temp_celsius"), thresholds)
     sev_bad = F.count_if(F.col("severity").isNull() | (F.col("severity") != expected))
-    checks = ([non_empty()] + [present(f) for f in CONDITION_REQUIRED]
-              + [Check("severity_matches", _n(), sev_bad), at_least_two("turbine_id", "at_least_two_turbines")])
-    return run_checks(rows, checks)
+    return ([non_empty()] + [present(f) for f in CONDITION_REQUIRED]
+            + [Check("severity_matches", _n(), sev_bad), at_least_two("turbine_id", "at_least_two_turbines")])
+
 
+def audit_condition(rows: DataFrame, thresholds: SeverityThresholds = SeverityThresholds()) -> DataFrame:
+    return run_checks(rows, condition_checks(thresholds))
 
-def audit_alerts(rows: DataFrame, turbine: str = "WTG-NA-007", vibration: float = 2.5,
-                 temperature: float = 60.0) -> DataFrame:
+
+def alert_checks(turbine: str = "WTG-NA-007", vibration: float = 2.5, temperature: float = 60.0) -> list[Check]:
     """Alerts table: non-empty, required fields, every alert elevated, the named turbine present."""
     vib = F.coalesce(F.col("nacelle_vibration_mm_s"), F.lit(0.0))
     temp = F.coalesce(F.col("bearing_temp_celsius"), F.lit(0.0))
     not_elevated = F.count_if(~((vib > vibration) | (temp > temperature)))
     named = F.count_if(F.col("turbine_id") == F.lit(turbine))
-    checks = ([non_empty()] + [present(f) for f in ALERT_REQUIRED]
-              + [Check("elevated", _n(), not_elevated),
-                 Check("named_turbine", _n(), F.when(named > 0, 0).otherwise(1),
-                       share=F.when(_n() > 0, named / _n()))])
-    return run_checks(rows, checks, with_share=True)
+    return ([non_empty()] + [present(f) for f in ALERT_REQUIRED]
+            + [Check("elevated", _n(), not_elevated),
+               Check("named_turbine", _n(), F.when(named > 0, 0).otherwise(1),
+                     share=F.when(_n() > 0, named / _n()), hits=named)])
+
+
+def audit_alerts(rows: DataFrame, turbine: str = "WTG-NA-007") -> DataFrame:
+    return run_checks(rows, alert_checks(turbine), with_share=True)
 
 
-def audit_power(rows: DataFrame, low: float = 49.8, high: float = 50.2, tolerance: float = 0.2) -> DataFrame:
+def power_checks(low: float = 49.8, high: float = 50.2, tolerance: float = 0.2) -> list[Check]:
     """Power table: non-empty, fields, positive counts, totals match averages, 50 Hz, two farms."""
     total, avg, count = F.col("total_power_kw"), F.col("avg_power_kw"), F.col("turbine_count")
     comparable = total.isNotNull() & avg.isNotNull() & F.coalesce(count > 0, F.lit(False))
     expected = avg * count
     off = F.abs(total - expected) >= F.lit(tolerance) * F.abs(expected) + F.lit(1.0)
     freq = F.col("avg_grid_freq_hz")
-    checks = ([non_empty()] + [present(f) for f in POWER_REQUIRED]
-              + [Check("count_positive", _n(), F.count_if(count.isNull() | (count <= 0))),
+    return ([non_empty()] + [present(f) for f in POWER_REQUIRED]
+            + [Check("count_positive", _n(), F.count_if(count.isNull() | (count <= 0))),
                  Check("total_consistent", F.count_if(comparable), F.count_if(comparable & off)),
                  Check("freq_in_band", F.count_if(freq.isNotNull()),
                        F.count_if(freq.isNotNull() & ~((freq > low) & (freq < high)))),
                  at_least_two("farm_id", "at_least_two_farms")])
-    return run_checks(rows, checks)
+
+
+def audit_power(rows: DataFrame) -> DataFrame:
+    return run_checks(rows, power_checks())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from nacelle.functions.timestamps import parse_event_time, parse_utc, utc_day
-from nacelle.operators import condition, corrections
+from nacelle.operators import condition, corrections, members
 from nacelle.operators.archive import archive_feed
 from nacelle.operators.maintenance import attach_open_orders
 from nacelle.plans import sql_parts as q
@@ -99,6 +99,12 @@ def inspect_messages(messages: DataFrame, high_vibration: float = 5.0) -> DataFr
         F.coalesce(vib > high_vibration, F.lit(False)).alias("high_vibration"))
 
 
+def topic_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member that the messages of the feed and of the output topics have, with types and frequency."""
+    topics = [read_table(spark, data_dir, name).select("topic", "value") for name in ("signal_feed", "sink_messages")]
+    return members.topic_members(topics[0].union(topics[1]))
+
+
 def topic_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the feed and of the output topics, inspected schemaless."""
     cols = ["msg_key", "value", "topic", "partition", "offset"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from nacelle.operators.audits import alert_checks, condition_checks, power_checks
 from nacelle.operators.coverage import COVERAGE_SCHEMA, fleet_coverage
 from nacelle.operators.udf_rules import register_rule
 from nacelle.schemas import ALERT_INPUT_SCHEMA, ALERT_SCHEMA, ASSET_EVENT_SCHEMA, CONDITION_SCHEMA, POWER_GRID_SCHEMA
@@ -20,6 +21,7 @@ from nacelle.sources.sink_tables import conform
 from nacelle.sources.tables import read_table
 from nacelle.sources.topics import folder_stream
 from nacelle.streaming import jobs
+from nacelle.streaming.audited import audit_of_run, start_audited_sink
 from nacelle.streaming.jobs import JobPaths
 from nacelle.streaming.landing import SLICE_COLUMN, land_feed, landed_once, slice_of
 from nacelle.streaming.transitions import stream_status_transitions as transitions_stream
@@ -149,6 +151,26 @@ def fault_warning_time(spark: SparkSession, data_dir: str, slice_seconds: int =
     return _table(spark, paths.table("fault_warnings"), WARNING_SCHEMA)
 
 
+def hourly_grid_report(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Stream each farm's hour for the grid operator: peak output, lowest frequency, excursions."""
+    paths, landed = _deploy(spark, data_dir, "hourly-grid", slice_seconds)
+    out = jobs.hourly_grid_job(_feed(spark, landed))
+    _run(jobs.start_table_sink(out, paths.table("hourly_grid"), paths.checkpoint("hourly_grid")))
+    return _table(spark, paths.table("hourly_grid"), out.schema)
+
+
+def audited_live_run(spark: SparkSession, data_dir: str, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Run three live jobs that audit their tables while they write them; all checks of the run."""
+    paths, landed = _deploy(spark, data_dir, "audited-run", slice_seconds)
+    sinks = {"condition_monitoring": (jobs.condition_monitoring_job(_feed(spark, landed, by_slice=False)), CONDITION_SCHEMA, condition_checks()),
+             "alerts": (jobs.anomaly_alerts_job(_feed(spark, landed, by_slice=False)), ALERT_SCHEMA, alert_checks()),
+             "power_grid_stats": (jobs.power_grid_arrival_job(_feed(spark, landed)), POWER_GRID_SCHEMA, power_checks())}
+    _run(*[start_audited_sink(conform(out, schema), checks, paths.table(name), paths.table(f"{name}-audit"), paths.checkpoint(name))
+           for name, (out, schema, checks) in sinks.items()])
+    audits = [audit_of_run(spark, checks, paths.table(f"{name}-audit")).select(F.lit(name).alias("sink"), "*") for name, (_, _, checks) in sinks.items()]
+    return audits[0].union(audits[1]).union(audits[2])
+
+
 def stream_sliding_power_grid(spark: SparkSession, data_dir: str,
                               slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Stream closed 2-minute windows sliding every 30 s."""

@@ -78,6 +78,29 @@ def power_grid_job(feed: DataFrame, size: str = "30 seconds", slide: str | None
     return windows.power_grid_stats(with_event_time(readings, delay), size=size, slide=slide)
 
 
+def _arrival_readings(feed: DataFrame, delay: str) -> DataFrame:
+    return decoded(feed.withWatermark("ingest_time", delay)).filter(F.col("timestamp").isNotNull())
+
+
+def hourly_grid_job(feed: DataFrame, low: float = 49.8, high: float = 50.2, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """The farms' 30 s windows of arrival time, rolled up per hour as they close.
+
+    Two stateful steps in one stream: a closed window goes on to its hour, and an
+    hour is written once, when its last window has closed. The peak is the
+    greatest total of a window, with the first window that has it.
+    """
+    stats = windows.window_agg(_arrival_readings(feed, delay), "farm_id", "ingest_time", "30 seconds", None, windows.farm_stats_aggregates())
+    closed = stats.select(*windows.farm_stats_columns(), F.window_time("window").alias("closed_at"))
+    average, start = F.col("avg_grid_freq_hz"), F.unix_micros("window_start")
+    hourly = (closed.groupBy("farm_id", F.window("closed_at", "1 hour").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("windows"), F.sum("turbine_count").alias("readings"),
+                   F.max(F.struct("total_power_kw", (-start).alias("earlier"))).alias("peak"),
+                   F.min("min_grid_freq_hz").alias("min_grid_freq_hz"), F.count_if(~((average > low) & (average < high))).alias("excursions")))
+    peak = F.col("peak.total_power_kw")
+    return hourly.select("farm_id", F.col("hour.start").alias("hour_start"), "windows", "readings", peak.alias("peak_power_kw"),
+                         F.when(peak.isNotNull(), F.timestamp_micros(-F.col("peak.earlier"))).alias("peak_start"), "min_grid_freq_hz", "excursions")
+
+
 def power_grid_arrival_job(feed: DataFrame, size: str = "30 seconds", delay: str = WATERMARK_DELAY,
                            clock: str = "ingest_time") -> DataFrame:
     """Farm statistics per window of arrival time.
@@ -91,8 +114,7 @@ def power_grid_arrival_job(feed: DataFrame, size: str = "30 seconds", delay: str
     """
     if clock == "processing_time":
         feed = feed.withColumn("ingest_time", F.current_timestamp())
-    readings = decoded(feed.withWatermark("ingest_time", delay))
-    return windows.power_grid_stats(readings.filter(F.col("timestamp").isNotNull()), time_col="ingest_time", size=size)
+    return windows.power_grid_stats(_arrival_readings(feed, delay), time_col="ingest_time", size=size)
 
 
 def distinct_turbines_job(feed: DataFrame, size: str = "30 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:

@@ -4,9 +4,10 @@ import datetime as dt
 import json
 import os
 import tempfile
+from functools import reduce
 
 import pytest
-from pyspark.sql import Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from conftest import data_dir, rows_of
 from nacelle.operators import condition, transitions, windows
@@ -272,6 +273,38 @@ def test_streamed_coverage_equals_batch(spark):
     assert streamed.filter("reporting > 0").count() > 0
 
 
+@pytest.mark.parametrize("made_up", [False, True])
+def test_hourly_report_equals_its_windows_rolled_up(spark, tmp_path, made_up):
+    folder = str(tmp_path) if made_up else SMALL
+    if made_up:  # three hours, the second one silent
+        minutes = [_messages(spark, range(k % 4 + 1), k) for k in (0, 7, 59, 121, 122)]
+        reduce(DataFrame.union, minutes).write.parquet(f"{folder}/signal_feed.parquet")
+    stats = windows.power_grid_stats(feed.json_decode_readings(spark, folder).filter("timestamp is not null"), time_col="ingest_time").collect()
+    hours = {}
+    for r in stats:
+        hours.setdefault((r.farm_id, r.window_start.replace(minute=0, second=0)), []).append(r)
+    expected = []
+    for (farm, hour), rows in hours.items():
+        peak = max((r for r in rows if r.total_power_kw is not None), key=lambda r: (r.total_power_kw, -r.window_start.timestamp()), default=None)
+        expected.append((farm, hour, len(rows), sum(r.turbine_count for r in rows), peak and peak.total_power_kw, peak and peak.window_start,
+                         min((r.min_grid_freq_hz for r in rows if r.min_grid_freq_hz is not None), default=None),
+                         sum(r.avg_grid_freq_hz is not None and not 49.8 < r.avg_grid_freq_hz < 50.2 for r in rows)))
+    got = [tuple(r) for r in streams.hourly_grid_report(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert len(got) == 2 if made_up else len(got) > 10
+
+
+def test_audits_while_writing_equal_audits_of_the_tables(spark):
+    from nacelle.operators import audits
+
+    got = rows_of(streams.audited_live_run(spark, SMALL))
+    tables = max(_work_dirs(spark, "audited-run-"), key=os.path.getmtime) + "/tables"
+    expected = []
+    for name, audit in (("condition_monitoring", audits.audit_condition), ("alerts", audits.audit_alerts), ("power_grid_stats", audits.audit_power)):
+        expected += [(name, *r) for r in rows_of(audit(spark.read.parquet(f"{tables}/{name}/batch=*")), drop=("share",))]
+    assert sorted(got) == sorted(expected) and len(got) == 29
+
+
 def test_fault_warnings_equal_a_join_of_the_finished_feed(spark):
     folder = data_dir("sf0.01")
     got = {(r.turbine_id, r.fault_time): (r.warnings, r.first_warning) for r in streams.fault_warning_time(spark, folder).collect()}
