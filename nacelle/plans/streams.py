@@ -10,7 +10,7 @@ Work folders are created under the session's checkpoint directory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nacelle.operators.audits import alert_checks, condition_checks, power_checks
 from nacelle.operators.coverage import COVERAGE_SCHEMA, fleet_coverage
@@ -24,6 +24,7 @@ from nacelle.streaming import jobs
 from nacelle.streaming.audited import audit_of_run, start_audited_sink
 from nacelle.streaming.jobs import JobPaths
 from nacelle.streaming.landing import SLICE_COLUMN, land_feed, landed_once, slice_of
+from nacelle.streaming.open_windows import open_windows
 from nacelle.streaming.transitions import stream_status_transitions as transitions_stream
 from nacelle.streaming.warnings import WARNING_SCHEMA, fault_warnings
 
@@ -245,6 +246,20 @@ def stream_restart(spark: SparkSession, data_dir: str, slice_seconds: int = DEFA
     return _table(spark, table, POWER_GRID_SCHEMA)
 
 
+def checkpoint_open_windows(spark: SparkSession, data_dir: str, stop_at: Column | None = None,
+                            slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Run the farm job over the messages up to ``stop_at``, by default half of them; the windows then open in its checkpoint."""
+    paths = JobPaths(new_work_dir(spark, "open-windows"))
+    feed = read_table(spark, data_dir, "signal_feed")
+    if stop_at is None:
+        half = F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(ingest_time)) AS BIGINT)")
+        stop_at = F.timestamp_micros(F.lit(feed.agg(half).first()[0]))
+    land_feed(spark, feed.filter(F.col("ingest_time") <= stop_at), f"{paths.root}/landed", slice_seconds)
+    checkpoint = paths.checkpoint("power_grid_stats")
+    _run(jobs.start_table_sink(jobs.power_grid_job(_feed(spark, f"{paths.root}/landed")), paths.table("power_grid_stats"), checkpoint))
+    return open_windows(spark, checkpoint)
+
+
 def late_readings(landed: DataFrame, delay_seconds: float = 5.0, size_seconds: int = 30) -> DataFrame:
     """Readings of a landed feed that the 5 s watermarked window drops.
 
