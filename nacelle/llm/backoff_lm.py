@@ -5,7 +5,8 @@ sends its distinct n-grams, as hashes with local counts, to buckets that split
 the hash range evenly; a bucket adds up the counts and returns every block the
 totals of what it sent. The block then scores its documents. A very common
 n-gram costs one entry per block, however often it occurs, and no table is
-broadcast or held by the driver.
+broadcast or held by the driver. Hashes are as long as the corpus needs, and
+the blocks are stored in buckets, so that only hashes and totals are shuffled.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from nacelle.llm.work import python_ready, written
+from nacelle.llm.work import python_ready, written_in_buckets
 
 ROLL = np.uint64(0xD6E8FEB86659FD93)
+# Bits of a hash beyond those that number the corpus's words: one n-gram in a million or fewer shares another's hash.
+SPARE_BITS = 20
+MAX_TABLE_BUCKETS = 10_000
 REQUEST = pa.schema([("block", pa.int64()), ("n", pa.int32()), ("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
@@ -83,8 +87,11 @@ def _blocks(texts: DataFrame, block_words: int) -> DataFrame:
         if ids:
             yield batch_of(ids, lengths, known, words)
 
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Words take about six bytes, so this is two buckets for a block; the blocks of one bucket are scored one after the other.
+    buckets = min(MAX_TABLE_BUCKETS, 1 + text_bytes // (3 * block_words))
     rows = texts.mapInArrow(gather, f"ids array<{id_type.simpleString()}>, lengths binary, n_words bigint, hashes binary, words binary")
-    return written(rows.withColumn("block", F.monotonically_increasing_id()), "lm-blocks")
+    return written_in_buckets(rows.withColumn("block", F.monotonically_increasing_id()), "lm-blocks", "block", buckets)
 
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -95,15 +102,17 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return np.frombuffer(row["hashes"], np.uint64), words, offsets, lengths
 
 
-def ngram_keys(hashes: np.ndarray, words: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
-    """64-bit keys of the n-grams that end at the marked positions."""
+def ngram_keys(hashes: np.ndarray, words: np.ndarray, ends: np.ndarray, n: int, bits: int) -> np.ndarray:
+    """Keys of ``bits`` bits of the n-grams that end at the marked positions."""
     keys = np.full(max(0, len(words) - n + 1), n, np.uint64)
     for first in range(n):
         keys *= ROLL
         for at in range(0, len(keys), 1 << 18):
             part = keys[at:at + (1 << 18)]
             part += hashes[words[first + at:first + at + len(part)]]
-    return _spread(keys[ends[n - 1:]])
+    keys = _spread(keys[ends[n - 1:]])
+    keys >>= np.uint64(64 - bits)
+    return keys
 
 
 def ranks(keys: np.ndarray) -> np.ndarray:
@@ -119,12 +128,12 @@ def ranks(keys: np.ndarray) -> np.ndarray:
     return place
 
 
-def requests(row: dict, order: int, edges: np.ndarray) -> Iterator[dict[str, list]]:
+def requests(row: dict, order: int, bits: int, edges: np.ndarray) -> Iterator[dict[str, list]]:
     """A block's distinct n-grams with their counts in it: a table for each length, with a row for each bucket."""
     hashes, words, offsets, _ = _unpacked(row)
     for n in range(1, order + 1):
         out: dict[str, list] = {"block": [], "n": [], "bucket": [], "keys": [], "counts": []}
-        keys, counts = np.unique(ngram_keys(hashes, words, offsets >= n - 1, n), return_counts=True)
+        keys, counts = np.unique(ngram_keys(hashes, words, offsets >= n - 1, n, bits), return_counts=True)
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
@@ -153,7 +162,8 @@ def add_up(table: pa.Table, min_count: int) -> pa.Table:
                      "totals": pa.array(answers, pa.binary())})
 
 
-def score_block(row: dict, answers: dict[int, list[bytes]], order: int, n_corpus: int, min_count: int, backoff: float) -> np.ndarray:
+def score_block(row: dict, answers: dict[int, list[bytes]], order: int, bits: int, n_corpus: int, min_count: int,
+                backoff: float) -> np.ndarray:
     """The summed log score of each document; ``answers`` has the packed totals by n-gram length, in the order of the buckets.
 
     The buckets split the hash range in order, so their totals in a row are
@@ -165,7 +175,7 @@ def score_block(row: dict, answers: dict[int, list[bytes]], order: int, n_corpus
         ends = offsets >= n - 1
         if not ends.any():
             break
-        place = ranks(ngram_keys(hashes, words, ends, n))
+        place = ranks(ngram_keys(hashes, words, ends, n, bits))
         counts = np.zeros(len(words))
         totals, filled = np.empty(int(place.max()) + 1), 0
         for packed in answers.pop(n):
@@ -201,12 +211,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks = _blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), block_words)
     n_corpus = blocks.agg(F.sum("n_words")).first()[0] or 1
     n_buckets = max(1, -(-n_corpus // bucket_ngrams))
-    edges = np.array([-(-(k << 64) // n_buckets) for k in range(1, n_buckets)], np.uint64)
+    bits = min(64, n_corpus.bit_length() + SPARE_BITS)
+    edges = np.array([-(-(k << bits) // n_buckets) for k in range(1, n_buckets)], np.uint64)
 
     def ask(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                for part in requests(row, order, edges):
+                for part in requests(row, order, bits, edges):
                     yield pa.RecordBatch.from_pydict(part, schema=REQUEST)
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
@@ -214,7 +225,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         answers: dict[int, list] = {}
         for n, _, totals in sorted(zip(found.column("n").to_pylist(), found.column("bucket").to_pylist(), found.column("totals")), key=lambda x: x[:2]):
             answers.setdefault(n, []).append(totals.as_buffer())
-        sums = score_block(row, answers, order, n_corpus, min_count, backoff)
+        sums = score_block(row, answers, order, bits, n_corpus, min_count, backoff)
         return pa.table({"id": block.column("ids").combine_chunks().flatten(), "n_words": pa.array(np.frombuffer(row["lengths"], np.uint32), pa.int64()),
                          "log_score": pa.array(sums, pa.float64())})
 

@@ -25,3 +25,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_in_buckets(df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
+    """Like ``written``, with all rows of one ``column`` value in one bucket, so that grouping by it moves none of them."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    df.write.format("parquet").bucketBy(buckets, column).option("path", path).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the catalog's entry: the files and what was read from it stay usable
+    return found
