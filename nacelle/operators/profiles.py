@@ -31,11 +31,15 @@ def days(summaries: DataFrame) -> DataFrame:
     return summaries.select(start.alias("span_start"), (start + F.expr("INTERVAL 24 HOURS")).alias("span_end")).distinct()
 
 
+def span_hours(spans: DataFrame) -> DataFrame:
+    """A row for each hour of each span; a span that ends before it starts has none."""
+    hours = F.sequence("span_start", F.col("span_end") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
+    return spans.filter("span_start < span_end").distinct().withColumn("hour", F.explode(hours))
+
+
 def vibration_profile(summaries: DataFrame, spans: DataFrame) -> DataFrame:
     """Readings, percentiles and maximum per turbine and span; ``spans`` are ``[span_start, span_end)`` in whole hours."""
-    hours = F.sequence("span_start", F.col("span_end") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
-    by_hour = spans.filter("span_start < span_end").distinct().withColumn("hour", F.explode(hours))
-    merged = (summaries.join(by_hour, "hour").groupBy("turbine_id", "span_start", "span_end")
+    merged = (summaries.join(span_hours(spans), "hour").groupBy("turbine_id", "span_start", "span_end")
               .agg(F.sum("readings").alias("readings"), F.max("max_vibration").alias("max_vibration"),
                    F.kll_merge_agg_double("sketch").alias("sketch")))
     estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in PERCENTILES.items()]
