@@ -2,7 +2,8 @@
 
 Whole files and the passages that speak of licensing are compared, as sparse
 TF-IDF vectors, with the standard texts in ``license_texts`` and with the
-statements by which files name a licence. Files that state no licence take that
+statements by which files name a licence. Alike is not enough: name and version
+must agree too, and an SPDX identifier settles the matter. Files that state no licence take that
 of the nearest directory above them that holds a licence file; this is a join
 of paths, made once per directory and not per file.
 """
@@ -46,12 +47,17 @@ STATEMENTS = (
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("MPL-1.1", """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file
      except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"""),
+    ("MPL-1.1", "Licensed under the Mozilla Public License, version 1.1."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
      provided that the above copyright notice and this permission notice appear in all copies."""),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    # Titles of licences whose full texts are not among the standard ones.
+    ("AGPL-3.0", "GNU Affero General Public License, version 3, 19 November 2007"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
@@ -60,6 +66,40 @@ SAME_TEXT = 0.8
 LICENSE_FILE = re.compile(r"(?i)^(licen[cs]e|copying|unlicense)([-._].*)?$")
 CUE = re.compile(r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|unencumbered")
 TERM = re.compile(r"[a-z]+|\d+")
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)")
+# Names of licences, some with their short forms; a version is a number of at most two digits soon after the name.
+NAMES = (("apache", r"apache"), ("mpl", r"mozilla|mpl"), ("agpl", r"gnu affero|agpl"), ("lgpl", r"gnu lesser|gnu library|lgpl"),
+         ("gfdl", r"gnu free documentation|gfdl"), ("gpl", r"gnu general|gpl"), ("mit", r"mit"), ("bsd", r"bsd"), ("cc0", r"cc0"),
+         ("attribution", r"cc[ -]by(?:-[a-z]+)*|attribution(?:-[a-z]+)+|attribution(?= \d)"))
+NAME = re.compile(r"\b(?:" + "|".join(f"(?P<{name}>{form})" for name, form in NAMES) + r")(?![a-z])")
+VERSION = re.compile(r"(?<![\d.])\d{1,2}(?:\.\d+)*(?![\w.]*\d)")
+CC_TERMS = {"noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd", "sharealike": "sa"}
+
+
+def named_licenses(text: str) -> list[tuple[str, str]]:
+    """Name and version of the licences that a text mentions, in its order; a mention without a version has an empty one."""
+    text = re.sub(r"[\s#*/;]+", " ", text.lower())
+    found, mentions = [], list(NAME.finditer(text))
+    for mention, following in zip(mentions, [*(m.start() for m in mentions[1:]), len(text)]):
+        name = mention.lastgroup
+        if name == "attribution":
+            name = "-".join(["by", *sorted(CC_TERMS.get(t, t) for t in re.split("[ -]", mention[0]) if t not in ("cc", "by", "attribution"))])
+        version = VERSION.search(text, mention.end(), min(following, mention.end() + 100))
+        found.append((name, re.sub(r"(\.0)+$", "", version[0]) if version else ""))
+    return found
+
+
+def same_license(statement: list[tuple[str, str]], passage: list[tuple[str, str]]) -> bool:
+    """Whether a passage names just what a statement names, if that names any; a repeated name may leave out its version."""
+    def full(named):
+        return {(name, version) for name, version in named if version or not any(n == name and v for n, v in named)}
+    return not statement or full(statement) == full(passage)
+
+
+def same_title(standard: list[tuple[str, str]], text: list[tuple[str, str]]) -> bool:
+    """Whether the first licence that a text names with its version is that of the standard text, if that has one."""
+    first = [next((n for n in named if n[1]), None) for named in (standard, text)]
+    return first[0] is None or first[0] == first[1]
 
 
 def standard_texts() -> list[tuple[str, str]]:
@@ -78,6 +118,7 @@ class LicenseMatcher:
         counts = [Counter(TERM.findall(text.lower())) for _, text in templates]
         self.n, self.used = len(counts), Counter(term for c in counts for term in c)
         self.names = [name for name, _ in templates]
+        self.named = [named_licenses(text) for _, text in templates]
         self.index: dict[str, list[tuple[int, float]]] = {}
         for number, count in enumerate(counts):
             for term, weight in self.vector(count).items():
@@ -89,21 +130,33 @@ class LicenseMatcher:
         norm = math.sqrt(sum(w * w for w in raw.values()))
         return {t: w / norm for t, w in raw.items()}
 
-    def best(self, passage: str, texts_only: bool = False) -> tuple[float, str | None]:
+    def similarities(self, passage: str) -> dict[int, float]:
+        """Cosine of a passage to each template that shares a term with it."""
         scores: Counter = Counter()
         for term, weight in self.vector(Counter(TERM.findall(passage.lower()))).items():
             for number, other in self.index.get(term, ()):
-                if texts_only and number >= self.n_texts:
-                    break
                 scores[number] += weight * other
-        number, score = min(scores.items(), key=lambda x: (-x[1], x[0]), default=(0, 0.0))
-        return score, self.names[number] if score else None
+        return scores
+
+    def best(self, passage: str, texts_only: bool = False) -> tuple[float, str | None]:
+        """The most similar template that means the same licence."""
+        named = named_licenses(passage)
+        for number, score in sorted(self.similarities(passage).items(), key=lambda x: (-x[1], x[0])):
+            if number < self.n_texts:
+                agrees = same_title(self.named[number], named)
+            else:
+                agrees = not texts_only and same_license(self.named[number], named)
+            if agrees:
+                return score, self.names[number]
+        return 0.0, None
 
     def scan(self, text: str | None) -> tuple[float, str | None]:
-        """The standard text that the file holds, else the best match among its lines and paragraphs that speak of licensing."""
+        """The licence of an SPDX identifier, else the standard text that the file holds, else the best match among its lines and paragraphs that speak of licensing."""
         best: tuple[float, str | None] = (0.0, None)
         if not text or not CUE.search(text):
             return best
+        if identifier := SPDX.search(text):
+            return 1.0, re.sub(r"(?:-only|-or-later|\+)(?![\w-])", "", identifier[1])
         paragraphs = re.split(r"\n[ \t\r]*\n", text)
         speaking = [n for n, paragraph in enumerate(paragraphs) if CUE.search(paragraph)]
         # A licence may stand among other text, so the part from its first to its last such paragraph is compared too.
@@ -122,7 +175,8 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """``id_col, path_col, license, similarity, license_from`` for every file.
 
     ``license`` is the file's own if it or a passage is at least ``min_similarity``
-    like a standard text or statement, else that of the nearest directory at or above it with a
+    like a standard text or statement of the same name and version, or what
+    its SPDX identifier says ("or later" left out), else that of the nearest directory at or above it with a
     licence file that states one, else null. ``license_from`` says which:
     ``header``, the directory (the root is the empty string), or null. Of
     several licence files in a directory the most similar decides, then the
