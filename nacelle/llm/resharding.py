@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
 from nacelle.session import new_work_dir
@@ -19,50 +20,73 @@ from nacelle.session import new_work_dir
 def min_cost_flow(supplies: list[int], capacities: list[int], cost) -> dict[tuple[int, int], int]:
     """Amounts to send from each supply to each capacity, at the least total ``cost(i, j)`` per unit.
 
-    Successive cheapest paths in the residual graph; the capacities must take
-    all supplies.
+    Prices on both sides make every way cost its price difference or more;
+    flow runs only where the two are equal. What no direct way of that kind
+    takes goes along the cheapest path, which may turn earlier flow back, and
+    prices follow. With one price for all moves, two steps do. The capacities
+    must take all supplies.
     """
-    sent: dict[tuple[int, int], int] = defaultdict(int)
-    room = list(capacities)
-    for source in range(len(supplies)):
-        left = supplies[source]
-        while left:
-            # Cheapest way from the source to any free capacity; flows already sent may be turned back.
-            price, way = {("from", source): 0}, {}
-            changed = True
-            while changed:
-                changed = False
-                for (side, k), paid in list(price.items()):
-                    steps = ([(("to", j), cost(k, j)) for j in range(len(room))] if side == "from" else
-                             [(("from", i), -cost(i, k)) for i in range(len(supplies)) if sent.get((i, k))])
-                    for node, more in steps:
-                        if paid + more < price.get(node, float("inf")):
-                            price[node], way[node], changed = paid + more, (side, k), True
-            target = min((p, k) for (side, k), p in price.items() if side == "to" and room[k])[1]
-            path, node = [], ("to", target)
-            while node != ("from", source):
-                path.append((way[node], node))
-                node = way[node]
-            amount = min([left, room[target], *(sent[b[1], a[1]] for a, b in path if a[0] == "to")])
-            for a, b in path:
-                if a[0] == "from":
-                    sent[a[1], b[1]] += amount
-                else:
-                    sent[b[1], a[1]] -= amount
-            room[target] -= amount
-            left -= amount
-    return {pair: amount for pair, amount in sent.items() if amount}
+    left, room = np.array(supplies, np.int64), np.array(capacities, np.int64)
+    if left.sum() > room.sum():
+        raise ValueError("the capacities don't take all supplies")
+    far = np.iinfo(np.int64).max // 4
+    costs = np.array([[cost(i, j) for j in range(len(room))] for i in range(len(left))], np.int64).reshape(len(left), len(room))
+    sent = np.zeros_like(costs)
+    excess = costs - costs.min(axis=1, keepdims=True, initial=far)  # what a way costs beyond the difference of the prices
+    while True:
+        for i in np.flatnonzero(left):
+            for j in np.flatnonzero((excess[i] == 0) & (room > 0)):
+                amount = min(left[i], room[j])
+                sent[i, j] += amount
+                left[i] -= amount
+                room[j] -= amount
+                if not left[i]:
+                    break
+        if not left.any():
+            return {(int(i), int(j)): int(sent[i, j]) for i, j in zip(*np.nonzero(sent))}
+        # Cheapest paths from all supplies with something left; flow already sent can be turned back at no excess.
+        to_supply, to_room = np.where(left > 0, 0, far), np.full(len(room), far)
+        from_room, from_supply = np.full(len(left), -1), np.full(len(room), -1)
+        changed = True
+        while changed:
+            paths = to_supply[:, None] + excess
+            nearer = paths.min(axis=0) < to_room
+            from_supply[nearer], to_room[nearer] = paths.argmin(axis=0)[nearer], paths.min(axis=0)[nearer]
+            back = np.where(sent > 0, to_room, far)
+            shorter = back.min(axis=1) < to_supply
+            from_room[shorter], to_supply[shorter] = back.argmin(axis=1)[shorter], back.min(axis=1)[shorter]
+            changed = shorter.any()
+        end = int(np.where(room > 0, to_room, far).argmin())
+        excess += np.minimum(to_supply, to_room[end])[:, None] - np.minimum(to_room, to_room[end])
+        path, j = [], end
+        while True:
+            i = int(from_supply[j])
+            path.append((i, j))
+            if from_room[i] < 0:
+                break
+            j = int(from_room[i])
+        turned = [(i, later) for (i, _), (_, later) in zip(path, path[1:])]
+        amount = min([left[path[-1][0]], room[end], *(sent[step] for step in turned)])
+        for step in path:
+            sent[step] += amount
+        for step in turned:
+            sent[step] -= amount
+        left[path[-1][0]] -= amount
+        room[end] -= amount
 
 
 def place_blocks(blocks: list[tuple[int, int, int]], capacities: list[int], cost=lambda i, j: int(i != j)) -> dict[tuple[int, int], int]:
     """New shard of each block ``(old shard, block, bytes)``, following the cheapest flow as closely as whole blocks can."""
-    olds = sorted({old for old, _, _ in blocks})
-    supplies = [sum(size for o, _, size in blocks if o == old) for old in olds]
-    flow = min_cost_flow(supplies, capacities, lambda i, j: cost(olds[i], j))
+    held, wanted = defaultdict(list), defaultdict(dict)
+    for old, block, size in blocks:
+        held[old].append((size, block))
+    olds = sorted(held)
+    for (i, j), amount in min_cost_flow([sum(size for size, _ in held[old]) for old in olds], capacities, lambda i, j: cost(olds[i], j)).items():
+        wanted[i][j] = amount
     load, placed = [0] * len(capacities), {}
     for i, old in enumerate(olds):
-        left = {j: amount for (k, j), amount in flow.items() if k == i} or {old % len(capacities): 0}
-        for _, block, size in sorted((b for b in blocks if b[0] == old), key=lambda b: (-b[2], b[1])):
+        left = wanted[i] or {old % len(capacities): 0}
+        for size, block in sorted(held[old], key=lambda b: (-b[0], b[1])):
             to = max(left, key=lambda j: (left[j], j == old, -j))
             left[to] -= size
             load[to] += size
@@ -90,16 +114,18 @@ def place_blocks(blocks: list[tuple[int, int, int]], capacities: list[int], cost
 
 
 def reshard(docs: DataFrame, n_shards: int, shard_col: str, id_col: str = "doc_id", text_col: str = "text",
-            capacities: list[int] | None = None, blocks: int = 8_192) -> DataFrame:
+            capacities: list[int] | None = None, blocks: int | None = None) -> DataFrame:
     """Documents in ``n_shards`` new shards of near equal bytes: ``id_col, text_col, shard, slot, moved``.
 
     ``shard_col`` is a document's old shard number; null counts as 0. Sizes
     are UTF-8 bytes of the text (null: none) plus one for each document.
     ``capacities`` weighs the new shards, equal if not given. ``slot`` numbers
     a shard's documents from 0 without gaps. ``blocks`` bounds how finely the
-    old shards are cut in all, and with it what reaches the driver. Repeated
+    old shards are cut in all, and with it what reaches the driver; by default
+    64 for each new shard, 8,192 at least. Repeated
     rows stay repeated; an empty table gives an empty result.
     """
+    blocks = blocks or max(8_192, 64 * n_shards)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(shard_col).cast("int"), F.lit(0)).alias("old"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
     # Document ids spread evenly; the text keeps rows without an id apart.
