@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from nacelle.llm.work import python_ready, written_in_buckets
+from nacelle.llm.work import leaves_only_its_result, python_ready, written_in_buckets
 
 ROLL = np.uint64(0xD6E8FEB86659FD93)
 # Bits of a hash beyond those that number the corpus's words: one n-gram in a million or fewer shares another's hash.
@@ -195,6 +195,7 @@ def score_block(row: dict, answers: dict[int, list[bytes]], order: int, bits: in
     return np.bincount(np.repeat(np.arange(len(lengths)), lengths), score, minlength=len(lengths))
 
 
+@leaves_only_its_result
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, min_count: int = 2,
                 backoff: float = 0.4, block_words: int = 4_000_000, bucket_ngrams: int = 2_000_000) -> DataFrame:
     """``id_col, n_words, log_score, mean_log_score`` of each text under the n-gram counts of all texts.

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from nacelle.llm.components import connected_components
-from nacelle.llm.work import python_ready, written
+from nacelle.llm.work import leaves_only_its_result, python_ready, written
 
 # Generator x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 of the binary Golay code of length 23.
 GOLAY_GENERATOR = 0b110001110101
@@ -159,6 +159,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+@leaves_only_its_result
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Each document's fingerprint and group: ``id_col, simhash, component_id``.

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nacelle.session import new_work_dir, ship_code
 
 # Rows reach Python in batches of this size, so that long texts don't add up to large ones.
 BATCH_BYTES = 4_000_000
+# Folders of the tables that the running operator has written, if it deletes them at its end.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
 
 
 def python_ready() -> None:
@@ -16,13 +22,39 @@ def python_ready() -> None:
     SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
+def _table_dir(spark: SparkSession, name: str) -> str:
+    path = new_work_dir(spark, name)
+    if (tables := _on_the_way.get()) is not None:
+        tables.append(path)
+    return path
+
+
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Write what an operator returns, then delete the tables that it wrote on the way."""
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        tables: list[str] = []
+        outer = _on_the_way.set(tables)
+        try:
+            result = operator(*args, **kwargs)
+        finally:
+            _on_the_way.reset(outer)
+        kept = written(result, operator.__name__.replace("_", "-"))
+        context = kept.sparkSession.sparkContext
+        for path in tables:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        return kept
+    return run
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under ``spark.checkpoint.dir`` and read back.
 
     Later steps then start from the files, so a lost executor costs a reread
     instead of a replay of everything before.
     """
-    path = new_work_dir(df.sparkSession, name)
+    path = _table_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -30,7 +62,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def written_in_buckets(df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
     """Like ``written``, with all rows of one ``column`` value in one bucket, so that grouping by it moves none of them."""
     spark = df.sparkSession
-    path = new_work_dir(spark, name)
+    path = _table_dir(spark, name)
     table = path.rsplit("/", 1)[1].replace("-", "_")
     df.write.format("parquet").bucketBy(buckets, column).option("path", path).saveAsTable(table)
     found = spark.table(table)
