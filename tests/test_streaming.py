@@ -1,6 +1,7 @@
 """Streams equal batch on closed windows; late rows drop; restarts lose and repeat nothing."""
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
@@ -21,6 +22,7 @@ from nacelle.streaming.transitions import stream_status_transitions
 
 T0 = dt.datetime(2024, 1, 1)
 SMALL = data_dir("sf0.001")
+LONG_REPLAYS = ["power_grid_job"]
 
 
 def _messages(spark, seconds, step):
@@ -140,6 +142,30 @@ def test_a_feed_is_landed_once_until_its_files_change(spark, tmp_path):
     assert spark.read.parquet(second).count() == 5
 
 
+@pytest.fixture(scope="module")
+def long_feed(spark):
+    """A made-up feed of 40 arrival slices, ten minutes apart, with a reading that arrives three hours late."""
+    folder = tempfile.mkdtemp(prefix="long-feed-", dir=os.environ.get("TMPDIR", "/tmp"))
+    minutes = [_messages(spark, [600 * k] if k != 30 else [600 * k, 600 * 12], 10 * k) for k in range(40)]
+    reduce(DataFrame.union, minutes).coalesce(1).write.parquet(f"{folder}/signal_feed.parquet")
+    spark.createDataFrame([("T1", "A"), ("T2", "A")], "turbine_id string, farm_id string").write.parquet(f"{folder}/fleet.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", LONG_REPLAYS)
+def test_a_long_feed_is_replayed_in_few_steps(spark, long_feed, monkeypatch, name):
+    monkeypatch.setattr(streams, "REPLAY_STEPS", 3)
+    monkeypatch.setattr(streams, "LATE_DATA_STEPS", 3)
+    before = set(_work_dirs(spark, ""))
+    rows = getattr(streams, name)(spark, long_feed).collect()
+    steps = {c: len([n for n in os.listdir(f"{c}/offsets") if n.isdigit()]) for d in set(_work_dirs(spark, "")) - before
+             for c in glob.glob(f"{d}/checkpoints/*")}
+    assert rows or name in ("alert_incidents", "fault_warning_time", "stream_status_transitions")  # the feed has neither alerts nor changes
+    assert steps and max(steps.values()) <= 10
+    if name == "stream_late_data":
+        assert [r.event_time for r in rows] == [T0 + dt.timedelta(hours=2)] and rows[0].state_rows_dropped == 1
+
+
 def test_fanout_counts_match_each_job(spark):
     counts = {r.sink: r.rows for r in streams.fanout_jobs(spark, SMALL).collect()}
     assert counts["condition_monitoring"] == feed.json_decode_readings(spark, SMALL).count()
