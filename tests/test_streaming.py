@@ -22,7 +22,7 @@ from nacelle.streaming.transitions import stream_status_transitions
 
 T0 = dt.datetime(2024, 1, 1)
 SMALL = data_dir("sf0.001")
-LONG_REPLAYS = ["power_grid_job"]
+LONG_REPLAYS = ["power_grid_job", "alert_incidents"]
 
 
 def _messages(spark, seconds, step):
