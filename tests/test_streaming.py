@@ -23,7 +23,7 @@ from nacelle.streaming.transitions import stream_status_transitions
 T0 = dt.datetime(2024, 1, 1)
 SMALL = data_dir("sf0.001")
 LONG_REPLAYS = ["power_grid_job", "alert_incidents", "audited_live_run", "fault_warning_time", "fleet_coverage_watch", "fanout_jobs",
-                "hourly_grid_report", "power_grid_arrival_time_job", "stream_distinct_turbines"]
+                "hourly_grid_report", "power_grid_arrival_time_job", "stream_distinct_turbines", "stream_late_data"]
 
 
 def _messages(spark, seconds, step):
