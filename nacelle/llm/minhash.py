@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from nacelle.llm.components import connected_components
-from nacelle.llm.work import leaves_only_its_result, python_ready, written
+from nacelle.llm.work import joins_by_shuffle, leaves_only_its_result, python_ready, written
 
 SHORT_KEYS = 7      # per collection
 VALUES_PER_KEY = 2
@@ -170,6 +170,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     return grouped(links.union(linked(met.distinct())))
 
 
+@joins_by_shuffle
 @leaves_only_its_result
 def minhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """``id_col, n_shingles, component_id, kept`` of every row: near-duplicate groups of texts.

@@ -48,6 +48,24 @@ def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
     return run
 
 
+def joins_by_shuffle(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator without broadcast joins.
+
+    Spark's driver gathers each table that it broadcasts. One that is small enough
+    does no harm, but those of an operator with dozens of joins add up.
+    """
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        conf, limit = SparkSession.active().conf, "spark.sql.autoBroadcastJoinThreshold"
+        before = conf.get(limit)
+        conf.set(limit, -1)
+        try:
+            return operator(*args, **kwargs)
+        finally:
+            conf.set(limit, before)
+    return run
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under ``spark.checkpoint.dir`` and read back.
 

@@ -105,3 +105,14 @@ def test_fingerprints_equal_their_definition(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     for row in simhash.near_duplicates(docs).collect():
         assert row["simhash"] % (1 << 64) == slow_simhash(texts[row["doc_id"]], 3)
+
+
+def test_near_duplicates_are_joined_without_broadcasts(spark, monkeypatch):
+    from nacelle.llm import minhash
+
+    seen, limit = [], "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    components = minhash.connected_components
+    monkeypatch.setattr(minhash, "connected_components", lambda edges: seen.append(spark.conf.get(limit)) or components(edges))
+    minhash_groups(spark.createDataFrame([(1, "a b c d"), (2, "a b c d e")], "doc_id int, text string"))
+    assert set(seen) == {"-1"} and spark.conf.get(limit) == before
