@@ -9,8 +9,10 @@ similarity of 0.85 all but one pair in 4,000 do.
 
 Only distinct sets take part. Sets that share a key are never paired with each
 other all at once: they are compared with a leader of their key, and where that
-leaves several components, with sets that agree on more and more values. Every
-comparison ends with the full shingle sets of both texts.
+leaves several components, with sets that agree on more and more values. Sets of
+crowded keys that are still apart then meet wherever they share one of their
+rarest shingles, which no two similar sets can avoid. Every comparison ends with
+the full shingle sets of both texts.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SKETCH_DIFFERENCES = 12
 # Groups up to this size are compared in full.
 CROWDED = 16
 LEADER_PARTS = 256
+# How common a shingle is, is counted for this many classes of shingles.
+SHINGLE_CLASSES = 1 << 16
 
 
 def shingle_set(text: str | None, words: int = 3) -> np.ndarray:
@@ -125,6 +129,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.filter(check("a", "text_a", "text_b")).select("a", "b")
 
 
+def rarest(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that a set without any of them is less than ``percent`` similar.
+
+    All sets must rank shingles alike: by the count of their class, then by hash.
+    """
+    ranked = hashes[np.lexsort((hashes, counts[hashes % np.uint64(SHINGLE_CLASSES)]))]
+    return ranked[:len(hashes) - -(-percent * len(hashes) // 100) + 1]
+
+
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """256 bits: whether the set has an odd number of shingles in each of 256 classes. Two sets differ in at least as many shingles as bits."""
+    return np.packbits(np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=256) & 1).view(np.int64)
+
+
+def _sharing_rare_shingles(sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs ``a, b`` of ``sets(node, component, n, text)`` from different components that may be similar."""
+    @F.arrow_udf("array<int>")
+    def classes(texts: pa.Array) -> pa.Array:
+        return pa.array([(shingle_set(t.as_py(), words) % np.uint64(SHINGLE_CLASSES)).astype(np.int32) for t in texts], pa.list_(pa.int32()))
+
+    counted = sets.select(F.explode(classes("text")).alias("class")).groupBy("class").count().toArrow()
+    counts = np.zeros(SHINGLE_CLASSES, np.int64)
+    counts[counted["class"].to_numpy()] = counted["count"].to_numpy()
+
+    @F.arrow_udf("struct<rare:array<bigint>,parity:array<bigint>>")
+    def marks(texts: pa.Array) -> pa.Array:
+        found = [shingle_set(t.as_py(), words) for t in texts]
+        return pa.array([{"rare": rarest(h, counts, percent).view(np.int64), "parity": parities(h)} for h in found],
+                        pa.struct([("rare", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))]))
+
+    marked = sets.select("node", "component", "n", marks("text").alias("m")).select("node", "component", "n", "m.parity", F.explode("m.rare").alias("shingle"))
+    marked = written(marked, "minhash-rare")
+    # Components meet first, so that the sets of a large one are not paired with each other.
+    shared = marked.select("shingle", "component").distinct()
+    meeting = (shared.alias("x").join(shared.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")))
+               .select("x.shingle", F.col("x.component").alias("component"), F.col("y.component").alias("other")))
+    left = marked.join(meeting, ["shingle", "component"])
+    differing = sum((F.bit_count(F.get("a.parity", F.lit(k)).bitwiseXOR(F.get("b.parity", F.lit(k)))) for k in range(4)), F.lit(0))
+    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
+    possible = (small * 100 >= large * percent) & (differing * (100 + percent) <= (small + large) * (100 - percent))
+    together = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.other") == F.col("b.component")) & possible
+    return left.alias("a").join(marked.alias("b"), together).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """``(node, component)`` of the sets that have a similar one.
 
@@ -133,20 +181,23 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     told apart by further short keys: similar sets keep agreeing on these,
     others soon don't. Small groups are compared in full at every depth, crowded
     ones with their leader, so comparisons grow with the sets and not with the
-    square of a group.
+    square of a group. What a crowded key still holds apart is compared wherever
+    two sets share a rare shingle, so that no similar pair of it is lost.
     """
     keyed = sets.select("node", F.posexplode(table_keys("first", "second")).alias("table", "key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last").select("key", "leader")
     members = written(keyed.join(shared, "key"), "minhash-members")
     about = sets.select("node", "n", "sketch")
 
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = sets.join(nodes, "node", "left_semi").select("node", "least_id", "text_hash")
+        same = F.col("id").eqNullSafe(F.col("least_id")) & (F.xxhash64("text") == F.col("text_hash"))
+        return docs.join(wanted, same).groupBy("node").agg(F.first("text").alias("text"))
+
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = written(pairs, "minhash-pairs")
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = sets.join(ends, "node", "left_semi").select("node", "least_id", "text_hash")
-        same = F.col("id").eqNullSafe(F.col("least_id")) & (F.xxhash64("text") == F.col("text_hash"))
-        texts = docs.join(wanted, same).groupBy("node").agg(F.first("text").alias("text"))
-        return written(_verified(pairs, texts, words, percent), "minhash-links")
+        return written(_verified(pairs, texts_of(ends), words, percent), "minhash-links")
 
     def grouped(links: DataFrame) -> DataFrame:
         return written(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "minhash-groups")
@@ -160,14 +211,24 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
                 .withColumn("component", F.coalesce("component", "node")))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     rows = (labelled.join(split, "key", "left_semi").join(sets.select("node", "n", "sketch", "first", "second"), "node")
-            .select("node", "component", "n", "sketch", F.explode(_deeper_keys(F.col("table"))).alias("key")))
+            .select("node", "component", "n", "sketch", F.posexplode(_deeper_keys(F.col("table"))).alias("depth", "key")))
     rows = written(rows, "minhash-deeper")
     sizes = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("key", "size", "leader"))
     leaders = rows.join(sizes, "key").filter((F.col("size") <= CROWDED) | (F.col("node") == F.col("leader")))
     differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & _could_be_similar(percent)
     met = leaders.alias("a").join(rows.alias("b"), differ).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-    return grouped(links.union(linked(met.distinct())))
+    links = links.union(linked(met.distinct()))
+    groups = grouped(links)
+
+    crowds = (rows.filter("depth = 0").select("key", "node").join(sizes.filter(F.col("size") > CROWDED).select("key"), "key")
+              .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    apart = crowds.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    left = written(crowds.join(apart, "key", "left_semi").select("node", "component").distinct(), "minhash-crowds")
+    if left.isEmpty():
+        return groups
+    texts = written(left.join(sets.select("node", "n"), "node").join(texts_of(left), "node"), "minhash-crowd-texts")
+    return grouped(links.union(linked(_sharing_rare_shingles(texts, words, percent))))
 
 
 @joins_by_shuffle

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nacelle.llm import simhash
 from nacelle.llm.backoff_lm import score_texts
 from nacelle.llm.components import connected_components
-from nacelle.llm.minhash import minhash_groups
+from nacelle.llm.minhash import minhash_groups, shingle_set, similar
 from nacelle.session import checkpoint_root
 
 
@@ -107,6 +107,25 @@ def test_fingerprints_equal_their_definition(spark):
         assert row["simhash"] % (1 << 64) == slow_simhash(texts[row["doc_id"]], 3)
 
 
+def test_no_similar_pair_of_a_crowded_key_is_lost(spark, monkeypatch):
+    from nacelle.llm import minhash
+
+    monkeypatch.setattr(minhash, "CROWDED", 1)  # every key counts as crowded
+    rng = random.Random(21)
+    page = [f"w{k}" for k in range(130)]
+    texts = []
+    for _ in range(60):  # made-up pages that share most of their text, some of them in pairs that share more
+        own = page + [f"x{rng.random()}" for _ in range(30)]
+        texts.append(" ".join(own))
+        if rng.random() < 0.5:
+            texts.append(" ".join(own[:rng.randint(139, 157)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    sets = [shingle_set(t, 3) for t in texts]
+    expected = groups(range(len(texts)), lambda a, b: similar(sets[a], sets[b], 85))
+    assert 40 < len(set(expected.values())) < 70
+    assert {r["doc_id"]: r["component_id"] for r in minhash_groups(docs, words=3, percent=85).collect()} == expected
+
+
 def test_near_duplicates_are_joined_without_broadcasts(spark, monkeypatch):
     from nacelle.llm import minhash
 
