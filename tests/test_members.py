@@ -44,3 +44,9 @@ def test_members_of_all_topics(spark, folder):
     rows = [tuple(r) for name in ("signal_feed", "sink_messages")
             for r in spark.read.parquet(f"{data_dir(folder)}/{name}.parquet").select("topic", "value").collect()]
     assert sorted(tuple(r) for r in feed.topic_members(spark, data_dir(folder)).collect()) == plain(rows)
+
+
+def test_each_message_is_parsed_once(spark):
+    found = topic_members(spark.createDataFrame([("t", '{"a": 1}')], "topic string, value string"))
+    # The totals come from the same counts, which Spark reuses: the plan has the counts twice.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 2
