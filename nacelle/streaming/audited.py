@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nacelle.operators.audits import Check
+from nacelle.session import start_stream
 
 COUNTS_SCHEMA = "check string, rows bigint, violations bigint, hits bigint, members array<string>"
 
@@ -27,7 +28,7 @@ def start_audited_sink(df: DataFrame, checks: list[Check], table_path: str, audi
         batch.sparkSession.createDataFrame(rows, COUNTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{audit_path}/batch={batch_id}")
 
     writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=processing_time)).start()
+    return start_stream(df.sparkSession, writer.trigger(availableNow=True) if once else writer.trigger(processingTime=processing_time))
 
 
 def audit_of_run(spark: SparkSession, checks: list[Check], audit_path: str) -> DataFrame:
