@@ -25,7 +25,7 @@ SMALL = data_dir("sf0.001")
 LONG_REPLAYS = ["power_grid_job", "alert_incidents", "audited_live_run", "fault_warning_time", "fleet_coverage_watch", "fanout_jobs",
                 "hourly_grid_report", "power_grid_arrival_time_job", "stream_distinct_turbines", "stream_late_data",
                 "stream_sliding_power_grid", "stream_restart", "stream_status_transitions", "checkpoint_open_windows"]
-FEW_STATE_PARTITIONS = ["alert_incidents"]
+FEW_STATE_PARTITIONS = ["alert_incidents", "audited_live_run"]
 
 
 def _messages(spark, seconds, step):
@@ -160,29 +160,22 @@ def test_a_long_feed_is_replayed_in_few_steps(spark, long_feed, monkeypatch, nam
     monkeypatch.setattr(streams, "REPLAY_STEPS", 3)
     monkeypatch.setattr(streams, "LATE_DATA_STEPS", 3)
     before = set(_work_dirs(spark, ""))
-    rows = getattr(streams, name)(spark, long_feed).collect()
-    steps = {c: len([n for n in os.listdir(f"{c}/offsets") if n.isdigit()]) for d in set(_work_dirs(spark, "")) - before
-             for c in glob.glob(f"{d}/checkpoints/*")}
-    assert rows or name in ("alert_incidents", "fault_warning_time", "stream_status_transitions")  # the feed has neither alerts nor changes
-    assert steps and max(steps.values()) <= 10
-    if name == "stream_late_data":
-        assert [r.event_time for r in rows] == [T0 + dt.timedelta(hours=2)] and rows[0].state_rows_dropped == 1
-
-
-@pytest.mark.parametrize("name", FEW_STATE_PARTITIONS)
-def test_state_has_no_more_partitions_than_cores(spark, long_feed, monkeypatch, name):
-    monkeypatch.setattr(streams, "REPLAY_STEPS", 2)
-    monkeypatch.setattr(streams, "LATE_DATA_STEPS", 2)
     cores = max(8, spark.sparkContext.defaultParallelism)
-    before = set(_work_dirs(spark, ""))
     spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
     try:
-        getattr(streams, name)(spark, long_feed)
+        rows = getattr(streams, name)(spark, long_feed).collect()
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 8)
     states = [s for d in set(_work_dirs(spark, "")) - before for s in glob.glob(f"{d}/checkpoints/*/state/*")]
-    assert states and all(len([p for p in os.listdir(s) if p.isdigit()]) <= cores for s in states)
+    if name in FEW_STATE_PARTITIONS:
+        assert states and all(len([p for p in os.listdir(s) if p.isdigit()]) <= cores for s in states)
+    steps = {c: len([n for n in os.listdir(f"{c}/offsets") if n.isdigit()]) for d in set(_work_dirs(spark, "")) - before
+             for c in glob.glob(f"{d}/checkpoints/*")}
+    assert rows or name in ("alert_incidents", "fault_warning_time", "stream_status_transitions")  # the feed has neither alerts nor changes
+    assert steps and max(steps.values()) <= 10
+    if name == "stream_late_data":
+        assert [r.event_time for r in rows] == [T0 + dt.timedelta(hours=2)] and rows[0].state_rows_dropped == 1
 
 
 def test_fanout_counts_match_each_job(spark):
