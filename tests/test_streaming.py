@@ -27,7 +27,8 @@ LONG_REPLAYS = ["power_grid_job", "alert_incidents", "audited_live_run", "fault_
                 "stream_sliding_power_grid", "stream_restart", "stream_status_transitions", "checkpoint_open_windows"]
 FEW_STATE_PARTITIONS = ["alert_incidents", "audited_live_run", "fault_warning_time", "fleet_coverage_watch", "fanout_jobs",
                         "hourly_grid_report", "power_grid_arrival_time_job", "stream_distinct_turbines",
-                        "stream_sliding_power_grid", "stream_restart", "stream_status_transitions"]
+                        "stream_sliding_power_grid", "stream_restart", "stream_status_transitions",
+                        "checkpoint_open_windows"]
 
 
 def _messages(spark, seconds, step):
