@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from nacelle.llm.components import connected_components
 from nacelle.llm.work import joins_by_shuffle, leaves_only_its_result, python_ready, written
@@ -34,8 +34,9 @@ SKETCH_DIFFERENCES = 12
 # Groups up to this size are compared in full.
 CROWDED = 16
 LEADER_PARTS = 256
-# How common a shingle is, is counted for this many classes of shingles.
-SHINGLE_CLASSES = 1 << 16
+PART_HOLDERS = 1000
+# Taken off a quotient before it is rounded up, so that a whole number stays itself.
+ROUNDING = 1e-6
 
 
 def shingle_set(text: str | None, words: int = 3) -> np.ndarray:
@@ -129,48 +130,45 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.filter(check("a", "text_a", "text_b")).select("a", "b")
 
 
-def rarest(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """So many of a set's rarest shingles that a set without any of them is less than ``percent`` similar.
-
-    All sets must rank shingles alike: by the count of their class, then by hash.
-    """
-    ranked = hashes[np.lexsort((hashes, counts[hashes % np.uint64(SHINGLE_CLASSES)]))]
-    return ranked[:len(hashes) - -(-percent * len(hashes) // 100) + 1]
-
-
 def parities(hashes: np.ndarray) -> np.ndarray:
     """256 bits: whether the set has an odd number of shingles in each of 256 classes. Two sets differ in at least as many shingles as bits."""
     return np.packbits(np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=256) & 1).view(np.int64)
 
 
 def _sharing_rare_shingles(sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """All pairs ``a, b`` of ``sets(node, component, n, text)`` from different components that may be similar."""
-    @F.arrow_udf("array<int>")
-    def classes(texts: pa.Array) -> pa.Array:
-        return pa.array([(shingle_set(t.as_py(), words) % np.uint64(SHINGLE_CLASSES)).astype(np.int32) for t in texts], pa.list_(pa.int32()))
+    """All pairs ``a, b`` of ``sets(node, component, n, text)`` from different components that may be similar.
 
-    counted = sets.select(F.explode(classes("text")).alias("class")).groupBy("class").count().toArrow()
-    counts = np.zeros(SHINGLE_CLASSES, np.int64)
-    counts[counted["class"].to_numpy()] = counted["count"].to_numpy()
-
-    @F.arrow_udf("struct<rare:array<bigint>,parity:array<bigint>>")
+    All sets rank their shingles alike, the rarest first. The first shingle that two
+    similar sets share then has a low rank in both: at least ``percent`` of the larger
+    set is common to them, and of the smaller one 2 * percent / (100 + percent). So the
+    larger set is looked up by few of its shingles, the smaller one by fewer still.
+    """
+    @F.arrow_udf("struct<shingles:array<bigint>,parity:array<bigint>>")
     def marks(texts: pa.Array) -> pa.Array:
         found = [shingle_set(t.as_py(), words) for t in texts]
-        return pa.array([{"rare": rarest(h, counts, percent).view(np.int64), "parity": parities(h)} for h in found],
-                        pa.struct([("rare", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))]))
-
-    marked = sets.select("node", "component", "n", marks("text").alias("m")).select("node", "component", "n", "m.parity", F.explode("m.rare").alias("shingle"))
-    marked = written(marked, "minhash-rare")
-    # Components meet first, so that the sets of a large one are not paired with each other.
-    shared = marked.select("shingle", "component").distinct()
-    meeting = (shared.alias("x").join(shared.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")))
-               .select("x.shingle", F.col("x.component").alias("component"), F.col("y.component").alias("other")))
-    left = marked.join(meeting, ["shingle", "component"])
+        return pa.array([{"shingles": h.view(np.int64), "parity": parities(h)} for h in found],
+                        pa.struct([("shingles", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))]))
+
+    marked = written(sets.select("node", "component", "n", marks("text").alias("m")), "minhash-marks")
+    held = marked.select("node", "n", F.explode("m.shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    node = Window.partitionBy("node")
+    # Shingles of one set only come first in it; they lead to no other set.
+    rank = F.col("n") - F.count(F.lit(1)).over(node) + F.row_number().over(node.orderBy("holders", "shingle"))
+    ranked = (held.join(common, "shingle").withColumn("rank", rank)
+              .filter(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - ROUNDING) + 1))
+    # A shingle with many holders is dealt out to several parts, so that no task has all its pairs.
+    rare = written(ranked.select("node", "shingle", "rank", F.ceil(F.col("holders") / PART_HOLDERS).alias("parts"))
+                   .join(marked.select("node", "component", "n", "m.parity"), "node"), "minhash-rare")
+    smaller = (rare.filter(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent) - ROUNDING) + 1)
+               .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))))
+    larger = rare.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
     differing = sum((F.bit_count(F.get("a.parity", F.lit(k)).bitwiseXOR(F.get("b.parity", F.lit(k)))) for k in range(4)), F.lit(0))
-    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    possible = (small * 100 >= large * percent) & (differing * (100 + percent) <= (small + large) * (100 - percent))
-    together = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.other") == F.col("b.component")) & possible
-    return left.alias("a").join(marked.alias("b"), together).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    possible = ((F.col("a.n") <= F.col("b.n")) & (F.col("a.n") * 100 >= F.col("b.n") * percent)
+                & (differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
+    together = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.component") != F.col("b.component"))
+    return (smaller.alias("a").join(larger.alias("b"), together & possible)
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:

@@ -126,6 +126,17 @@ def test_no_similar_pair_of_a_crowded_key_is_lost(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in minhash_groups(docs, words=3, percent=85).collect()} == expected
 
 
+def test_pages_that_share_a_frame_but_differ_in_a_word_are_not_all_compared(spark):
+    from nacelle.llm import minhash
+
+    frame = [f"w{k}" for k in range(22)]
+    texts = [" ".join([*frame[:11], f"own{k}", *frame[11:]]) for k in range(60)]  # 18 of 24 shingles in common
+    texts += ["start " + texts[7]]
+    n = [len(shingle_set(t, 3)) for t in texts]
+    sets = spark.createDataFrame([(k, k, n[k], t) for k, t in enumerate(texts)], "node bigint, component bigint, n bigint, text string")
+    assert [tuple(r) for r in minhash._sharing_rare_shingles(sets, 3, 85).collect()] == [(7, 60)]
+
+
 def test_near_duplicates_are_joined_without_broadcasts(spark, monkeypatch):
     from nacelle.llm import minhash
 
