@@ -130,9 +130,29 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.filter(check("a", "text_a", "text_b")).select("a", "b")
 
 
-def parities(hashes: np.ndarray) -> np.ndarray:
-    """256 bits: whether the set has an odd number of shingles in each of 256 classes. Two sets differ in at least as many shingles as bits."""
-    return np.packbits(np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=256) & 1).view(np.int64)
+def _may_start_here(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar if the shingle at hand is the first that they share.
+
+    All before it then differs. Of what follows, the sets differ in at least as many
+    shingles as one has more than the other, and as their parities have different bits.
+    """
+    bits = sum((F.bit_count(F.get("a.parity", F.lit(k)).bitwiseXOR(F.get("b.parity", F.lit(k)))) for k in range(4)), F.lit(0))
+    more = F.abs((F.col("a.n") - F.col("a.rank")) - (F.col("b.n") - F.col("b.rank")))
+    differing = F.col("a.rank") + F.col("b.rank") - 2 + F.greatest(more, bits)
+    return differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
+
+
+def _ranked(held: DataFrame) -> DataFrame:
+    """``held(node, n, shingle, holders)`` with each shingle's ``rank`` in its set, the rarest first, and a ``parity`` of it and all after it.
+
+    Shingles of one set only are left out of ``held``; they come first. The parity's 256 bits
+    tell for each of 256 classes whether the number of shingles is odd.
+    """
+    onwards = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned("shingle", 56).bitwiseAND(63).cast("int"))
+    in_class = [F.when(F.shiftrightunsigned("shingle", 62) == k, bit).otherwise(F.lit(0).cast("bigint")) for k in range(4)]
+    parity = F.array(*[F.bit_xor(b).over(onwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)) for b in in_class])
+    return held.withColumn("rank", F.col("n") + 1 - F.row_number().over(onwards)).withColumn("parity", parity)
 
 
 def _sharing_rare_shingles(sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -141,31 +161,23 @@ def _sharing_rare_shingles(sets: DataFrame, words: int, percent: int) -> DataFra
     All sets rank their shingles alike, the rarest first. The first shingle that two
     similar sets share then has a low rank in both: at least ``percent`` of the larger
     set is common to them, and of the smaller one 2 * percent / (100 + percent). So the
-    larger set is looked up by few of its shingles, the smaller one by fewer still.
+    larger set is looked up by few of its shingles, the smaller one by fewer still. Where
+    they meet, the two ranks and what follows tell most pairs apart that are not similar.
     """
-    @F.arrow_udf("struct<shingles:array<bigint>,parity:array<bigint>>")
-    def marks(texts: pa.Array) -> pa.Array:
-        found = [shingle_set(t.as_py(), words) for t in texts]
-        return pa.array([{"shingles": h.view(np.int64), "parity": parities(h)} for h in found],
-                        pa.struct([("shingles", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))]))
-
-    marked = written(sets.select("node", "component", "n", marks("text").alias("m")), "minhash-marks")
-    held = marked.select("node", "n", F.explode("m.shingles").alias("shingle"))
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(t.as_py(), words).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+    marked = written(sets.select("node", "component", "n", shingles("text").alias("shingles")), "minhash-marks")
+    held = marked.select("node", "component", "n", F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    node = Window.partitionBy("node")
-    # Shingles of one set only come first in it; they lead to no other set.
-    rank = F.col("n") - F.count(F.lit(1)).over(node) + F.row_number().over(node.orderBy("holders", "shingle"))
-    ranked = (held.join(common, "shingle").withColumn("rank", rank)
-              .filter(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - ROUNDING) + 1))
     # A shingle with many holders is dealt out to several parts, so that no task has all its pairs.
-    rare = written(ranked.select("node", "shingle", "rank", F.ceil(F.col("holders") / PART_HOLDERS).alias("parts"))
-                   .join(marked.select("node", "component", "n", "m.parity"), "node"), "minhash-rare")
+    rare = written(_ranked(held.join(common, "shingle")).filter(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - ROUNDING) + 1)
+                   .withColumn("parts", F.ceil(F.col("holders") / PART_HOLDERS)), "minhash-rare")
     smaller = (rare.filter(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent) - ROUNDING) + 1)
                .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))))
     larger = rare.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    differing = sum((F.bit_count(F.get("a.parity", F.lit(k)).bitwiseXOR(F.get("b.parity", F.lit(k)))) for k in range(4)), F.lit(0))
-    possible = ((F.col("a.n") <= F.col("b.n")) & (F.col("a.n") * 100 >= F.col("b.n") * percent)
-                & (differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
+    possible = (F.col("a.n") <= F.col("b.n")) & (F.col("a.n") * 100 >= F.col("b.n") * percent) & _may_start_here(percent)
     together = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.component") != F.col("b.component"))
     return (smaller.alias("a").join(larger.alias("b"), together & possible)
             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())

@@ -58,3 +58,16 @@ def test_sets_meet_where_both_collections_agree(spark):
     a, b, c = (set(r[0]) for r in rows.select(minhash.table_keys("first", "second")).collect())
     assert len(a) == len(b) == len(c) == 6 and len(a & b) == 1 and not a & c
     assert rows.select(F.size(minhash.table_keys("first", "second"))).first()[0] == 6
+
+
+def test_texts_with_a_common_frame_are_mostly_told_apart_unread(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(3_000)]
+    frame, *sentences = [" ".join(rng.choice(vocabulary) for _ in range(n)) for n in (425, *[25] * 12)]
+    texts = [" ".join([frame, *rng.sample(sentences, 3)]) for _ in range(60)]
+    sets = [shingles(text, 3) for text in texts]
+    alike = {(a, b) for b in range(60) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    rows = spark.createDataFrame([(k, k, len(sets[k]), text) for k, text in enumerate(texts)], "node bigint, component bigint, n bigint, text string")
+    met = {tuple(r) for r in minhash._sharing_rare_shingles(rows, 3, 85).collect()}
+    assert 0 < len(alike) and alike <= met
+    assert len(met - alike) < 60 * 59 / 2 / 6
