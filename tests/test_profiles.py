@@ -73,3 +73,14 @@ def test_open_windows_are_those_behind_no_watermark(spark):
     last = timed.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=5)
     batch = windows.power_grid_stats(timed.filter("event_time is not null")).filter(F.col("window_end") > F.lit(last))
     assert rows_of(got) == rows_of(batch.select("farm_id", "window_start", "window_end", F.col("turbine_count").alias("readings"))) and got.count() > 3
+
+
+def test_half_of_the_messages_is_found_by_putting_one_slice_in_order(spark, monkeypatch):
+    start = dt.datetime(2025, 6, 2)
+    for seconds in ([7], [0, 0, 0, 900], [5, 5, 1, 299, 300, 301, 301, 4000], [*range(0, 2000, 13), 7, 7]):
+        feed = spark.createDataFrame([(start + dt.timedelta(seconds=s),) for s in seconds], "ingest_time timestamp")
+        assert streams.half_time(feed) == start + dt.timedelta(seconds=sorted(seconds)[(len(seconds) - 1) // 2])
+    assert streams.half_time(feed.limit(0)) is None
+    asked = []
+    monkeypatch.setattr(streams, "half_time", lambda *of: asked.append(of) or start + dt.timedelta(minutes=5))
+    assert streams.checkpoint_open_windows(spark, data_dir("sf0.001")).count() > 0 and len(asked) == 1
