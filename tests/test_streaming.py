@@ -25,6 +25,7 @@ SMALL = data_dir("sf0.001")
 LONG_REPLAYS = ["power_grid_job", "alert_incidents", "audited_live_run", "fault_warning_time", "fleet_coverage_watch", "fanout_jobs",
                 "hourly_grid_report", "power_grid_arrival_time_job", "stream_distinct_turbines", "stream_late_data",
                 "stream_sliding_power_grid", "stream_restart", "stream_status_transitions", "checkpoint_open_windows"]
+ARRIVAL_TIME_JOBS = ["audited_live_run"]
 
 
 def _messages(spark, seconds, step):
@@ -176,6 +177,21 @@ def test_a_long_feed_is_replayed_in_few_steps(spark, long_feed, monkeypatch, nam
         assert [r.event_time for r in rows] == [T0 + dt.timedelta(hours=2)] and rows[0].state_rows_dropped == 1
 
 
+@pytest.mark.parametrize("name", ARRIVAL_TIME_JOBS)
+def test_windows_of_arrival_time_catch_up_in_one_step(spark, long_feed, monkeypatch, name):
+    def run():
+        before = set(_work_dirs(spark, ""))
+        rows = sorted(map(str, getattr(streams, name)(spark, long_feed).collect()))
+        return rows, max(len([n for n in os.listdir(o) if n.isdigit()]) for d in set(_work_dirs(spark, "")) - before
+                         for o in glob.glob(f"{d}/checkpoints/*/offsets"))
+
+    whole, steps = run()
+    assert whole and steps <= 2  # all messages, and the windows that the last of them closes
+    monkeypatch.setattr(streams, "CATCH_UP_SLICES", 10)
+    in_parts, steps = run()
+    assert in_parts == whole and steps >= 4
+
+
 def test_fanout_counts_match_each_job(spark):
     counts = {r.sink: r.rows for r in streams.fanout_jobs(spark, SMALL).collect()}
     assert counts["condition_monitoring"] == feed.json_decode_readings(spark, SMALL).count()
