@@ -25,7 +25,7 @@ SMALL = data_dir("sf0.001")
 LONG_REPLAYS = ["power_grid_job", "alert_incidents", "audited_live_run", "fault_warning_time", "fleet_coverage_watch", "fanout_jobs",
                 "hourly_grid_report", "power_grid_arrival_time_job", "stream_distinct_turbines", "stream_late_data",
                 "stream_sliding_power_grid", "stream_restart", "stream_status_transitions", "checkpoint_open_windows"]
-ARRIVAL_TIME_JOBS = ["audited_live_run", "fleet_coverage_watch", "hourly_grid_report"]
+ARRIVAL_TIME_JOBS = ["audited_live_run", "fleet_coverage_watch", "hourly_grid_report", "power_grid_arrival_time_job"]
 
 
 def _messages(spark, seconds, step):
